@@ -126,3 +126,88 @@ def pre_1903_air_facts(star: Star) -> DataFrame:
     f = star.facts.filter((F.col("anio") < 1903) & (F.col("aerea") != 0))
     return f.join(country_paths(star), "idpais").select(
         "idpais", "anio", "aerea", "pais", "region", "continente")
+
+
+# --- reference SQL (DuckDB) over the tables as views ------------------------
+
+_PATHS = """
+FROM fact_turismo f JOIN dim_pais p ON f.idpais = p.id
+JOIN dim_region r ON p.idregion = r.id JOIN dim_continente c ON r.idcontinente = c.id
+"""
+_ARR = "(CAST(f.aerea AS BIGINT) + f.maritima)"
+
+REGION_YEAR_SUMMARY_SQL = f"""
+SELECT f.anio, r.id AS idregion, r.nombre AS region, c.nombre AS continente,
+       CAST(SUM({_ARR}) AS BIGINT) AS total,
+       CAST((2 * SUM({_ARR}) + COUNT(*)) // (2 * COUNT(*)) AS INTEGER) AS average
+{_PATHS} GROUP BY f.anio, r.id, r.nombre, c.nombre
+"""
+
+CONTINENT_TRANSPORT_SUMMARY_SQL = f"""
+SELECT f.anio, c.id AS idcont, c.nombre AS continente,
+       CAST(SUM(f.aerea) AS BIGINT) AS total_aerea, CAST(SUM(f.maritima) AS BIGINT) AS total_maritima,
+       CAST((2 * SUM(f.aerea) + COUNT(*)) // (2 * COUNT(*)) AS INTEGER) AS avg_aerea,
+       CAST((2 * SUM(f.maritima) + COUNT(*)) // (2 * COUNT(*)) AS INTEGER) AS avg_maritima
+{_PATHS} GROUP BY f.anio, c.id, c.nombre
+"""
+
+TOP_3_COUNTRIES_PER_CONTINENT_YEAR_SQL = f"""
+SELECT anio, idcont, CAST(rnk AS INTEGER) AS rank, idpais, pais, arrivals FROM (
+  SELECT f.anio, c.id AS idcont, f.idpais, p.nombre AS pais, {_ARR} AS arrivals,
+         ROW_NUMBER() OVER (PARTITION BY f.anio, c.id ORDER BY {_ARR} DESC, f.idpais) AS rnk
+  {_PATHS}) t WHERE rnk <= 3
+"""
+
+_CY = f"""SELECT f.anio, c.id AS idcont, CAST(SUM({_ARR}) AS BIGINT) AS total {_PATHS}
+GROUP BY f.anio, c.id"""
+
+CONTINENT_YEAR_OVER_YEAR_CHANGE_SQL = f"""
+WITH s AS ({_CY})
+SELECT a.anio, a.idcont, a.total, b.total AS prev_total, a.total - b.total AS change,
+       CASE WHEN b.total <> 0 THEN (a.total - b.total) / b.total END AS pct_change
+FROM s a LEFT JOIN s b ON b.idcont = a.idcont AND b.anio = a.anio - 1
+"""
+
+AIR_SHARE_BY_CONTINENT_YEAR_SQL = f"""
+SELECT f.anio, c.id AS idcont,
+       CASE WHEN SUM({_ARR}) <> 0 THEN SUM(f.aerea) / SUM({_ARR}) END AS air_share
+{_PATHS} GROUP BY f.anio, c.id
+"""
+
+COUNTRY_CUMULATIVE_ARRIVALS_SQL = """
+SELECT idpais, anio, CAST(aerea AS BIGINT) + maritima AS arrivals,
+       CAST(SUM(CAST(aerea AS BIGINT) + maritima) OVER (PARTITION BY idpais ORDER BY anio
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cumulative
+FROM fact_turismo
+"""
+
+COUNTRY_LIFETIME_TOTALS_SQL = """
+SELECT p.id AS idpais, p.nombre AS pais, r.nombre AS region, c.nombre AS continente,
+       CAST(COALESCE(SUM(f.aerea), 0) AS BIGINT) AS total_aerea,
+       CAST(COALESCE(SUM(f.maritima), 0) AS BIGINT) AS total_maritima,
+       CAST(COALESCE(SUM(f.aerea), 0) + COALESCE(SUM(f.maritima), 0) AS BIGINT) AS total,
+       CAST(COUNT(f.idpais) AS BIGINT) AS years
+FROM dim_pais p JOIN dim_region r ON p.idregion = r.id JOIN dim_continente c ON r.idcontinente = c.id
+LEFT JOIN fact_turismo f ON f.idpais = p.id
+GROUP BY p.id, p.nombre, r.nombre, c.nombre
+"""
+
+COUNTRY_YEAR_GAPS_SQL = """
+SELECT idpais, MIN(anio) AS first_year, MAX(anio) AS last_year, CAST(COUNT(*) AS BIGINT) AS years_present,
+       CAST(MAX(anio) - MIN(anio) + 1 - COUNT(*) AS BIGINT) AS missing_years
+FROM fact_turismo WHERE idpais IN (SELECT id FROM dim_pais) GROUP BY idpais
+"""
+
+NAMES_UNDER_MANY_PARENTS_SQL = """
+SELECT nombre, CAST(COUNT(DISTINCT idregion) AS BIGINT) AS regions, MIN(id) AS first_id
+FROM dim_pais GROUP BY nombre HAVING COUNT(DISTINCT idregion) > 1
+"""
+
+YEARS_WITHOUT_FACTS_SQL = """
+SELECT anio, esbisiesto FROM dim_anio WHERE anio NOT IN (SELECT anio FROM fact_turismo)
+"""
+
+PRE_1903_AIR_FACTS_SQL = f"""
+SELECT f.idpais, f.anio, f.aerea, p.nombre AS pais, r.nombre AS region, c.nombre AS continente
+{_PATHS} WHERE f.anio < 1903 AND f.aerea <> 0
+"""

@@ -160,3 +160,77 @@ def flat_view(star: Star) -> DataFrame:
     return (star.facts.join(country_paths(star), "idpais")
             .select("pais", (F.col("aerea") + F.col("maritima")).alias("total"),
                     "aerea", "maritima", "region", "continente", "anio"))
+
+
+# --- reference SQL (DuckDB) over the tables as views ------------------------
+
+# Feed rows that pass the record checks.
+PASSING_FEED_SQL = """
+SELECT * FROM arrival_feed
+WHERE NOT COALESCE(aerea < 0 OR maritima < 0, FALSE)
+  AND NOT COALESCE(CAST(aerea AS BIGINT) + maritima > 2147483647, FALSE)
+  AND NOT COALESCE(anio <= 0, FALSE)
+  AND NOT COALESCE(anio < 1903 AND aerea <> 0, FALSE)
+  AND continente IS NOT NULL AND region IS NOT NULL AND pais IS NOT NULL AND anio IS NOT NULL
+  AND aerea IS NOT NULL AND maritima IS NOT NULL
+"""
+
+_MEMBER_CTES = f"""
+v AS ({PASSING_FEED_SQL}),
+nc AS (
+  SELECT continente AS nombre, MIN(src_ord) AS fo FROM v
+  WHERE continente NOT IN (SELECT nombre FROM dim_continente) GROUP BY continente),
+nc_id AS (SELECT (SELECT COALESCE(MAX(id), 0) FROM dim_continente) + ROW_NUMBER() OVER (ORDER BY fo) AS id,
+                 nombre FROM nc),
+c_all AS (SELECT id, nombre FROM dim_continente UNION ALL SELECT id, nombre FROM nc_id),
+nr AS (
+  SELECT c.id AS idcontinente, v.region AS nombre, MIN(v.src_ord) AS fo FROM v JOIN c_all c ON v.continente = c.nombre
+  WHERE NOT EXISTS (SELECT 1 FROM dim_region r WHERE r.idcontinente = c.id AND r.nombre = v.region)
+  GROUP BY ALL),
+nr_id AS (SELECT (SELECT COALESCE(MAX(id), 0) FROM dim_region) + ROW_NUMBER() OVER (ORDER BY fo) AS id,
+                 idcontinente, nombre FROM nr),
+r_all AS (SELECT id, idcontinente, nombre FROM dim_region UNION ALL SELECT id, idcontinente, nombre FROM nr_id),
+np AS (
+  SELECT r.id AS idregion, v.pais AS nombre, MIN(v.src_ord) AS fo
+  FROM v JOIN c_all c ON v.continente = c.nombre JOIN r_all r ON r.idcontinente = c.id AND r.nombre = v.region
+  WHERE NOT EXISTS (SELECT 1 FROM dim_pais p WHERE p.idregion = r.id AND p.nombre = v.pais)
+  GROUP BY ALL),
+np_id AS (SELECT (SELECT COALESCE(MAX(id), 0) FROM dim_pais) + ROW_NUMBER() OVER (ORDER BY fo) AS id,
+                 idregion, nombre FROM np)
+"""
+
+UPSERT_CONTINENTS_SQL = f"WITH {_MEMBER_CTES} SELECT id, nombre FROM c_all"
+UPSERT_REGIONS_SQL = f"WITH {_MEMBER_CTES} SELECT id, idcontinente, nombre FROM r_all"
+UPSERT_COUNTRIES_SQL = f"""WITH {_MEMBER_CTES}
+SELECT id, idregion, nombre FROM dim_pais UNION ALL SELECT id, idregion, nombre FROM np_id"""
+UPSERT_YEARS_SQL = f"""WITH {_MEMBER_CTES}
+SELECT anio, esbisiesto FROM dim_anio
+UNION ALL
+SELECT DISTINCT anio, (anio % 4 = 0) AND (anio % 100 <> 0 OR anio % 400 = 0) FROM v
+WHERE anio NOT IN (SELECT anio FROM dim_anio)"""
+
+FEED_NEW_MEMBER_COUNTS_SQL = f"""WITH {_MEMBER_CTES}
+SELECT 'continente' AS level, CAST(COUNT(*) AS BIGINT) AS new_members FROM nc
+UNION ALL SELECT 'region', COUNT(*) FROM nr
+UNION ALL SELECT 'pais', COUNT(*) FROM np
+UNION ALL SELECT 'anio', COUNT(DISTINCT anio) FROM v WHERE anio NOT IN (SELECT anio FROM dim_anio)"""
+
+LEAP_YEAR_FLAGS_SQL = """
+SELECT anio, (anio % 4 = 0) AND (anio % 100 <> 0 OR anio % 400 = 0) AS esbisiesto
+FROM (SELECT anio FROM arrival_feed UNION SELECT anio FROM fact_inserts) WHERE anio > 0
+"""
+
+RESOLVE_FACT_KEYS_SQL = f"""
+SELECT v.src_ord, p.id AS idpais, v.anio, v.aerea, v.maritima
+FROM ({PASSING_FEED_SQL}) v
+JOIN dim_continente c ON c.nombre = v.continente
+JOIN dim_region r ON r.idcontinente = c.id AND r.nombre = v.region
+JOIN dim_pais p ON p.idregion = r.id AND p.nombre = v.pais
+"""
+
+FLAT_VIEW_SQL = """
+SELECT p.nombre AS pais, CAST(f.aerea + f.maritima AS INTEGER) AS total, f.aerea, f.maritima,
+       r.nombre AS region, c.nombre AS continente, f.anio
+FROM fact_turismo f JOIN dim_pais p ON f.idpais = p.id
+JOIN dim_region r ON p.idregion = r.id JOIN dim_continente c ON r.idcontinente = c.id
+"""

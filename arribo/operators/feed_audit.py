@@ -185,3 +185,68 @@ def suspicious_feed_rows(star: Star, feed: DataFrame, factor: float = 10.0,
     return recs.filter(flag).select(
         "src_ord", "idpais", "anio", arr.alias("arrivals"), med.alias("median"),
         F.when(med != 0, arr / med).alias("ratio"))
+
+
+# --- reference SQL (DuckDB) over the tables as views ------------------------
+
+REDELIVERY_DEDUP_SQL = """
+SELECT src_ord, ANY_VALUE(pais) AS pais, ANY_VALUE(total) AS total, ANY_VALUE(aerea) AS aerea,
+       ANY_VALUE(maritima) AS maritima, ANY_VALUE(region) AS region, ANY_VALUE(continente) AS continente,
+       ANY_VALUE(anio) AS anio, ANY_VALUE(sent_at) AS sent_at, CAST(COUNT(*) AS BIGINT) AS copies
+FROM arrival_feed GROUP BY src_ord
+"""
+
+BUSIEST_10_FEED_COUNTRIES_SQL = """
+WITH recs AS (SELECT src_ord, ANY_VALUE(continente) AS continente, ANY_VALUE(region) AS region,
+                     ANY_VALUE(pais) AS pais, ANY_VALUE(anio) AS anio FROM arrival_feed GROUP BY src_ord),
+per AS (SELECT continente, region, pais, COUNT(*) AS records, COUNT(DISTINCT anio) AS distinct_years
+        FROM recs WHERE continente IS NOT NULL AND region IS NOT NULL AND pais IS NOT NULL GROUP BY ALL),
+ranked AS (SELECT *, ROW_NUMBER() OVER (ORDER BY records DESC, continente, region, pais) AS rnk FROM per)
+SELECT CAST(rnk AS INTEGER) AS rank, continente, region, pais, CAST(records AS BIGINT) AS records,
+       records / (SELECT COUNT(*) FROM recs) AS share, CAST(distinct_years AS BIGINT) AS distinct_years
+FROM ranked WHERE rnk <= 10
+"""
+
+LATE_FEED_ROWS_SQL = """
+WITH recs AS (SELECT src_ord, ANY_VALUE(sent_at) AS sent_at FROM arrival_feed GROUP BY src_ord),
+hw AS (SELECT src_ord, sent_at, MAX(sent_at) OVER (ORDER BY src_ord ROWS BETWEEN UNBOUNDED PRECEDING
+                                                   AND 1 PRECEDING) AS high_water FROM recs)
+SELECT src_ord, sent_at, high_water,
+       CAST(floor((epoch_us(high_water) - epoch_us(sent_at)) / 1000000) AS BIGINT) AS lag_seconds
+FROM hw WHERE epoch_us(high_water) - epoch_us(sent_at) > CAST(3600000000 AS BIGINT)
+"""
+
+FEED_KEY_CONFLICTS_SQL = """
+WITH recs AS (SELECT src_ord, ANY_VALUE(continente) AS continente, ANY_VALUE(region) AS region,
+                     ANY_VALUE(pais) AS pais, ANY_VALUE(anio) AS anio, ANY_VALUE(aerea) AS aerea,
+                     ANY_VALUE(maritima) AS maritima
+              FROM arrival_feed
+              WHERE continente IS NOT NULL AND region IS NOT NULL AND pais IS NOT NULL AND anio IS NOT NULL
+              GROUP BY src_ord)
+SELECT continente, region, pais, anio, CAST(COUNT(*) AS BIGINT) AS sends, MIN(src_ord) AS first_src_ord,
+       COUNT(DISTINCT (COALESCE(CAST(aerea AS VARCHAR), '~'), COALESCE(CAST(maritima AS VARCHAR), '~'))) > 1
+         AS conflicting
+FROM recs GROUP BY continente, region, pais, anio HAVING COUNT(*) > 1
+"""
+
+
+def _suspicious_sql() -> str:
+    from arribo.operators.dimensions import PASSING_FEED_SQL
+    return f"""
+WITH hist AS (SELECT idpais, COUNT(*) AS n,
+                     quantile_cont(CAST(aerea AS BIGINT) + maritima, 0.5) AS median
+              FROM fact_turismo GROUP BY idpais HAVING COUNT(*) >= 3),
+v AS (SELECT x.*, p.id AS idpais, CAST(x.aerea AS BIGINT) + x.maritima AS arrivals
+      FROM ({PASSING_FEED_SQL}) x
+      JOIN dim_continente c ON c.nombre = x.continente
+      JOIN dim_region r ON r.idcontinente = c.id AND r.nombre = x.region
+      JOIN dim_pais p ON p.idregion = r.id AND p.nombre = x.pais)
+SELECT v.src_ord, v.idpais, v.anio, v.arrivals, CAST(h.median AS DOUBLE) AS median,
+       CASE WHEN h.median <> 0 THEN v.arrivals / h.median END AS ratio
+FROM v JOIN hist h USING (idpais)
+WHERE CASE WHEN h.median = 0 THEN v.arrivals > 0
+           ELSE v.arrivals > 10 * h.median OR v.arrivals < h.median / 10 END
+"""
+
+
+SUSPICIOUS_FEED_ROWS_SQL = _suspicious_sql()

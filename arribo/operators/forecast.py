@@ -88,3 +88,20 @@ def feed_anomaly_scores(star: Star, feed: DataFrame, threshold: float = 3.0) ->
     return j.select("src_ord", "continente", "anio", arr.alias("arrivals"), z.alias("z_score"),
                     share.alias("air_share"), "expected_air_share",
                     F.coalesce(F.abs(z) > threshold, F.lit(False)).alias("anomalous"))
+
+
+# --- reference SQL (DuckDB) over the tables as views ------------------------
+
+CONTINENT_TREND_1990_2025_SQL = """
+WITH s AS (
+  SELECT f.anio, c.id AS idcont, c.nombre AS continente, SUM(CAST(f.aerea AS BIGINT) + f.maritima) AS total
+  FROM fact_turismo f JOIN dim_pais p ON f.idpais = p.id
+  JOIN dim_region r ON p.idregion = r.id JOIN dim_continente c ON r.idcontinente = c.id
+  WHERE f.anio BETWEEN 1990 AND 2025 GROUP BY f.anio, c.id, c.nombre)
+SELECT idcont, continente, CAST(COUNT(*) AS BIGINT) AS points,
+       regr_slope(CAST(total AS DOUBLE), CAST(anio AS DOUBLE)) AS slope,
+       regr_intercept(CAST(total AS DOUBLE), CAST(anio AS DOUBLE)) AS intercept,
+       regr_intercept(CAST(total AS DOUBLE), CAST(anio AS DOUBLE))
+         + regr_slope(CAST(total AS DOUBLE), CAST(anio AS DOUBLE)) * 2026 AS forecast_2026
+FROM s GROUP BY idcont, continente HAVING COUNT(*) >= 2
+"""

@@ -248,3 +248,151 @@ def append_facts(star: Star, inserts: DataFrame, out_dir: str):
     judged.select("ins_ord", "outcome", "new_year").write.mode("errorifexists") \
         .parquet(f"{out_dir}/outcomes")
     return written, spark.read.parquet(f"{out_dir}/outcomes")
+
+
+# --- reference SQL (DuckDB) over the tables as views ------------------------
+
+_W = "(CAST(aerea AS BIGINT) + maritima)"
+
+# Judged records of a flat load of arrival_feed into the stored tables, and
+# the per-feed-row outcomes (relation ``load_rows``).
+FLAT_LOAD_CTES = f"""
+recs AS (
+  SELECT src_ord, ANY_VALUE(pais) AS pais, ANY_VALUE(total) AS total, ANY_VALUE(aerea) AS aerea,
+         ANY_VALUE(maritima) AS maritima, ANY_VALUE(region) AS region,
+         ANY_VALUE(continente) AS continente, ANY_VALUE(anio) AS anio, COUNT(*) AS copies
+  FROM arrival_feed GROUP BY src_ord),
+chk AS (
+  SELECT *,
+    CASE WHEN aerea < 0 OR maritima < 0 THEN 'negative_count'
+         WHEN {_W} > 2147483647 THEN 'total_overflow'
+         WHEN anio <= 0 THEN 'nonpositive_year'
+         WHEN anio < 1903 AND aerea <> 0 THEN 'air_before_1903'
+         WHEN continente IS NULL OR region IS NULL OR pais IS NULL OR anio IS NULL
+              OR aerea IS NULL OR maritima IS NULL THEN 'null_value' END AS rule,
+    COALESCE(NOT (aerea < 0 OR maritima < 0), TRUE) AND COALESCE(NOT ({_W} > 2147483647), TRUE)
+      AND total IS NOT NULL AND aerea IS NOT NULL AND maritima IS NOT NULL AND {_W} <> total AS warned
+  FROM recs),
+paths AS (
+  SELECT c.nombre AS continente, r.nombre AS region, p.nombre AS pais, p.id AS idpais
+  FROM dim_pais p JOIN dim_region r ON p.idregion = r.id JOIN dim_continente c ON r.idcontinente = c.id),
+valid AS (SELECT * FROM chk WHERE rule IS NULL),
+firsts AS (SELECT continente, region, pais, anio, MIN(src_ord) AS first_ord FROM valid GROUP BY ALL),
+keyed AS (
+  SELECT k.*, p.idpais AS idpais_stored,
+         EXISTS (SELECT 1 FROM fact_turismo f WHERE f.idpais = p.idpais AND f.anio = k.anio) AS stored
+  FROM firsts k LEFT JOIN paths p USING (continente, region, pais)),
+judged AS (
+  SELECT c.*, k.idpais_stored,
+         CASE WHEN c.rule IS NOT NULL THEN c.rule WHEN k.stored THEN 'duplicate_key'
+              WHEN c.src_ord = k.first_ord THEN 'accepted' ELSE 'duplicate_key' END AS outcome
+  FROM chk c LEFT JOIN keyed k USING (continente, region, pais, anio)),
+new_paths AS (
+  SELECT continente, region, pais, MIN(src_ord) AS fo FROM valid v
+  WHERE NOT EXISTS (SELECT 1 FROM paths p WHERE p.continente = v.continente AND p.region = v.region
+                    AND p.pais = v.pais)
+  GROUP BY ALL),
+new_ids AS (
+  SELECT *, (SELECT COALESCE(MAX(id), 0) FROM dim_pais) + ROW_NUMBER() OVER (ORDER BY fo) AS new_id
+  FROM new_paths),
+expanded AS (
+  SELECT j.*, COALESCE(j.idpais_stored, n.new_id) AS idp, UNNEST(generate_series(1, j.copies)) AS copy_no
+  FROM judged j LEFT JOIN new_ids n USING (continente, region, pais)),
+load_rows AS (
+  SELECT src_ord,
+         CASE WHEN outcome = 'accepted' AND copy_no > 1 THEN 'duplicate_key' ELSE outcome END AS outcome,
+         warned, idp, aerea, maritima, continente, region, pais, anio
+  FROM expanded)
+"""
+
+LOAD_FLAT_BATCH_SQL = f"""
+WITH {FLAT_LOAD_CTES}
+SELECT src_ord, outcome, warned,
+       CASE WHEN outcome = 'accepted' THEN idp END AS idpais,
+       CASE WHEN outcome = 'accepted' THEN CAST({_W} AS INTEGER) END AS total
+FROM load_rows
+"""
+
+LOAD_FLAT_BATCH_STRICT_SQL = f"""
+WITH {FLAT_LOAD_CTES}
+SELECT src_ord, outcome FROM load_rows WHERE outcome <> 'accepted' ORDER BY src_ord LIMIT 1
+"""
+
+VALIDATION_OUTCOME_COUNTS_SQL = f"""
+WITH {FLAT_LOAD_CTES},
+names AS (SELECT * FROM (VALUES ('accepted'), ('negative_count'), ('total_overflow'),
+          ('nonpositive_year'), ('air_before_1903'), ('null_value'), ('duplicate_key')) t(outcome))
+SELECT n.outcome, CAST(COUNT(l.src_ord) AS BIGINT) AS rows,
+       CAST(COUNT(CASE WHEN l.warned THEN 1 END) AS BIGINT) AS warned
+FROM names n LEFT JOIN load_rows l USING (outcome) GROUP BY n.outcome
+"""
+
+INCREMENTAL_FLAT_LOAD_SQL = f"""
+WITH {FLAT_LOAD_CTES},
+d AS (SELECT DISTINCT src_ord FROM arrival_feed),
+b AS (SELECT src_ord AS split FROM (SELECT src_ord, ROW_NUMBER() OVER (ORDER BY src_ord) AS rn,
+                                           COUNT(*) OVER () AS m FROM d) WHERE rn = (m + 1) // 2)
+SELECT src_ord, CASE WHEN src_ord <= (SELECT split FROM b) THEN 1 ELSE 2 END AS batch, outcome,
+       CASE WHEN outcome = 'accepted' THEN idp END AS idpais
+FROM load_rows
+"""
+
+RESUME_FLAT_LOAD_SQL = f"""
+WITH {FLAT_LOAD_CTES}
+SELECT src_ord, outcome, CASE WHEN outcome = 'accepted' THEN idp END AS idpais FROM load_rows
+"""
+
+
+def load_then_report_sql(n: int = 2) -> str:
+    """Reference SQL: the consolidated report over the warehouse after the
+    flat load (stored facts plus accepted feed rows, which keep their names)."""
+    from arribo.operators.report import consolidated_report_sql
+    body = consolidated_report_sql(flat="loaded_flat", years="loaded_years", n=n)
+    body = body.strip()
+    assert body.startswith("WITH ")
+    return f"""
+WITH {FLAT_LOAD_CTES},
+loaded_flat AS (
+  SELECT c.nombre AS continente, f.anio, f.aerea, f.maritima FROM fact_turismo f
+  JOIN dim_pais p ON f.idpais = p.id JOIN dim_region r ON p.idregion = r.id
+  JOIN dim_continente c ON r.idcontinente = c.id
+  UNION ALL
+  SELECT continente, anio, aerea, maritima FROM load_rows WHERE outcome = 'accepted'),
+loaded_years AS (
+  SELECT anio FROM dim_anio UNION SELECT anio FROM load_rows WHERE outcome = 'accepted'),
+{body[len("WITH "):]}
+"""
+
+
+LOAD_THEN_REPORT_SQL = load_then_report_sql(2)
+
+_KEYED_CTES = """
+rows AS (
+  SELECT *, CASE WHEN anio <= 0 THEN 'nonpositive_year'
+                 WHEN idpais IS NULL OR anio IS NULL OR aerea IS NULL OR maritima IS NULL THEN 'null_value'
+                 WHEN aerea < 0 OR maritima < 0 THEN 'negative_count' END AS rule
+  FROM fact_inserts),
+keys AS (SELECT idpais, anio, MIN(ins_ord) AS first_ord FROM rows WHERE rule IS NULL GROUP BY ALL),
+j AS (
+  SELECT r.*, CASE WHEN r.rule IS NOT NULL THEN r.rule
+     WHEN EXISTS (SELECT 1 FROM fact_turismo f WHERE f.idpais = r.idpais AND f.anio = r.anio) THEN 'duplicate_key'
+     WHEN r.idpais NOT IN (SELECT id FROM dim_pais) THEN 'missing_parent'
+     WHEN r.ins_ord = k.first_ord THEN 'accepted' ELSE 'duplicate_key' END AS outcome
+  FROM rows r LEFT JOIN keys k USING (idpais, anio)),
+yr AS (SELECT anio, MIN(ins_ord) AS year_first FROM j WHERE outcome = 'accepted'
+       AND anio NOT IN (SELECT anio FROM dim_anio) GROUP BY anio),
+judged AS (
+  SELECT j.ins_ord, j.outcome, COALESCE(j.outcome = 'accepted' AND j.ins_ord = yr.year_first, FALSE) AS new_year
+  FROM j LEFT JOIN yr USING (anio))
+"""
+
+APPEND_KEYED_FACTS_SQL = f"WITH {_KEYED_CTES} SELECT ins_ord, outcome, new_year FROM judged"
+
+KEYED_INSERT_OUTCOME_COUNTS_SQL = f"""
+WITH {_KEYED_CTES},
+names AS (SELECT * FROM (VALUES ('accepted'), ('nonpositive_year'), ('null_value'), ('negative_count'),
+          ('duplicate_key'), ('missing_parent')) t(outcome))
+SELECT n.outcome, CAST(COUNT(j.ins_ord) AS BIGINT) AS rows,
+       CAST(COUNT(CASE WHEN j.new_year THEN 1 END) AS BIGINT) AS new_years
+FROM names n LEFT JOIN judged j USING (outcome) GROUP BY n.outcome
+"""

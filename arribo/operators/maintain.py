@@ -131,3 +131,61 @@ def delete_impact_preview(star: Star) -> DataFrame:
     return out.select("id", "nombre",
                       *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                         for c in ("regions", "countries", "facts", "arrivals")])
+
+
+# --- reference SQL (DuckDB) over the tables as views ------------------------
+
+def _counts_sql(removed: dict) -> str:
+    """``tbl, removed, remaining`` given a removed-row predicate per table."""
+    parts = []
+    for tbl in ("dim_continente", "dim_region", "dim_pais", "dim_anio", "fact_turismo"):
+        cond = removed.get(tbl, "FALSE")
+        parts.append(f"SELECT '{tbl}' AS tbl, CAST(COUNT(*) FILTER (WHERE {cond}) AS BIGINT) AS removed, "
+                     f"CAST(COUNT(*) FILTER (WHERE NOT ({cond})) AS BIGINT) AS remaining FROM {tbl}")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _cascade_sql(country_cond: str, region_cond: str = "FALSE", continent_cond: str = "FALSE") -> dict:
+    gone_c = f"(SELECT id FROM dim_continente WHERE COALESCE({continent_cond}, FALSE))"
+    gone_r = (f"(SELECT id FROM dim_region WHERE COALESCE({region_cond}, FALSE) "
+              f"OR idcontinente IN {gone_c})")
+    gone_p = (f"(SELECT id FROM dim_pais WHERE COALESCE({country_cond}, FALSE) "
+              f"OR idregion IN {gone_r})")
+    return {"dim_continente": f"id IN {gone_c}", "dim_region": f"id IN {gone_r}",
+            "dim_pais": f"id IN {gone_p}", "fact_turismo": f"idpais IN {gone_p}"}
+
+
+DELETE_BORALIA_SQL = _counts_sql(_cascade_sql("FALSE", "FALSE", "nombre = 'Boralia'"))
+DELETE_REGIONS_NAMED_SUR_SQL = _counts_sql(_cascade_sql("FALSE", "nombre = 'Sur'"))
+DELETE_COUNTRIES_STARTING_KA_SQL = _counts_sql(_cascade_sql("starts_with(nombre, 'Ka')"))
+DELETE_YEARS_BEFORE_1950_SQL = _counts_sql({"dim_anio": "anio < 1950", "fact_turismo": "anio < 1950"})
+
+MOVE_2025_FACTS_TO_2026_SQL = """
+SELECT idpais, anio AS anio_before, CAST(2026 AS BIGINT) AS anio_after, aerea, maritima
+FROM fact_turismo
+WHERE anio = 2025
+  AND NOT EXISTS (SELECT 1 FROM fact_turismo a JOIN fact_turismo b ON a.idpais = b.idpais
+                  WHERE a.anio = 2025 AND b.anio = 2026)
+"""
+
+DELETE_IMPACT_PREVIEW_SQL = """
+SELECT c.id, c.nombre,
+  CAST((SELECT COUNT(*) FROM dim_region r WHERE r.idcontinente = c.id) AS BIGINT) AS regions,
+  CAST((SELECT COUNT(*) FROM dim_pais p JOIN dim_region r ON p.idregion = r.id
+        WHERE r.idcontinente = c.id) AS BIGINT) AS countries,
+  CAST((SELECT COUNT(*) FROM fact_turismo f JOIN dim_pais p ON f.idpais = p.id
+        JOIN dim_region r ON p.idregion = r.id WHERE r.idcontinente = c.id) AS BIGINT) AS facts,
+  CAST((SELECT COALESCE(SUM(CAST(f.aerea AS BIGINT) + f.maritima), 0) FROM fact_turismo f
+        JOIN dim_pais p ON f.idpais = p.id JOIN dim_region r ON p.idregion = r.id
+        WHERE r.idcontinente = c.id) AS BIGINT) AS arrivals
+FROM dim_continente c
+"""
+
+
+def _report_after_year_delete_sql() -> str:
+    from arribo.operators.report import consolidated_report_sql
+    return consolidated_report_sql(facts="(SELECT * FROM fact_turismo WHERE anio >= 1950)",
+                                   years="(SELECT * FROM dim_anio WHERE anio >= 1950)", n=40)
+
+
+REPORT_AFTER_DELETING_YEARS_BEFORE_1950_SQL = _report_after_year_delete_sql()

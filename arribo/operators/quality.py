@@ -234,3 +234,123 @@ def integrity_audit(star: Star) -> DataFrame:
     add("fact_turismo", "negative_count",
         count_where(f, (F.col("aerea") < 0) | (F.col("maritima") < 0)))
     return reduce(DataFrame.unionByName, parts)
+
+
+# --- reference SQL (DuckDB) over the tables as views ------------------------
+# Each statement states what the operator of the same name returns; the
+# tests compare the two on the sample tables.
+
+_WIDE = "(CAST(aerea AS BIGINT) + maritima)"
+
+DERIVED_TOTAL_SQL = f"""
+SELECT src_ord, total,
+       CASE WHEN {_WIDE} BETWEEN -2147483648 AND 2147483647 THEN CAST({_WIDE} AS INTEGER) END AS derived
+FROM arrival_feed
+"""
+
+REJECT_NEGATIVE_COUNTS_SQL = """
+SELECT src_ord, aerea, maritima, 'negative_count' AS reason
+FROM arrival_feed WHERE aerea < 0 OR maritima < 0
+"""
+
+REJECT_TOTAL_OVERFLOW_SQL = f"""
+SELECT src_ord, {_WIDE} AS wide_sum, 'total_overflow' AS reason
+FROM arrival_feed WHERE {_WIDE} > 2147483647
+"""
+
+REJECT_NONPOSITIVE_YEAR_SQL = """
+SELECT src_ord, anio, 'nonpositive_year' AS reason FROM arrival_feed WHERE anio <= 0
+"""
+
+REJECT_AIR_BEFORE_1903_SQL = """
+SELECT src_ord, anio, aerea, 'air_before_1903' AS reason
+FROM arrival_feed WHERE anio < 1903 AND aerea <> 0
+"""
+
+REJECT_NULLS_SQL = """
+SELECT src_ord,
+       CASE WHEN continente IS NULL THEN 'continente' WHEN region IS NULL THEN 'region'
+            WHEN pais IS NULL THEN 'pais' WHEN anio IS NULL THEN 'anio'
+            WHEN aerea IS NULL THEN 'aerea' ELSE 'maritima' END AS first_null,
+       'null_value' AS reason
+FROM arrival_feed
+WHERE continente IS NULL OR region IS NULL OR pais IS NULL OR anio IS NULL
+   OR aerea IS NULL OR maritima IS NULL
+"""
+
+WARN_TOTAL_MISMATCH_SQL = f"""
+SELECT src_ord, total AS supplied, CAST({_WIDE} AS INTEGER) AS corrected
+FROM arrival_feed
+WHERE total IS NOT NULL AND {_WIDE} BETWEEN -2147483648 AND 2147483647 AND {_WIDE} <> total
+"""
+
+CHECK_FOREIGN_KEYS_SQL = """
+SELECT ins_ord, 'idpais' AS fk_column, idpais AS missing_value, 'missing_parent' AS code
+FROM fact_inserts i WHERE idpais IS NOT NULL AND idpais NOT IN (SELECT id FROM dim_pais)
+UNION ALL
+SELECT ins_ord, 'anio', anio, 'missing_parent'
+FROM fact_inserts i WHERE anio IS NOT NULL AND anio NOT IN (SELECT anio FROM dim_anio)
+"""
+
+CHECK_UNIQUE_KEYS_SQL = """
+WITH pool AS (
+  SELECT idpais, anio, 1 AS s, 0 AS i, CAST(NULL AS BIGINT) AS ins_ord FROM fact_turismo
+  UNION ALL
+  SELECT idpais, anio, 0, 1, ins_ord FROM fact_inserts WHERE idpais IS NOT NULL AND anio IS NOT NULL
+)
+SELECT idpais, anio, CAST(CASE WHEN SUM(s) > 0 THEN 1 ELSE 0 END AS INTEGER) AS stored,
+       CAST(SUM(i) AS BIGINT) AS inserts, MIN(ins_ord) AS first_ins_ord
+FROM pool GROUP BY idpais, anio HAVING COUNT(*) > 1
+"""
+
+INTEGRITY_AUDIT_SQL = """
+WITH
+c_dup AS (SELECT id, COUNT(*) n FROM dim_continente WHERE id IS NOT NULL GROUP BY id HAVING COUNT(*) > 1),
+c_dn AS (SELECT nombre, COUNT(*) n FROM dim_continente WHERE nombre IS NOT NULL GROUP BY nombre HAVING COUNT(*) > 1),
+r_dup AS (SELECT id, COUNT(*) n FROM dim_region WHERE id IS NOT NULL GROUP BY id HAVING COUNT(*) > 1),
+r_dn AS (SELECT idcontinente, nombre, COUNT(*) n FROM dim_region
+         WHERE idcontinente IS NOT NULL AND nombre IS NOT NULL GROUP BY ALL HAVING COUNT(*) > 1),
+p_dup AS (SELECT id, COUNT(*) n FROM dim_pais WHERE id IS NOT NULL GROUP BY id HAVING COUNT(*) > 1),
+p_dn AS (SELECT idregion, nombre, COUNT(*) n FROM dim_pais
+         WHERE idregion IS NOT NULL AND nombre IS NOT NULL GROUP BY ALL HAVING COUNT(*) > 1),
+a_dup AS (SELECT anio, COUNT(*) n FROM dim_anio WHERE anio IS NOT NULL GROUP BY anio HAVING COUNT(*) > 1),
+f_dup AS (SELECT idpais, anio, COUNT(*) n FROM fact_turismo
+          WHERE idpais IS NOT NULL AND anio IS NOT NULL GROUP BY ALL HAVING COUNT(*) > 1)
+SELECT 'dim_continente' AS tbl, 'null_value' AS rule,
+       (SELECT COUNT(*) FROM dim_continente WHERE id IS NULL OR nombre IS NULL) AS violations
+UNION ALL SELECT 'dim_continente', 'duplicate_key', (SELECT COALESCE(SUM(n), 0) FROM c_dup)
+UNION ALL SELECT 'dim_continente', 'duplicate_name', (SELECT COALESCE(SUM(n), 0) FROM c_dn)
+UNION ALL SELECT 'dim_region', 'null_value',
+       (SELECT COUNT(*) FROM dim_region WHERE id IS NULL OR idcontinente IS NULL OR nombre IS NULL)
+UNION ALL SELECT 'dim_region', 'duplicate_key', (SELECT COALESCE(SUM(n), 0) FROM r_dup)
+UNION ALL SELECT 'dim_region', 'duplicate_name', (SELECT COALESCE(SUM(n), 0) FROM r_dn)
+UNION ALL SELECT 'dim_region', 'missing_parent',
+       (SELECT COUNT(*) FROM dim_region WHERE idcontinente IS NOT NULL
+          AND idcontinente NOT IN (SELECT id FROM dim_continente WHERE id IS NOT NULL))
+UNION ALL SELECT 'dim_pais', 'null_value',
+       (SELECT COUNT(*) FROM dim_pais WHERE id IS NULL OR idregion IS NULL OR nombre IS NULL)
+UNION ALL SELECT 'dim_pais', 'duplicate_key', (SELECT COALESCE(SUM(n), 0) FROM p_dup)
+UNION ALL SELECT 'dim_pais', 'duplicate_name', (SELECT COALESCE(SUM(n), 0) FROM p_dn)
+UNION ALL SELECT 'dim_pais', 'missing_parent',
+       (SELECT COUNT(*) FROM dim_pais WHERE idregion IS NOT NULL
+          AND idregion NOT IN (SELECT id FROM dim_region WHERE id IS NOT NULL))
+UNION ALL SELECT 'dim_anio', 'null_value',
+       (SELECT COUNT(*) FROM dim_anio WHERE anio IS NULL OR esbisiesto IS NULL)
+UNION ALL SELECT 'dim_anio', 'duplicate_key', (SELECT COALESCE(SUM(n), 0) FROM a_dup)
+UNION ALL SELECT 'dim_anio', 'nonpositive_year', (SELECT COUNT(*) FROM dim_anio WHERE anio <= 0)
+UNION ALL SELECT 'dim_anio', 'wrong_leap_flag',
+       (SELECT COUNT(*) FROM dim_anio
+        WHERE esbisiesto <> ((anio % 4 = 0) AND (anio % 100 <> 0 OR anio % 400 = 0)))
+UNION ALL SELECT 'fact_turismo', 'null_value',
+       (SELECT COUNT(*) FROM fact_turismo
+        WHERE idpais IS NULL OR anio IS NULL OR aerea IS NULL OR maritima IS NULL)
+UNION ALL SELECT 'fact_turismo', 'duplicate_key', (SELECT COALESCE(SUM(n), 0) FROM f_dup)
+UNION ALL SELECT 'fact_turismo', 'missing_parent',
+       (SELECT COUNT(*) FROM fact_turismo WHERE idpais IS NOT NULL
+          AND idpais NOT IN (SELECT id FROM dim_pais WHERE id IS NOT NULL))
+UNION ALL SELECT 'fact_turismo', 'missing_year',
+       (SELECT COUNT(*) FROM fact_turismo WHERE anio IS NOT NULL
+          AND anio NOT IN (SELECT anio FROM dim_anio WHERE anio IS NOT NULL))
+UNION ALL SELECT 'fact_turismo', 'negative_count',
+       (SELECT COUNT(*) FROM fact_turismo WHERE aerea < 0 OR maritima < 0)
+"""

@@ -182,3 +182,113 @@ def report_lines(star: Star, n: int | None) -> DataFrame:
                         F.lit("-" * 44).alias("line"))
     head = spark.createDataFrame([(i + 1, h) for i, h in enumerate(HEADER)], "line_no int, line string")
     return head.unionByName(body).unionByName(seps)
+
+
+# --- reference SQL (DuckDB) over the tables as views ------------------------
+
+_FACT_CONTINENT = """
+FROM fact_turismo f JOIN dim_pais p ON f.idpais = p.id
+JOIN dim_region r ON p.idregion = r.id JOIN dim_continente c ON r.idcontinente = c.id
+"""
+
+
+def _rounded_sql(total: str, count: str) -> str:
+    return f"CAST((2 * ({total}) + ({count})) // (2 * ({count})) AS INTEGER)"
+
+
+MIN_YEAR_SQL = "SELECT MIN(anio) AS min_anio FROM dim_anio"
+
+FIRST_40_YEARS_SQL = """
+SELECT idpais, anio, aerea, maritima FROM fact_turismo
+WHERE anio < (SELECT MIN(anio) FROM dim_anio) + 40
+"""
+
+CONTINENT_YEAR_SUMMARY_SQL = f"""
+SELECT f.anio, c.id AS idcont, c.nombre AS continente,
+       CAST(SUM(CAST(f.aerea AS BIGINT) + f.maritima) AS BIGINT) AS total,
+       {_rounded_sql("SUM(CAST(f.aerea AS BIGINT) + f.maritima)", "COUNT(*)")} AS average
+{_FACT_CONTINENT}
+GROUP BY f.anio, c.id, c.nombre
+"""
+
+TRANSPORT_YEAR_SUMMARY_SQL = f"""
+SELECT anio, CAST(SUM(aerea) AS BIGINT) AS total_aerea, CAST(SUM(maritima) AS BIGINT) AS total_maritima,
+       {_rounded_sql("SUM(aerea)", "COUNT(*)")} AS avg_aerea,
+       {_rounded_sql("SUM(maritima)", "COUNT(*)")} AS avg_maritima
+FROM fact_turismo GROUP BY anio
+"""
+
+TRANSPORT_SUMMARY_1917_SQL = f"""
+SELECT CAST(1917 AS BIGINT) AS anio, CAST(SUM(aerea) AS BIGINT) AS total_aerea,
+       CAST(SUM(maritima) AS BIGINT) AS total_maritima,
+       CASE WHEN COUNT(*) > 0 THEN {_rounded_sql("SUM(aerea)", "COUNT(*)")} END AS avg_aerea,
+       CASE WHEN COUNT(*) > 0 THEN {_rounded_sql("SUM(maritima)", "COUNT(*)")} END AS avg_maritima
+FROM fact_turismo WHERE anio = 1917
+"""
+
+YEAR_TOTAL_SUMMARY_SQL = f"""
+SELECT anio, CAST(SUM(aerea) + SUM(maritima) AS BIGINT) AS total,
+       CAST({_rounded_sql("SUM(aerea)", "COUNT(*)")} + {_rounded_sql("SUM(maritima)", "COUNT(*)")}
+            AS INTEGER) AS average
+FROM fact_turismo GROUP BY anio
+"""
+
+
+def consolidated_report_sql(facts: str = "fact_turismo", years: str = "dim_anio",
+                            n: int = 40, flat: str | None = None) -> str:
+    """Reference SQL of the consolidated report over the named relations.
+
+    ``flat``, when given, is a relation of ``continente, anio, aerea,
+    maritima`` rows used instead of joining ``facts`` to the hierarchy.
+    """
+    if flat is None:
+        flat = (f"(SELECT c.nombre AS continente, f.anio, f.aerea, f.maritima FROM {facts} f "
+                "JOIN dim_pais p ON f.idpais = p.id JOIN dim_region r ON p.idregion = r.id "
+                "JOIN dim_continente c ON r.idcontinente = c.id)")
+    return f"""
+WITH w AS (SELECT * FROM {flat} x WHERE anio < (SELECT MIN(anio) FROM {years}) + {int(n)}),
+cy AS (SELECT anio, continente, CAST(SUM(aerea) AS BIGINT) AS sa, CAST(SUM(maritima) AS BIGINT) AS sm,
+              COUNT(*) AS n FROM w GROUP BY anio, continente),
+y AS (SELECT anio, CAST(SUM(sa) AS BIGINT) AS sa, CAST(SUM(sm) AS BIGINT) AS sm,
+             CAST(SUM(n) AS BIGINT) AS n, COUNT(*) AS k FROM cy GROUP BY anio)
+SELECT anio, CAST(ROW_NUMBER() OVER (PARTITION BY anio ORDER BY continente) AS INTEGER) AS seq,
+       'continent' AS kind, continente AS categoria, sa + sm AS total, {_rounded_sql("sa + sm", "n")} AS average
+FROM cy
+UNION ALL SELECT anio, CAST(k + 1 AS INTEGER), 'transport', 'Aereo', sa, {_rounded_sql("sa", "n")} FROM y
+UNION ALL SELECT anio, CAST(k + 2 AS INTEGER), 'transport', 'Maritimo', sm, {_rounded_sql("sm", "n")} FROM y
+UNION ALL SELECT anio, CAST(k + 3 AS INTEGER), 'total', NULL, sa + sm,
+       CAST({_rounded_sql("sa", "n")} + {_rounded_sql("sm", "n")} AS INTEGER) FROM y
+"""
+
+
+CONSOLIDATED_REPORT_40_YEARS_SQL = consolidated_report_sql(n=40)
+
+
+def report_lines_sql(report_sql: str) -> str:
+    """Reference SQL rendering report rows as numbered lines."""
+    dash44 = "-" * 44
+    header = " UNION ALL ".join(f"SELECT {i + 1} AS line_no, '{h}' AS line" for i, h in enumerate(HEADER))
+    return f"""
+WITH r AS ({report_sql}),
+yrs AS (SELECT anio, MAX(seq) AS last FROM r GROUP BY anio),
+b AS (SELECT anio, last,
+             5 + COALESCE(SUM(last + 1) OVER (ORDER BY anio ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+             AS base FROM yrs)
+SELECT CAST(line_no AS INTEGER) AS line_no, line FROM (
+  {header}
+  UNION ALL
+  SELECT b.base + r.seq,
+         CASE WHEN kind = 'continent'
+              THEN (CASE WHEN seq = 1 THEN CAST(r.anio AS VARCHAR) ELSE '----' END)
+                   || '   Continente: ' || categoria || '   ' || CAST(total AS VARCHAR) || '   ' || CAST(average AS VARCHAR)
+              WHEN kind = 'transport'
+              THEN '----   Transporte:   ' || categoria || '   ' || CAST(total AS VARCHAR) || '   ' || CAST(average AS VARCHAR)
+              ELSE '----------------------------  ' || CAST(total AS VARCHAR) || '   ' || CAST(average AS VARCHAR) END
+  FROM r JOIN b USING (anio)
+  UNION ALL
+  SELECT base + last + 1, '{dash44}' FROM b
+) t
+"""
+
+
+REPORT_LINES_40_YEARS_SQL = report_lines_sql(CONSOLIDATED_REPORT_40_YEARS_SQL)
