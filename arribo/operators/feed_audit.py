@@ -15,6 +15,7 @@ from arribo.functions.names import canonical_name
 from arribo.operators.load import collapse_copies
 from arribo.operators.quality import passing_records
 from arribo.schema import FEED_KEY, PATH
+from arribo.session import stage
 from arribo.sources.warehouse import Star, country_paths
 
 HIGH_WATER_BUCKET = 1 << 16
@@ -187,6 +188,85 @@ def suspicious_feed_rows(star: Star, feed: DataFrame, factor: float = 10.0,
         F.when(med != 0, arr / med).alias("ratio"))
 
 
+
+def _variant_edges(nodes: DataFrame) -> DataFrame:
+    """Undirected links ``a, b`` between nodes whose canonical country names
+    are equal or one edit apart, within one canonical (continent, region).
+
+    No pairs are enumerated.  Each name emits keys: itself, and for each
+    position the name with that code point removed, tagged with the
+    position (equal tags mean one replacement apart) or untagged (a name
+    equal to another's deletion is one insertion apart).  Every node of a
+    key group links to the group's smallest node, which keeps the same
+    connected components with one edge per member.
+    """
+    block = ["k_continente", "k_region"]
+    node = F.col("node")
+    drop_one = F.expr(
+        "transform(sequence(1, greatest(length(k_pais), 1)), i -> named_struct('pos', i, 'key', "
+        "concat(substring(k_pais, 1, i - 1), substring(k_pais, i + 1))))")
+    has_chars = F.length("k_pais") > 0
+    base = nodes.select(*block, "node", "k_pais")
+    exact = base.select(*block, "node", F.lit("E").alias("kind"), F.lit(0).alias("pos"),
+                        F.col("k_pais").alias("key"), F.lit(True).alias("is_base"))
+    dels = base.filter(has_chars).select(*block, "node", F.explode(drop_one).alias("d"))
+    replace = dels.select(*block, "node", F.lit("R").alias("kind"), F.col("d.pos").alias("pos"),
+                          F.col("d.key").alias("key"), F.lit(True).alias("is_base"))
+    insert_long = dels.select(*block, "node", F.lit("I").alias("kind"), F.lit(0).alias("pos"),
+                              F.col("d.key").alias("key"), F.lit(False).alias("is_base"))
+    insert_short = base.select(*block, "node", F.lit("I").alias("kind"), F.lit(0).alias("pos"),
+                               F.col("k_pais").alias("key"), F.lit(True).alias("is_base"))
+    keys = exact.unionByName(replace).unionByName(insert_long).unionByName(insert_short)
+    gk = block + ["kind", "pos", "key"]
+    reps = keys.groupBy(*gk).agg(F.min(F.when(F.col("is_base"), node)).alias("rep"))
+    edges = (keys.join(reps, gk).filter(F.col("rep").isNotNull() & (node != F.col("rep")))
+             .select(node.alias("a"), F.col("rep").alias("b")).distinct())
+    return edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """``node, label``: the smallest node of each node's component.
+
+    Min-label propagation: each round a node takes the smallest label of
+    itself and its neighbours, until no label changes.  Labels are staged
+    each round to keep the plan short.
+    """
+    labels = stage(nodes.select("node", F.col("node").alias("label")), "labels")
+    for _ in range(max_rounds):
+        via = (edges.join(labels.select(F.col("node").alias("b"), "label"), "b")
+               .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("nl")))
+        nxt = labels.join(via, "node", "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
+            (F.col("nl") < F.col("label")).alias("moved"))
+        nxt = stage(nxt, "labels")
+        if nxt.filter(F.col("moved")).limit(1).count() == 0:
+            return nxt.drop("moved")
+        labels = nxt.drop("moved")
+    raise RuntimeError("labels did not settle")
+
+
+def name_variant_clusters(star: Star, feed: DataFrame) -> DataFrame:
+    """Groups stored and sent country paths that are probably one country
+    written differently: canonical continent and region equal, canonical
+    country names equal or one edit apart, taken transitively.
+
+    ``continente, region, pais, cluster, stored`` for nodes in clusters of
+    two or more; ``cluster`` is the component's smallest path joined by '|'.
+    """
+    stored = country_paths(star).select(*PATH).distinct().withColumn("stored", F.lit(True))
+    sent = _named(feed).select(*PATH).distinct().withColumn("stored", F.lit(False))
+    nodes = stored.unionByName(sent).groupBy(*PATH).agg(F.max("stored").alias("stored"))
+    for c in PATH:
+        names = nodes.select(c).distinct()
+        nodes = nodes.join(names.withColumn(f"k_{c}", canonical_name(c)), c)
+    nodes = stage(nodes.withColumn("node", F.struct(*PATH)), "variant_nodes")
+    labels = connected_components(nodes, _variant_edges(nodes))
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size")).filter(F.col("size") > 1)
+    out = labels.join(sizes, "label").join(nodes.select("node", *PATH, "stored"), "node")
+    return out.select(*PATH, F.concat_ws("|", "label.continente", "label.region", "label.pais")
+                      .alias("cluster"), "stored")
+
+
 # --- reference SQL (DuckDB) over the tables as views ------------------------
 
 REDELIVERY_DEDUP_SQL = """

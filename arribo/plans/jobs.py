@@ -400,5 +400,9 @@ def name_variant_audit(spark: SparkSession, d: str) -> DataFrame:
     return feed_audit.name_variant_audit(_star(spark, d), _feed(spark, d))
 
 
+def name_variant_clusters(spark: SparkSession, d: str) -> DataFrame:
+    return feed_audit.name_variant_clusters(_star(spark, d), _feed(spark, d))
+
+
 def suspicious_feed_rows(spark: SparkSession, d: str) -> DataFrame:
     return feed_audit.suspicious_feed_rows(_star(spark, d), _feed(spark, d))
