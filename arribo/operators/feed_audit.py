@@ -198,24 +198,28 @@ def _variant_edges(nodes: DataFrame) -> DataFrame:
     position (equal tags mean one replacement apart) or untagged (a name
     equal to another's deletion is one insertion apart).  Every node of a
     key group links to the group's smallest node, which keeps the same
-    connected components with one edge per member.
+    connected components with one edge per member.  Keys are 96-bit
+    fingerprints (xxhash64 and murmur3) of the strings, so a long name's
+    deletions are hashed where they are made and never shuffled.
     """
     block = ["k_continente", "k_region"]
     node = F.col("node")
     drop_one = F.expr(
-        "transform(sequence(1, greatest(length(k_pais), 1)), i -> named_struct('pos', i, 'key', "
-        "concat(substring(k_pais, 1, i - 1), substring(k_pais, i + 1))))")
+        "transform(sequence(1, greatest(length(k_pais), 1)), i -> named_struct('pos', i, "
+        "'key', named_struct('h1', xxhash64(concat(substring(k_pais, 1, i - 1), substring(k_pais, i + 1))), "
+        "'h2', hash(concat(substring(k_pais, 1, i - 1), substring(k_pais, i + 1))))))")
+    whole = F.struct(F.xxhash64("k_pais").alias("h1"), F.hash("k_pais").alias("h2"))
     has_chars = F.length("k_pais") > 0
     base = nodes.select(*block, "node", "k_pais")
     exact = base.select(*block, "node", F.lit("E").alias("kind"), F.lit(0).alias("pos"),
-                        F.col("k_pais").alias("key"), F.lit(True).alias("is_base"))
+                        whole.alias("key"), F.lit(True).alias("is_base"))
     dels = base.filter(has_chars).select(*block, "node", F.explode(drop_one).alias("d"))
     replace = dels.select(*block, "node", F.lit("R").alias("kind"), F.col("d.pos").alias("pos"),
                           F.col("d.key").alias("key"), F.lit(True).alias("is_base"))
     insert_long = dels.select(*block, "node", F.lit("I").alias("kind"), F.lit(0).alias("pos"),
                               F.col("d.key").alias("key"), F.lit(False).alias("is_base"))
     insert_short = base.select(*block, "node", F.lit("I").alias("kind"), F.lit(0).alias("pos"),
-                               F.col("k_pais").alias("key"), F.lit(True).alias("is_base"))
+                               whole.alias("key"), F.lit(True).alias("is_base"))
     keys = exact.unionByName(replace).unionByName(insert_long).unionByName(insert_short)
     gk = block + ["kind", "pos", "key"]
     reps = keys.groupBy(*gk).agg(F.min(F.when(F.col("is_base"), node)).alias("rep"))
@@ -255,10 +259,13 @@ def name_variant_clusters(star: Star, feed: DataFrame) -> DataFrame:
     """
     stored = country_paths(star).select(*PATH).distinct().withColumn("stored", F.lit(True))
     sent = _named(feed).select(*PATH).distinct().withColumn("stored", F.lit(False))
-    nodes = stored.unionByName(sent).groupBy(*PATH).agg(F.max("stored").alias("stored"))
+    nodes = stage(stored.unionByName(sent).groupBy(*PATH).agg(F.max("stored").alias("stored")),
+                  "variant_paths")
+    names = (nodes.select(F.explode(F.array(*PATH)).alias("name")).distinct()
+             .withColumn("k", canonical_name("name")))
+    names = stage(names, "canonical_names")
     for c in PATH:
-        names = nodes.select(c).distinct()
-        nodes = nodes.join(names.withColumn(f"k_{c}", canonical_name(c)), c)
+        nodes = nodes.join(names.select(F.col("name").alias(c), F.col("k").alias(f"k_{c}")), c)
     nodes = stage(nodes.withColumn("node", F.struct(*PATH)), "variant_nodes")
     labels = connected_components(nodes, _variant_edges(nodes))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size")).filter(F.col("size") > 1)
