@@ -337,6 +337,11 @@ SELECT src_ord, CASE WHEN src_ord <= (SELECT split FROM b) THEN 1 ELSE 2 END AS
 FROM load_rows
 """
 
+ACCEPTED_FEED_ROWS_SQL = f"""
+WITH {FLAT_LOAD_CTES}
+SELECT continente, region, pais, anio, aerea, maritima, src_ord FROM load_rows WHERE outcome = 'accepted'
+"""
+
 RESUME_FLAT_LOAD_SQL = f"""
 WITH {FLAT_LOAD_CTES}
 SELECT src_ord, outcome, CASE WHEN outcome = 'accepted' THEN idp END AS idpais FROM load_rows
