@@ -70,9 +70,7 @@ def approx_feed_heavy_hitters(feed: DataFrame, share: float = 0.01) -> DataFrame
     """
     recs = (feed.filter(F.col("continente").isNotNull() & F.col("region").isNotNull()
                         & F.col("pais").isNotNull())
-            .groupBy("src_ord").agg(F.first("continente").alias("continente"),
-                                    F.first("region").alias("region"),
-                                    F.first("pais").alias("pais")))
+            .select("src_ord", "continente", "region", "pais").distinct())
     per = recs.groupBy("continente", "region", "pais").agg(F.count(F.lit(1)).alias("records"))
     total = per.agg(F.sum("records").alias("n"))
     return (per.crossJoin(total).filter(F.col("records") >= F.col("n") * share)

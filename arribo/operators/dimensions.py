@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arribo.functions import int_div, leap_year
@@ -25,21 +25,24 @@ from arribo.sources.warehouse import Star, country_paths
 ID_BUCKET_WIDTH = 1 << 20
 
 
-def assign_ids(members: DataFrame, order_col: str, start_after: int, id_col: str = "id",
-               bucket_width: int = ID_BUCKET_WIDTH) -> DataFrame:
+def assign_ids(members: DataFrame, order_col: str, start_after, id_col: str = "id",
+               bucket_width: int = ID_BUCKET_WIDTH, group: str | None = None) -> DataFrame:
     """Numbers ``members`` start_after+1, start_after+2, ... by ``order_col``.
 
-    ``order_col`` must be unique among members.  One shuffle on the bucket;
-    the table of bucket sizes holds one row per non-empty range.
+    ``order_col`` must be unique among members (within ``group`` when
+    given; each group is numbered on its own, and ``start_after`` may then
+    be a column).  One shuffle on the bucket; the table of bucket sizes
+    holds one row per non-empty range.
     """
+    g = [group] if group else []
     m = members.withColumn("_bucket", int_div(F.col(order_col), F.lit(bucket_width)))
-    sizes = m.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    in_bucket = Window.partitionBy("_bucket").orderBy(order_col)
-    return (m.join(offsets, "_bucket")
-            .withColumn(id_col, (F.lit(int(start_after)) + F.col("_off")
-                                 + F.row_number().over(in_bucket)).cast("long"))
+    sizes = m.groupBy(*g, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*g).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*g, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    in_bucket = Window.partitionBy(*g, "_bucket").orderBy(order_col)
+    start = start_after if isinstance(start_after, Column) else F.lit(int(start_after))
+    return (m.join(offsets, g + ["_bucket"])
+            .withColumn(id_col, (start + F.col("_off") + F.row_number().over(in_bucket)).cast("long"))
             .drop("_bucket", "_off"))
 
 
@@ -60,61 +63,65 @@ def continent_ids(star: Star, new: DataFrame | None = None) -> DataFrame:
     return c
 
 
-def _stage(df: DataFrame, name: str) -> DataFrame:
-    return stage(df, name)
+# grouping_id() of rollup(continente, region, pais) per member level
+COUNTRY_LEVEL, REGION_LEVEL, CONTINENT_LEVEL = 0, 1, 3
 
 
-def plan_members(star: Star, records: DataFrame, issued: dict | None = None,
-                 materialize=_stage) -> NewMembers:
+def stored_member_names(star: Star) -> DataFrame:
+    """Name paths of stored members: ``_g, continente, region, pais`` with
+    the names below the member's level null."""
+    c = star.continente.select(F.lit(CONTINENT_LEVEL).alias("_g"), F.col("nombre").alias("continente"),
+                               F.lit(None).cast("string").alias("region"),
+                               F.lit(None).cast("string").alias("pais"))
+    r = (star.region.join(star.continente.select(F.col("id").alias("idcontinente"),
+                                                 F.col("nombre").alias("continente")), "idcontinente")
+         .select(F.lit(REGION_LEVEL).alias("_g"), "continente", F.col("nombre").alias("region"),
+                 F.lit(None).cast("string").alias("pais")))
+    p = country_paths(star).select(F.lit(COUNTRY_LEVEL).alias("_g"), *PATH)
+    return c.unionByName(r).unionByName(p)
+
+
+def plan_members(star: Star, records: DataFrame, issued: dict | None = None) -> NewMembers:
     """New continents, regions, countries and years named by ``records``.
 
     ``records`` are rows that pass the record checks.  Members already
-    stored are matched by exact name within their parent.  Each level is
-    materialized once (a staged table in the shared folder) because
-    the next level and every later write read it; this also keeps the
-    plans small.
+    stored are matched by exact name within their parent.  The first
+    ``src_ord`` of every continent, (continent, region) and full path comes
+    from one ``rollup`` aggregation; new members of all three levels are
+    numbered together and staged as one table, from which the level tables
+    are derived with joins to the small parent tables.
     """
     issued = issued or star.issued_ids()
     valid = records.select(*PATH, "anio", "src_ord")
-
-    # continents: new names
-    cont_first = valid.groupBy("continente").agg(F.min("src_ord").alias("first_ord"))
-    cont_new = cont_first.join(star.continente.select(F.col("nombre").alias("continente")),
-                               "continente", "left_anti")
-    continents = materialize(assign_ids(cont_new, "first_ord", issued["dim_continente"])
-                             .select("id", F.col("continente").alias("nombre"), "first_ord"),
-                             "new_continents")
+    firsts = (valid.rollup(*PATH).agg(F.min("src_ord").alias("first_ord"), F.grouping_id().alias("_g"))
+              .filter(F.col("_g") != 7))
+    known = stored_member_names(star).select(*[F.col(c).alias(f"s_{c}") for c in ["_g"] + PATH])
+    cond = (F.col("_g") == F.col("s__g"))
+    for c in PATH:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"s_{c}"))
+    new = firsts.join(known, cond, "left_anti")
+    start = (F.when(F.col("_g") == CONTINENT_LEVEL, F.lit(issued["dim_continente"]))
+             .when(F.col("_g") == REGION_LEVEL, F.lit(issued["dim_region"]))
+             .otherwise(F.lit(issued["dim_pais"])))
+    members = stage(assign_ids(new, "first_ord", start, group="_g"), "new_members")
+
+    continents = members.filter(F.col("_g") == CONTINENT_LEVEL).select(
+        "id", F.col("continente").alias("nombre"), "first_ord")
     cont_all = continent_ids(star, continents)
-
-    # regions: new (continent, name) pairs
-    reg_first = valid.groupBy("continente", "region").agg(F.min("src_ord").alias("first_ord"))
-    reg_cand = reg_first.join(cont_all, "continente")
-    reg_new = reg_cand.join(
-        star.region.select(F.col("idcontinente").alias("idcont"), F.col("nombre").alias("region")),
-        ["idcont", "region"], "left_anti")
-    regions = materialize(assign_ids(reg_new, "first_ord", issued["dim_region"])
-                          .select("id", F.col("idcont").alias("idcontinente"),
-                                  F.col("region").alias("nombre"), "continente", "first_ord"),
-                          "new_regions")
+    regions = (members.filter(F.col("_g") == REGION_LEVEL).join(cont_all, "continente")
+               .select("id", F.col("idcont").alias("idcontinente"), F.col("region").alias("nombre"),
+                       "continente", "first_ord"))
     reg_all = (star.region.select(F.col("id").alias("idregion"), F.col("idcontinente").alias("idcont"),
                                   F.col("nombre").alias("region"))
-               .unionByName(regions.select(F.col("id").alias("idregion"),
-                                           F.col("idcontinente").alias("idcont"),
+               .join(cont_all, "idcont").select("idregion", "continente", "region")
+               .unionByName(regions.select(F.col("id").alias("idregion"), "continente",
                                            F.col("nombre").alias("region"))))
-
-    # countries: new full paths
-    pais_first = valid.groupBy(*PATH).agg(F.min("src_ord").alias("first_ord"))
-    pais_cand = pais_first.join(cont_all, "continente").join(reg_all, ["idcont", "region"])
-    pais_new = pais_cand.join(
-        star.pais.select("idregion", F.col("nombre").alias("pais")), ["idregion", "pais"], "left_anti")
-    countries = materialize(assign_ids(pais_new, "first_ord", issued["dim_pais"])
-                            .select("id", "idregion", F.col("pais").alias("nombre"), "continente",
-                                    "region", "pais", "first_ord"),
-                            "new_countries")
-
-    years = materialize(valid.select("anio").distinct()
-                        .join(star.anio.select("anio"), "anio", "left_anti")
-                        .select("anio", leap_year("anio").alias("esbisiesto")), "new_years")
+    countries = (members.filter(F.col("_g") == COUNTRY_LEVEL).join(reg_all, ["continente", "region"])
+                 .select("id", "idregion", F.col("pais").alias("nombre"), "continente", "region",
+                         "pais", "first_ord"))
+    years = (valid.select("anio").distinct()
+             .join(star.anio.select("anio"), "anio", "left_anti")
+             .select("anio", leap_year("anio").alias("esbisiesto")))
     return NewMembers(continents, regions, countries, years)
 
 

@@ -38,7 +38,7 @@ def busiest_feed_countries(feed: DataFrame, k: int = 10) -> DataFrame:
 
     ``rank, continente, region, pais, records, share, distinct_years``.
     """
-    recs = feed.groupBy("src_ord").agg(*[F.first(c).alias(c) for c in PATH + ["anio"]])
+    recs = feed.select("src_ord", *PATH, "anio").distinct()
     total = recs.agg(F.count(F.lit(1)).alias("all_records"))
     per = _named(recs).groupBy(*PATH).agg(F.count(F.lit(1)).alias("records"),
                                           F.countDistinct("anio").alias("distinct_years"))
@@ -72,7 +72,7 @@ def high_water_marks(recs: DataFrame, bucket_width: int = HIGH_WATER_BUCKET) ->
 def late_feed_rows(feed: DataFrame, tolerance_seconds: int = 3600) -> DataFrame:
     """Records sent more than ``tolerance_seconds`` before the latest record
     that arrived ahead of them: ``src_ord, sent_at, high_water, lag_seconds``."""
-    recs = feed.groupBy("src_ord").agg(F.first("sent_at").alias("sent_at"))
+    recs = feed.select("src_ord", "sent_at").distinct()
     hw = high_water_marks(recs)
     lag = F.unix_micros("high_water") - F.unix_micros("sent_at")
     return (hw.filter(lag > F.lit(tolerance_seconds * 1_000_000))

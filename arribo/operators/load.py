@@ -52,10 +52,11 @@ class LoadRejected(Exception):
 def collapse_copies(feed: DataFrame) -> DataFrame:
     """One row per ``src_ord`` with its values and ``copies``.
 
-    Rows sharing a ``src_ord`` are redelivered copies with identical values.
+    Rows sharing a ``src_ord`` are redelivered copies with identical values,
+    so grouping on every column is grouping on ``src_ord`` (a hash
+    aggregation with partial combining, which absorbs a hot group of copies).
     """
-    return feed.groupBy("src_ord").agg(
-        *[F.first(c).alias(c) for c in FEED_VALUES], F.count(F.lit(1)).alias("copies"))
+    return feed.groupBy("src_ord", *FEED_VALUES).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def judge_records(star: Star, feed: DataFrame) -> DataFrame:

@@ -21,6 +21,9 @@ from arribo.schema import (
 
 META = "_issued_ids.parquet"
 DIMS_WITH_IDS = ("dim_continente", "dim_region", "dim_pais")
+# Facts span on the order of a hundred years; with more write tasks than
+# this, each year is split over several country buckets.
+YEARS_PER_TASK_SPREAD = 128
 
 
 @dataclass(frozen=True)
@@ -93,8 +96,9 @@ def empty_star(spark: SparkSession) -> Star:
 def write_star(star: Star, root: str, fact_files_per_year: int | None = None) -> Star:
     """Write ``star`` into the new folder ``root`` and return it read back.
 
-    Facts are partitioned by ``anio`` on disk.  They are range-partitioned
-    by year first, so each year gets few files instead of one per task.
+    Facts are partitioned by ``anio`` on disk.  They are hash-partitioned
+    by year (and a country bucket) first, so each year gets few files
+    instead of one per task.
     The issued-id record is written last.
     """
     spark = star.facts.sparkSession
@@ -105,10 +109,12 @@ def write_star(star: Star, root: str, fact_files_per_year: int | None = None) ->
         df = df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
         w = df.write.mode("errorifexists")
         if name == "fact_turismo":
-            # Range-partition by (year, country): tasks write contiguous
-            # year ranges in parallel, few files per year at any size.
-            n = fact_files_per_year or int(spark.conf.get("spark.sql.shuffle.partitions"))
-            df = df.repartitionByRange(n, "anio", "idpais")
+            # Hash-partition by year and a country bucket: no sampling pass,
+            # every task writes whole buckets, and a year is split into more
+            # files only when there are many more tasks than years.
+            n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            per_year = fact_files_per_year or max(1, n // YEARS_PER_TASK_SPREAD)
+            df = df.repartition(n, "anio", F.pmod(F.xxhash64("idpais"), F.lit(per_year)))
             w = df.write.mode("errorifexists").partitionBy("anio")
         with timed(f"write {name}"):
             w.parquet(f"{root}/{name}.parquet")

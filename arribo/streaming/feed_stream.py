@@ -145,7 +145,7 @@ def late_row_quarantine(spark: SparkSession, source_dir: str, out_dir: str,
         if "epoch" in prev.columns:
             prev = prev.filter(F.col("epoch") < epoch)
         carried = prev.agg(F.max("mark").alias("carried"))
-        recs = batch.groupBy("src_ord").agg(F.first("sent_at").alias("sent_at"))
+        recs = batch.select("src_ord", "sent_at").distinct()
         hw = high_water_marks(recs).crossJoin(carried)
         hw = hw.withColumn("high_water", F.greatest("high_water", "carried")) \
             .withColumn("watermark", F.col("high_water") - delay)
