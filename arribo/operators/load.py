@@ -177,7 +177,7 @@ def load_flat(star: Star, feed: DataFrame, out_dir: str, on_error: str = "quaran
     loaded = loaded.with_tables(facts=star.facts.unionByName(new_facts))
     out_dir = out_dir.rstrip("/")
     with timed("write star"):
-        written = write_star(loaded, f"{out_dir}/star")
+        written = write_star(loaded, f"{out_dir}/star", base=star, appended_facts=new_facts)
     with timed("write outcomes"):
         outcomes.write.mode("errorifexists").parquet(f"{out_dir}/outcomes")
         quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
@@ -239,11 +239,12 @@ def append_facts(star: Star, inserts: DataFrame, out_dir: str):
     judged = stage(judge_keyed_facts(star, inserts), "judged_inserts")
     acc = judged.filter(F.col("outcome") == ACCEPTED)
     years = acc.filter("new_year").select("anio", leap_year("anio").alias("esbisiesto"))
+    appended = acc.select("idpais", "anio", "aerea", "maritima")
     loaded = star.with_tables(
-        facts=star.facts.unionByName(acc.select("idpais", "anio", "aerea", "maritima")),
+        facts=star.facts.unionByName(appended),
         anio=star.anio.unionByName(years)).with_issued(star.issued_ids())
     out_dir = out_dir.rstrip("/")
-    written = write_star(loaded, f"{out_dir}/star")
+    written = write_star(loaded, f"{out_dir}/star", base=star, appended_facts=appended)
     judged.filter(F.col("outcome") != ACCEPTED).drop("new_year") \
         .write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     judged.select("ins_ord", "outcome", "new_year").write.mode("errorifexists") \

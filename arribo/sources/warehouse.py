@@ -20,6 +20,10 @@ from arribo.schema import (
 )
 
 META = "_issued_ids.parquet"
+SEGMENTS = "_fact_segments.parquet"
+# A version may list at most this many fact segments; a load beyond it
+# rewrites the facts as one segment (compaction).
+MAX_FACT_SEGMENTS = 32
 DIMS_WITH_IDS = ("dim_continente", "dim_region", "dim_pais")
 # Facts span on the order of a hundred years; with more write tasks than
 # this, each year is split over several country buckets.
@@ -37,6 +41,9 @@ class Star:
     # delete this can exceed max(id).  None means "not known yet": the
     # highest stored id is used.
     issued: dict | None = field(default=None)
+    # Folders the stored facts were read from, when ``facts`` is exactly
+    # their union; a load can then add one folder instead of rewriting them.
+    fact_segments: tuple | None = field(default=None)
 
     def tables(self) -> dict[str, DataFrame]:
         return {
@@ -48,6 +55,8 @@ class Star:
         }
 
     def with_tables(self, **kw) -> "Star":
+        if "facts" in kw:
+            kw.setdefault("fact_segments", None)
         return replace(self, **kw)
 
     def issued_ids(self) -> dict[str, int]:
@@ -70,12 +79,29 @@ def _read(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def read_facts(spark: SparkSession, segments) -> DataFrame:
+    """The fact table as the union of its segment folders."""
+    parts = [_read(spark, p, FACT_TURISMO).select(*FACT_TURISMO.fieldNames()) for p in segments]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def read_star(spark: SparkSession, root: str) -> Star:
     """Read the five tables under ``root`` (``<root>/<table>.parquet``) with
-    their declared schemas, plus the issued-id record when one was written."""
+    their declared schemas, plus the issued-id record when one was written.
+
+    When the version lists fact segments, the facts are their union."""
     root = root.rstrip("/")
     t = {name: _read(spark, f"{root}/{name}.parquet", schema)
-         for name, schema in STAR_TABLES.items()}
+         for name, schema in STAR_TABLES.items() if name != "fact_turismo"}
+    try:
+        segments = tuple(r["path"] for r in
+                         spark.read.parquet(f"{root}/{SEGMENTS}").orderBy("seq").collect())
+    except AnalysisException:
+        segments = (f"{root}/fact_turismo.parquet",)
+    t["fact_turismo"] = read_facts(spark, segments)
     issued = None
     try:
         rows = spark.read.parquet(f"{root}/{META}").collect()
@@ -83,7 +109,7 @@ def read_star(spark: SparkSession, root: str) -> Star:
     except AnalysisException:
         issued = None
     return Star(t["dim_continente"], t["dim_region"], t["dim_pais"], t["dim_anio"],
-                t["fact_turismo"], issued)
+                t["fact_turismo"], issued, segments)
 
 
 def empty_star(spark: SparkSession) -> Star:
@@ -93,31 +119,52 @@ def empty_star(spark: SparkSession) -> Star:
                 e["fact_turismo"], {n: 0 for n in DIMS_WITH_IDS})
 
 
-def write_star(star: Star, root: str, fact_files_per_year: int | None = None) -> Star:
+def _write_facts(df: DataFrame, path: str, files_per_year: int | None = None) -> None:
+    spark = df.sparkSession
+    # Hash-partition by year and a country bucket: no sampling pass, every
+    # task writes whole buckets, and a year is split into more files only
+    # when there are many more tasks than years.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    per_year = files_per_year or max(1, n // YEARS_PER_TASK_SPREAD)
+    df = df.select([F.col(f.name).cast(f.dataType) for f in FACT_TURISMO.fields])
+    df = df.repartition(n, "anio", F.pmod(F.xxhash64("idpais"), F.lit(per_year)))
+    with timed("write fact segment"):
+        df.write.mode("errorifexists").partitionBy("anio").parquet(path)
+
+
+def write_star(star: Star, root: str, base: Star | None = None,
+               appended_facts: DataFrame | None = None,
+               fact_files_per_year: int | None = None) -> Star:
     """Write ``star`` into the new folder ``root`` and return it read back.
 
-    Facts are partitioned by ``anio`` on disk.  They are hash-partitioned
-    by year (and a country bucket) first, so each year gets few files
-    instead of one per task.
-    The issued-id record is written last.
+    Dimensions are written whole.  Facts are partitioned by ``anio`` on
+    disk.  When ``star``'s facts are ``base``'s stored facts plus
+    ``appended_facts``, only the appended rows are written, as a new
+    segment listed after ``base``'s segments; the older segments are shared,
+    never modified.  Otherwise (or past ``MAX_FACT_SEGMENTS``) all facts are
+    written as one segment.  The segment list and the issued-id record are
+    written last, so a reader never sees a half-written version.
     """
     spark = star.facts.sparkSession
     root = root.rstrip("/")
     issued = star.issued_ids()
     for name, df in star.tables().items():
+        if name == "fact_turismo":
+            continue
         schema = STAR_TABLES[name]
         df = df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
-        w = df.write.mode("errorifexists")
-        if name == "fact_turismo":
-            # Hash-partition by year and a country bucket: no sampling pass,
-            # every task writes whole buckets, and a year is split into more
-            # files only when there are many more tasks than years.
-            n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-            per_year = fact_files_per_year or max(1, n // YEARS_PER_TASK_SPREAD)
-            df = df.repartition(n, "anio", F.pmod(F.xxhash64("idpais"), F.lit(per_year)))
-            w = df.write.mode("errorifexists").partitionBy("anio")
         with timed(f"write {name}"):
-            w.parquet(f"{root}/{name}.parquet")
+            df.write.mode("errorifexists").parquet(f"{root}/{name}.parquet")
+    own = f"{root}/fact_turismo.parquet"
+    if (base is not None and appended_facts is not None and base.fact_segments
+            and len(base.fact_segments) < MAX_FACT_SEGMENTS):
+        _write_facts(appended_facts, own, fact_files_per_year)
+        segments = tuple(base.fact_segments) + (own,)
+    else:
+        _write_facts(star.facts, own, fact_files_per_year)
+        segments = (own,)
+    spark.createDataFrame(list(enumerate(segments)), "seq int, path string") \
+        .coalesce(1).write.mode("errorifexists").parquet(f"{root}/{SEGMENTS}")
     spark.createDataFrame([(k, int(v)) for k, v in issued.items()], "tbl string, last_id long") \
         .coalesce(1).write.mode("errorifexists").parquet(f"{root}/{META}")
     return read_star(spark, root)

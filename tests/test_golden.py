@@ -167,3 +167,13 @@ def test_strict_load_rejects_first_failure(spark, loaded, out_dir):
     assert (e.value.src_ord, e.value.outcome) == (201, "duplicate_key")
     import os
     assert not os.path.exists(out_dir + "/strict")
+
+
+def test_second_load_appends_a_fact_segment(spark, loaded, out_dir):
+    more = feed(spark, [(100, "Nuevo", 1, 0, 1, "Sur", "America", 2000),
+                        (101, "Argentina", 3, 2, 1, "Sur", "America", 2000)])
+    res = load.load_flat(loaded.star, more, out_dir + "/second")
+    assert len(res.star.fact_segments) == len(loaded.star.fact_segments) + 1
+    assert res.star.fact_segments[:-1] == loaded.star.fact_segments
+    assert res.star.facts.count() == 8
+    assert rows(res.star.pais.filter("nombre = 'Nuevo'"), "id", "idregion") == [(6, 1)]
