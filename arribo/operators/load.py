@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arribo.functions import int_sum_or_null, leap_year
+from arribo.functions import int_div, int_sum_or_null, leap_year
 from arribo.operators.dimensions import (
     add_members, issued_after, plan_members, stored_path_ids,
 )
@@ -81,6 +81,30 @@ def judge_records(star: Star, feed: DataFrame) -> DataFrame:
     return judged.withColumn("outcome", outcome).drop("stored", "first_ord")
 
 
+# Copies expanded by one task at most; larger groups are split first.
+COPIES_PER_TASK = 1 << 20
+
+
+def expand_copies(df: DataFrame, first: int = 1, per_task: int = COPIES_PER_TASK) -> DataFrame:
+    """One row per copy: adds ``_copy`` = first..copies to each record.
+
+    A record with more than ``per_task`` copies is first cut into chunks
+    that a shuffle spreads over tasks, so a hot group of copies is never
+    expanded by a single task.
+    """
+    c = F.col("copies").cast("long")
+    small = df.filter((c <= per_task) & (c >= first)).withColumn(
+        "_copy", F.explode(F.sequence(F.lit(first).cast("long"), c)))
+    big = (df.filter(c > per_task)
+           .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"),
+                                                      int_div(c - 1, F.lit(per_task)))))
+           .repartition("src_ord", "_chunk"))
+    lo = F.greatest(F.lit(first).cast("long"), F.col("_chunk") * per_task + 1)
+    hi = F.least(c, (F.col("_chunk") + 1) * per_task)
+    big = big.filter(lo <= hi).withColumn("_copy", F.explode(F.sequence(lo, hi))).drop("_chunk")
+    return small.unionByName(big)
+
+
 def row_outcomes(judged: DataFrame, new_countries: DataFrame | None) -> DataFrame:
     """Per-feed-row outcomes ``src_ord, outcome, warned, idpais, total``.
 
@@ -93,8 +117,8 @@ def row_outcomes(judged: DataFrame, new_countries: DataFrame | None) -> DataFram
         idp = F.coalesce("idpais_stored", "idpais_new")
     else:
         idp = F.col("idpais_stored")
-    rows = j.select("src_ord", "outcome", "warned", idp.alias("_idpais"), "aerea", "maritima",
-                    F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("_copy"))
+    rows = expand_copies(j.select("src_ord", "outcome", "warned", idp.alias("_idpais"), "aerea",
+                                  "maritima", "copies")).drop("copies")
     out = F.when((F.col("outcome") == ACCEPTED) & (F.col("_copy") > 1), F.lit(DUPLICATE_KEY)) \
         .otherwise(F.col("outcome"))
     rows = rows.withColumn("outcome", out)
@@ -139,12 +163,11 @@ def plan_load(star: Star, feed: DataFrame, judged: DataFrame | None = None):
     new_facts = acc_old.unionByName(acc_new, allowMissingColumns=True) \
         .select("idpais", "anio", "aerea", "maritima")
     outcomes = row_outcomes(judged, new.countries)
-    quarantine = (judged.filter(F.col("outcome") != ACCEPTED).select(
-        "src_ord", *FEED_VALUES, "outcome",
-        F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("_copy")).drop("_copy")
-        .unionByName(accepted.filter(F.col("copies") > 1).select(
-            "src_ord", *FEED_VALUES, F.lit(DUPLICATE_KEY).alias("outcome"),
-            F.explode(F.sequence(F.lit(2), F.col("copies").cast("int"))).alias("_copy")).drop("_copy")))
+    quarantine = (expand_copies(judged.filter(F.col("outcome") != ACCEPTED).select(
+        "src_ord", *FEED_VALUES, "outcome", "copies"))
+        .unionByName(expand_copies(accepted.filter(F.col("copies") > 1).select(
+            "src_ord", *FEED_VALUES, F.lit(DUPLICATE_KEY).alias("outcome"), "copies"), first=2))
+        .drop("_copy", "copies"))
     warnings = judged.filter(F.col("warned")).select(
         "src_ord", F.col("total").alias("supplied"),
         int_sum_or_null("aerea", "maritima").alias("corrected"))

@@ -77,3 +77,13 @@ def test_high_water_marks_match_a_running_maximum(spark, small_dir):
         want[r["src_ord"]] = best
         best = r["sent_at"] if best is None else max(best, r["sent_at"])
     assert got == want
+
+
+def test_hot_copies_are_expanded_in_chunks(spark):
+    from arribo.operators.load import expand_copies
+    df = spark.createDataFrame([(1, 1), (2, 3), (3, 10)], "src_ord long, copies long")
+    got = sorted((r["src_ord"], r["_copy"]) for r in expand_copies(df, per_task=4).collect())
+    want = [(s, k) for s, n in [(1, 1), (2, 3), (3, 10)] for k in range(1, n + 1)]
+    assert got == sorted(want)
+    got2 = sorted((r["src_ord"], r["_copy"]) for r in expand_copies(df, first=2, per_task=4).collect())
+    assert got2 == sorted((s, k) for s, k in want if k >= 2)
