@@ -53,6 +53,7 @@ class NewMembers:
     regions: DataFrame      # id, idcontinente, nombre, continente, first_ord
     countries: DataFrame    # id, idregion, nombre, continente, region, pais, first_ord
     years: DataFrame        # anio, esbisiesto
+    staged: DataFrame | None = None  # all new members: _g, continente, region, pais, id
 
 
 def continent_ids(star: Star, new: DataFrame | None = None) -> DataFrame:
@@ -122,7 +123,7 @@ def plan_members(star: Star, records: DataFrame, issued: dict | None = None) ->
     years = (valid.select("anio").distinct()
              .join(star.anio.select("anio"), "anio", "left_anti")
              .select("anio", leap_year("anio").alias("esbisiesto")))
-    return NewMembers(continents, regions, countries, years)
+    return NewMembers(continents, regions, countries, years, members)
 
 
 def add_members(star: Star, new: NewMembers, issued: dict) -> Star:
@@ -136,13 +137,19 @@ def add_members(star: Star, new: NewMembers, issued: dict) -> Star:
 
 
 def issued_after(new: NewMembers, issued: dict) -> dict:
-    """Issued-id high-water marks after ``new`` is added (one small action)."""
-    row = (new.continents.agg(F.max("id").alias("c"))
-           .crossJoin(new.regions.agg(F.max("id").alias("r")))
-           .crossJoin(new.countries.agg(F.max("id").alias("p"))).first())
-    return {"dim_continente": max(issued["dim_continente"], int(row["c"] or 0)),
-            "dim_region": max(issued["dim_region"], int(row["r"] or 0)),
-            "dim_pais": max(issued["dim_pais"], int(row["p"] or 0))}
+    """Issued-id high-water marks after ``new`` is added (one small action
+    over the staged member table)."""
+    if new.staged is not None:
+        got = {r["_g"]: r["m"] for r in new.staged.groupBy("_g").agg(F.max("id").alias("m")).collect()}
+        c, r, p = got.get(CONTINENT_LEVEL), got.get(REGION_LEVEL), got.get(COUNTRY_LEVEL)
+    else:
+        row = (new.continents.agg(F.max("id").alias("c"))
+               .crossJoin(new.regions.agg(F.max("id").alias("r")))
+               .crossJoin(new.countries.agg(F.max("id").alias("p"))).first())
+        c, r, p = row["c"], row["r"], row["p"]
+    return {"dim_continente": max(issued["dim_continente"], int(c or 0)),
+            "dim_region": max(issued["dim_region"], int(r or 0)),
+            "dim_pais": max(issued["dim_pais"], int(p or 0))}
 
 
 def stored_path_ids(star: Star) -> DataFrame:

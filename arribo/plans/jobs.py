@@ -98,12 +98,24 @@ def resume_flat_load(spark: SparkSession, d: str) -> DataFrame:
 
 
 def validation_outcome_counts(spark: SparkSession, d: str) -> DataFrame:
-    """Feed rows per load outcome, with how many of them carry a warning."""
-    star, feed = _star(spark, d), _feed(spark, d)
-    judged = load.judge_records(star, feed)
-    rows = load.row_outcomes(judged, None)
-    g = rows.groupBy("outcome").agg(F.count(F.lit(1)).alias("rows"),
-                                    F.count(F.when(F.col("warned"), 1)).alias("warned"))
+    """Feed rows per load outcome, with how many of them carry a warning.
+
+    Counts copies arithmetically from the judged records (the first copy of
+    an accepted record is accepted, the others are duplicates) instead of
+    expanding them back to rows.
+    """
+    judged = load.judge_records(_star(spark, d), _feed(spark, d))
+    acc = F.col("outcome") == quality.ACCEPTED
+    n = F.col("copies")
+    w = F.when(F.col("warned"), 1).otherwise(0)
+    parts = F.array(
+        F.struct(F.col("outcome").alias("o"), F.when(acc, 1).otherwise(n).alias("n"),
+                 (F.when(acc, 1).otherwise(n) * w).alias("w")),
+        F.struct(F.lit(quality.DUPLICATE_KEY).alias("o"), F.when(acc, n - 1).otherwise(0).alias("n"),
+                 (F.when(acc, n - 1).otherwise(0) * w).alias("w")))
+    g = (judged.select(F.explode(parts).alias("p"))
+         .groupBy(F.col("p.o").alias("outcome"))
+         .agg(F.sum("p.n").alias("rows"), F.sum("p.w").alias("warned")))
     names = spark.createDataFrame([(o,) for o in quality.LOAD_OUTCOMES], "outcome string")
     return names.join(g, "outcome", "left").select(
         "outcome", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),

@@ -167,7 +167,10 @@ def write_star(star: Star, root: str, base: Star | None = None,
         .coalesce(1).write.mode("errorifexists").parquet(f"{root}/{SEGMENTS}")
     spark.createDataFrame([(k, int(v)) for k, v in issued.items()], "tbl string, last_id long") \
         .coalesce(1).write.mode("errorifexists").parquet(f"{root}/{META}")
-    return read_star(spark, root)
+    t = {name: _read(spark, f"{root}/{name}.parquet", schema)
+         for name, schema in STAR_TABLES.items() if name != "fact_turismo"}
+    return Star(t["dim_continente"], t["dim_region"], t["dim_pais"], t["dim_anio"],
+                read_facts(spark, segments), issued, segments)
 
 
 def star_from_tables(spark: SparkSession, tables_dir: str) -> Star:
