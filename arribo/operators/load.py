@@ -34,7 +34,7 @@ from arribo.operators.quality import (
     with_checks,
 )
 from arribo.schema import ARRIVAL_FEED, FEED_KEY, PATH
-from arribo.session import stage, timed
+from arribo.session import stage, staging_scope, timed
 from arribo.sources.warehouse import Star, write_star
 
 FEED_VALUES = [f.name for f in ARRIVAL_FEED.fields if f.name != "src_ord"]
@@ -187,6 +187,12 @@ def load_flat(star: Star, feed: DataFrame, out_dir: str, on_error: str = "quaran
     if on_error not in ("quarantine", "fail"):
         raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
     spark = feed.sparkSession
+    with staging_scope(spark):
+        return _load_flat(star, feed, out_dir, on_error)
+
+
+def _load_flat(star: Star, feed: DataFrame, out_dir: str, on_error: str) -> LoadResult:
+    spark = feed.sparkSession
     with timed("judge"):
         judged = stage(judge_records(star, feed), "judged_records")
     if on_error == "fail":
@@ -258,6 +264,12 @@ def append_facts(star: Star, inserts: DataFrame, out_dir: str):
     dimension with the leap flag, rejected rows go to ``quarantine/``.
     Returns ``(new star, outcomes)``.
     """
+    spark = inserts.sparkSession
+    with staging_scope(spark):
+        return _append_facts(star, inserts, out_dir)
+
+
+def _append_facts(star: Star, inserts: DataFrame, out_dir: str):
     spark = inserts.sparkSession
     judged = stage(judge_keyed_facts(star, inserts), "judged_inserts")
     acc = judged.filter(F.col("outcome") == ACCEPTED)

@@ -17,7 +17,7 @@ from arribo.operators import (
 )
 from arribo.operators.load import LoadRejected
 from arribo.plans.batches import resumable_load, two_batch_load
-from arribo.session import new_output_dir
+from arribo.session import new_output_dir, staging_scope
 from arribo.sources.feed import read_fact_inserts, read_feed
 from arribo.sources.warehouse import read_star, write_star
 
@@ -136,31 +136,33 @@ def _write_dim(spark, df: DataFrame, job: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _upsert(spark, d, pick, job: str) -> DataFrame:
+    with staging_scope(spark):
+        star, new = _members(spark, d)
+        return _write_dim(spark, pick(star, new), job)
+
+
 def upsert_continents(spark: SparkSession, d: str) -> DataFrame:
     """The continent table after loading the feed (stored + new names)."""
-    star, new = _members(spark, d)
-    return _write_dim(spark, star.continente.unionByName(new.continents.select("id", "nombre")),
-                      "dim_continente")
+    return _upsert(spark, d, lambda star, new: star.continente.unionByName(
+        new.continents.select("id", "nombre")), "dim_continente")
 
 
 def upsert_regions(spark: SparkSession, d: str) -> DataFrame:
     """The region table after loading the feed."""
-    star, new = _members(spark, d)
-    return _write_dim(spark, star.region.unionByName(
+    return _upsert(spark, d, lambda star, new: star.region.unionByName(
         new.regions.select("id", "idcontinente", "nombre")), "dim_region")
 
 
 def upsert_countries(spark: SparkSession, d: str) -> DataFrame:
     """The country table after loading the feed."""
-    star, new = _members(spark, d)
-    return _write_dim(spark, star.pais.unionByName(new.countries.select("id", "idregion", "nombre")),
-                      "dim_pais")
+    return _upsert(spark, d, lambda star, new: star.pais.unionByName(
+        new.countries.select("id", "idregion", "nombre")), "dim_pais")
 
 
 def upsert_years(spark: SparkSession, d: str) -> DataFrame:
     """The year table after loading the feed, new years with leap flags."""
-    star, new = _members(spark, d)
-    return _write_dim(spark, star.anio.unionByName(new.years), "dim_anio")
+    return _upsert(spark, d, lambda star, new: star.anio.unionByName(new.years), "dim_anio")
 
 
 def leap_year_flags(spark: SparkSession, d: str) -> DataFrame:

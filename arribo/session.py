@@ -59,19 +59,53 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{root}/arribo-out/{job}-{uuid.uuid4().hex[:12]}"
 
 
+# Paths staged by the running job, per scope; see ``staging_scope``.
+_SCOPES: list = []
+
+
 def stage(df, name: str):
     """Write ``df`` as a Parquet table in the shared folder and read it back.
 
     Cuts the lineage of a result that several later steps read, so it is
     computed once; a lost executor then re-reads the table instead of
-    recomputing the plan.  One job, columnar on disk.
+    recomputing the plan.  One job, columnar on disk.  Inside a
+    ``staging_scope`` the table is removed when the scope ends.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/arribo-stage/{name}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
+    if _SCOPES:
+        _SCOPES[-1].append(path)
     return spark.read.parquet(path)
 
 
+@contextmanager
+def staging_scope(spark: SparkSession):
+    """Removes the tables staged inside the block once it has finished.
+
+    Use it only around work whose results were written elsewhere: nothing
+    returned from the block may still read a staged table.
+    """
+    paths: list = []
+    _SCOPES.append(paths)
+    try:
+        yield
+    finally:
+        _SCOPES.pop()
+        for p in paths:
+            _remove(spark, p)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Deletes a folder this job staged, on whatever file system holds it."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    except Exception as e:
+        log.warning("could not remove staged table %s: %s", path, e)
+
+
 log = logging.getLogger("arribo")
 
 

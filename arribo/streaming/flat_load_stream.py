@@ -26,6 +26,7 @@ from arribo.operators.dimensions import NewMembers, plan_members, stored_path_id
 from arribo.operators.load import FEED_VALUES, collapse_copies
 from arribo.operators.quality import DUPLICATE_KEY, with_checks
 from arribo.schema import FEED_KEY, PATH
+from arribo.session import staging_scope
 from arribo.sources.feed import stream_feed
 from arribo.sources.warehouse import Star
 from arribo.streaming.feed_stream import _read_or_empty, _run
@@ -88,6 +89,10 @@ def stream_flat_load(base: Star, source_dir: str, out_dir: str,
                    .select(*FEED_KEY, F.lit(True).alias("stored")))
 
     def process(batch: DataFrame, epoch: int):
+        with staging_scope(batch.sparkSession):
+            _process(batch, epoch)
+
+    def _process(batch: DataFrame, epoch: int):
         recs = with_checks(collapse_copies(batch))
         rejected = recs.filter(F.col("rule_outcome").isNotNull()).select(
             "src_ord", *FEED_VALUES, F.col("rule_outcome").alias("outcome"), "copies")
