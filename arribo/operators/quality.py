@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arribo.functions import int_sum_or_null, leap_year, wide_sum
-from arribo.schema import FIRST_AIR_YEAR, INT_MAX, PATH
+from arribo.schema import FIRST_AIR_YEAR, INT_MAX
 from arribo.sources.warehouse import Star
 
 NEGATIVE_COUNT = "negative_count"

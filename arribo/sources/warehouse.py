@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from arribo.session import timed
-from arribo.schema import (
-    DIM_ANIO, DIM_CONTINENTE, DIM_PAIS, DIM_REGION, FACT_TURISMO, STAR_TABLES,
-)
+from arribo.schema import FACT_TURISMO, STAR_TABLES
 
 META = "_issued_ids.parquet"
 SEGMENTS = "_fact_segments.parquet"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from arribo.operators.feed_audit import high_water_marks
-from arribo.operators.quality import RECORD_RULES, record_outcome
+from arribo.operators.quality import record_outcome
 from arribo.schema import FEED_KEY
 from arribo.sources.feed import stream_feed
 
