@@ -1,7 +1,7 @@
 """Loading the warehouse: flat records through the checks, and keyed facts.
 
-A flat load judges every record in ``src_ord`` order, as the source did one
-row at a time, but as a handful of set operations:
+A flat load judges every record in ``src_ord`` order, with the outcome a
+row-at-a-time load would give, but as a handful of set operations:
 
 1. Collapse redelivered copies: one record per ``src_ord`` with its number
    of copies (partial aggregation absorbs a hot ``src_ord``).

@@ -24,7 +24,7 @@ from arribo.sources.warehouse import read_star, write_star
 # Report window of the standard reports, in calendar years from the earliest
 # registered year.
 REPORT_YEARS = 40
-# Window of the source's own demonstration call.
+# Window of the short end-to-end run: the first two calendar years.
 SOURCE_REPORT_YEARS = 2
 
 
@@ -263,7 +263,7 @@ def report_lines(spark: SparkSession, d: str) -> DataFrame:
 
 def load_then_report(spark: SparkSession, d: str) -> DataFrame:
     """Loads the feed, writes the warehouse, then reports its first two
-    calendar years, as the source's own demonstration does."""
+    calendar years: the short end-to-end run of the warehouse."""
     res = load.load_flat(_star(spark, d), _feed(spark, d), new_output_dir(spark, "load-report"))
     return report.consolidated_report(res.star, SOURCE_REPORT_YEARS)
 

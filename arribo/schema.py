@@ -1,6 +1,6 @@
 """Declared schemas of the warehouse tables and of their raw inputs.
 
-Names follow the source schema, which is Spanish: ``continente`` continent,
+Table and column names are Spanish: ``continente`` continent,
 ``pais`` country, ``anio`` year, ``nombre`` name, ``esbisiesto`` leap year,
 ``aerea`` arrivals by air and ``maritima`` arrivals by sea.
 """
@@ -82,7 +82,7 @@ ALL_TABLES = {**STAR_TABLES, **INPUT_TABLES}
 PATH = ["continente", "region", "pais"]
 FEED_KEY = PATH + ["anio"]
 
-# Largest value of the source's 32-bit integer measures.
+# Range of the 32-bit integer measures.
 INT_MAX = 2147483647
 INT_MIN = -2147483648
 

@@ -9,6 +9,7 @@ from arribo.sources.warehouse import empty_star
 
 SENT = datetime(2026, 1, 5, 0, 0, 0)
 
+# Made-up arrival figures for the tests.
 # src_ord, pais, total, aerea, maritima, region, continente, anio
 GOLDEN = [
     (1, "Argentina", 3, 2, 1, "Sur", "America", 2000),

@@ -12,7 +12,7 @@ from arribo.streaming.flat_load_stream import stream_flat_load
 
 T0 = datetime(2026, 1, 5, 10, 0, 0)
 
-# Three arrivals of files.  Record 2 is redelivered in the second file,
+# Made-up feed records for the tests, in three arrivals of files.  Record 2 is redelivered in the second file,
 # record 3 (lower src_ord for the key of record 5) arrives after it, record
 # 8 was sent two hours before records that arrived ahead of it, and record
 # 9 fails a record check.
