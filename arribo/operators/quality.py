@@ -184,10 +184,12 @@ def check_unique_keys(inserts: DataFrame, facts: DataFrame) -> DataFrame:
 def integrity_audit(star: Star) -> DataFrame:
     """Violations per table and rule of the stored schema, zero rows included.
 
-    Every table is scanned once per rule family; repeated keys count every row
-    carrying them.  Names compare exactly.
+    Row-level rules of a table (nulls, non-positive years, leap flags,
+    negative counts) come from one aggregate pass over it; each key rule is
+    one grouping with partial aggregation, each reference rule one anti
+    join.  Repeated keys count every row carrying them.  Names compare
+    exactly.
     """
-    spark = star.facts.sparkSession
     parts = []
 
     def dup_rows(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -195,9 +197,6 @@ def integrity_audit(star: Star) -> DataFrame:
         return (df.filter(nonnull).groupBy(*keys).count().filter(F.col("count") > 1)
                 .agg(F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("v")))
 
-    def count_where(df: DataFrame, cond: Column) -> DataFrame:
-        return df.agg(F.count(F.when(cond, 1)).cast("long").alias("v"))
-
     def nulls(df: DataFrame) -> Column:
         return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in df.columns])
 
@@ -210,29 +209,34 @@ def integrity_audit(star: Star) -> DataFrame:
         parts.append(v.select(F.lit(tbl).alias("tbl"), F.lit(rule).alias("rule"),
                               F.col("v").alias("violations")))
 
+    def row_rules(tbl: str, df: DataFrame, rules: dict):
+        counts = df.agg(*[F.count(F.when(cond, 1)).cast("long").alias(name)
+                          for name, cond in rules.items()])
+        stacked = F.explode(F.array(*[F.struct(F.lit(name).alias("rule"), F.col(name).alias("violations"))
+                                      for name in rules]))
+        parts.append(counts.select(stacked.alias("r")).select(
+            F.lit(tbl).alias("tbl"), "r.rule", "r.violations"))
+
     c, r, p, a, f = star.continente, star.region, star.pais, star.anio, star.facts
-    add("dim_continente", "null_value", count_where(c, nulls(c)))
+    row_rules("dim_continente", c, {"null_value": nulls(c)})
     add("dim_continente", "duplicate_key", dup_rows(c, ["id"]))
     add("dim_continente", "duplicate_name", dup_rows(c, ["nombre"]))
-    add("dim_region", "null_value", count_where(r, nulls(r)))
+    row_rules("dim_region", r, {"null_value": nulls(r)})
     add("dim_region", "duplicate_key", dup_rows(r, ["id"]))
     add("dim_region", "duplicate_name", dup_rows(r, ["idcontinente", "nombre"]))
     add("dim_region", "missing_parent", missing(r, "idcontinente", c, "id"))
-    add("dim_pais", "null_value", count_where(p, nulls(p)))
+    row_rules("dim_pais", p, {"null_value": nulls(p)})
     add("dim_pais", "duplicate_key", dup_rows(p, ["id"]))
     add("dim_pais", "duplicate_name", dup_rows(p, ["idregion", "nombre"]))
     add("dim_pais", "missing_parent", missing(p, "idregion", r, "id"))
-    add("dim_anio", "null_value", count_where(a, nulls(a)))
+    row_rules("dim_anio", a, {"null_value": nulls(a), "nonpositive_year": F.col("anio") <= 0,
+                              "wrong_leap_flag": F.col("esbisiesto") != leap_year("anio")})
     add("dim_anio", "duplicate_key", dup_rows(a, ["anio"]))
-    add("dim_anio", "nonpositive_year", count_where(a, F.col("anio") <= 0))
-    add("dim_anio", "wrong_leap_flag",
-        count_where(a, F.col("esbisiesto") != leap_year("anio")))
-    add("fact_turismo", "null_value", count_where(f, nulls(f)))
+    row_rules("fact_turismo", f, {"null_value": nulls(f),
+                                  "negative_count": (F.col("aerea") < 0) | (F.col("maritima") < 0)})
     add("fact_turismo", "duplicate_key", dup_rows(f, ["idpais", "anio"]))
     add("fact_turismo", "missing_parent", missing(f, "idpais", p, "id"))
     add("fact_turismo", "missing_year", missing(f, "anio", a, "anio"))
-    add("fact_turismo", "negative_count",
-        count_where(f, (F.col("aerea") < 0) | (F.col("maritima") < 0)))
     return reduce(DataFrame.unionByName, parts)
 
 
