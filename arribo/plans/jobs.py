@@ -17,10 +17,21 @@ from arribo.operators import (
 )
 from arribo.operators.load import LoadRejected
 from arribo.plans.batches import resumable_load, two_batch_load
-from arribo.session import new_output_dir, staging_scope
+import functools
+
+from arribo.session import configure, new_output_dir, staging_scope
 from arribo.sources.feed import read_fact_inserts, read_feed
 from arribo.sources.warehouse import read_star, write_star
 
+def job(fn):
+    """Marks a runnable job: applies the job settings before it runs."""
+    @functools.wraps(fn)
+    def run(spark: SparkSession, d: str, *args, **kwargs) -> DataFrame:
+        configure(spark)
+        return fn(spark, d, *args, **kwargs)
+    return run
+
+
 # Report window of the standard reports, in calendar years from the earliest
 # registered year.
 REPORT_YEARS = 40
@@ -42,6 +53,7 @@ def _inserts(spark, d):
 
 # --- storage and loads ------------------------------------------------------
 
+@job
 def star_roundtrip(spark: SparkSession, d: str) -> DataFrame:
     """Writes the five tables (facts split by year) to a new folder and
     returns the fact table as read back with its declared schema."""
@@ -49,12 +61,14 @@ def star_roundtrip(spark: SparkSession, d: str) -> DataFrame:
     return written.facts.select("idpais", "anio", "aerea", "maritima")
 
 
+@job
 def load_flat_batch(spark: SparkSession, d: str) -> DataFrame:
     """Loads the feed into the stored warehouse; per-row outcomes."""
     res = load.load_flat(_star(spark, d), _feed(spark, d), new_output_dir(spark, "load"))
     return res.outcomes
 
 
+@job
 def load_flat_batch_strict(spark: SparkSession, d: str) -> DataFrame:
     """All-or-nothing load: empty when every row loads, otherwise the first
     failing row and its outcome (and nothing written)."""
@@ -67,6 +81,7 @@ def load_flat_batch_strict(spark: SparkSession, d: str) -> DataFrame:
     return spark.createDataFrame(rows, "src_ord long, outcome string")
 
 
+@job
 def append_keyed_facts(spark: SparkSession, d: str) -> DataFrame:
     """Appends keyed facts; outcome and new-year flag per insert."""
     _, outcomes = load.append_facts(_star(spark, d), _inserts(spark, d),
@@ -74,6 +89,7 @@ def append_keyed_facts(spark: SparkSession, d: str) -> DataFrame:
     return outcomes
 
 
+@job
 def keyed_insert_outcome_counts(spark: SparkSession, d: str) -> DataFrame:
     """Keyed inserts per outcome, and the years the accepted ones add."""
     j = load.judge_keyed_facts(_star(spark, d), _inserts(spark, d))
@@ -87,16 +103,19 @@ def keyed_insert_outcome_counts(spark: SparkSession, d: str) -> DataFrame:
         F.coalesce("new_years", F.lit(0)).cast("long").alias("new_years"))
 
 
+@job
 def incremental_flat_load(spark: SparkSession, d: str) -> DataFrame:
     """Loads the feed as two batches split at the lower median src_ord."""
     return two_batch_load(_star(spark, d), _feed(spark, d), new_output_dir(spark, "incremental"))
 
 
+@job
 def resume_flat_load(spark: SparkSession, d: str) -> DataFrame:
     """Loads the feed in committed chunks of 100000 src_ord values."""
     return resumable_load(_star(spark, d), _feed(spark, d), new_output_dir(spark, "resume"))
 
 
+@job
 def validation_outcome_counts(spark: SparkSession, d: str) -> DataFrame:
     """Feed rows per load outcome, with how many of them carry a warning.
 
@@ -142,29 +161,34 @@ def _upsert(spark, d, pick, job: str) -> DataFrame:
         return _write_dim(spark, pick(star, new), job)
 
 
+@job
 def upsert_continents(spark: SparkSession, d: str) -> DataFrame:
     """The continent table after loading the feed (stored + new names)."""
     return _upsert(spark, d, lambda star, new: star.continente.unionByName(
         new.continents.select("id", "nombre")), "dim_continente")
 
 
+@job
 def upsert_regions(spark: SparkSession, d: str) -> DataFrame:
     """The region table after loading the feed."""
     return _upsert(spark, d, lambda star, new: star.region.unionByName(
         new.regions.select("id", "idcontinente", "nombre")), "dim_region")
 
 
+@job
 def upsert_countries(spark: SparkSession, d: str) -> DataFrame:
     """The country table after loading the feed."""
     return _upsert(spark, d, lambda star, new: star.pais.unionByName(
         new.countries.select("id", "idregion", "nombre")), "dim_pais")
 
 
+@job
 def upsert_years(spark: SparkSession, d: str) -> DataFrame:
     """The year table after loading the feed, new years with leap flags."""
     return _upsert(spark, d, lambda star, new: star.anio.unionByName(new.years), "dim_anio")
 
 
+@job
 def leap_year_flags(spark: SparkSession, d: str) -> DataFrame:
     """Leap flag of every positive year the feed and the inserts mention."""
     years = _feed(spark, d).select("anio").unionByName(_inserts(spark, d).select("anio"))
@@ -172,95 +196,117 @@ def leap_year_flags(spark: SparkSession, d: str) -> DataFrame:
             .select("anio", leap_year("anio").alias("esbisiesto")))
 
 
+@job
 def resolve_fact_keys(spark: SparkSession, d: str) -> DataFrame:
     """Fact-shaped rows for checked feed records naming a stored path."""
     return dimensions.resolve_fact_keys(_star(spark, d), quality.passing_records(_feed(spark, d)))
 
 
+@job
 def feed_new_member_counts(spark: SparkSession, d: str) -> DataFrame:
     return feed_audit.feed_new_member_counts(_star(spark, d), _feed(spark, d))
 
 
 # --- checks -----------------------------------------------------------------
 
+@job
 def check_foreign_keys(spark: SparkSession, d: str) -> DataFrame:
     return quality.check_foreign_keys(_inserts(spark, d), _star(spark, d))
 
 
+@job
 def check_unique_keys(spark: SparkSession, d: str) -> DataFrame:
     return quality.check_unique_keys(_inserts(spark, d), _star(spark, d).facts)
 
 
+@job
 def integrity_audit(spark: SparkSession, d: str) -> DataFrame:
     return quality.integrity_audit(_star(spark, d))
 
 
+@job
 def derived_total(spark: SparkSession, d: str) -> DataFrame:
     return quality.derived_total(_feed(spark, d))
 
 
+@job
 def reject_negative_counts(spark: SparkSession, d: str) -> DataFrame:
     return quality.reject_negative_counts(_feed(spark, d))
 
 
+@job
 def reject_total_overflow(spark: SparkSession, d: str) -> DataFrame:
     return quality.reject_total_overflow(_feed(spark, d))
 
 
+@job
 def reject_nonpositive_year(spark: SparkSession, d: str) -> DataFrame:
     return quality.reject_nonpositive_year(_feed(spark, d))
 
 
+@job
 def reject_air_before_1903(spark: SparkSession, d: str) -> DataFrame:
     return quality.reject_air_before_1903(_feed(spark, d))
 
 
+@job
 def reject_nulls(spark: SparkSession, d: str) -> DataFrame:
     return quality.reject_nulls(_feed(spark, d))
 
 
+@job
 def warn_total_mismatch(spark: SparkSession, d: str) -> DataFrame:
     return quality.warn_total_mismatch(_feed(spark, d))
 
 
 # --- reads and reports ------------------------------------------------------
 
+@job
 def flat_view(spark: SparkSession, d: str) -> DataFrame:
     return dimensions.flat_view(_star(spark, d))
 
 
+@job
 def min_year(spark: SparkSession, d: str) -> DataFrame:
     return report.min_year(_star(spark, d))
 
 
+@job
 def first_years_window(spark: SparkSession, d: str) -> DataFrame:
     return report.first_years(_star(spark, d), REPORT_YEARS)
 
 
+@job
 def continent_year_summary(spark: SparkSession, d: str) -> DataFrame:
     return report.continent_year_summary(_star(spark, d))
 
 
+@job
 def transport_year_summary(spark: SparkSession, d: str) -> DataFrame:
     return report.transport_year_summary(_star(spark, d))
 
 
+@job
 def transport_summary_one_year(spark: SparkSession, d: str, year: int = 1917) -> DataFrame:
     return report.transport_summary_one_year(_star(spark, d), year)
 
 
+@job
 def year_total_summary(spark: SparkSession, d: str) -> DataFrame:
     return report.year_total_summary(_star(spark, d))
 
 
+@job
 def consolidated_report(spark: SparkSession, d: str) -> DataFrame:
     return report.consolidated_report(_star(spark, d), REPORT_YEARS)
 
 
+@job
 def report_lines(spark: SparkSession, d: str) -> DataFrame:
     return report.report_lines(_star(spark, d), REPORT_YEARS)
 
 
+@job
 def load_then_report(spark: SparkSession, d: str) -> DataFrame:
     """Loads the feed, writes the warehouse, then reports its first two
     calendar years: the short end-to-end run of the warehouse."""
@@ -275,26 +321,31 @@ def _delete(spark, d, level, cond, job):
     return counts
 
 
+@job
 def delete_continents(spark: SparkSession, d: str) -> DataFrame:
     """Deletes the continent named 'Boralia' with everything under it."""
     return _delete(spark, d, "continente", F.col("nombre") == "Boralia", "delete-continents")
 
 
+@job
 def delete_regions(spark: SparkSession, d: str) -> DataFrame:
     """Deletes every region named 'Sur' with its countries and facts."""
     return _delete(spark, d, "region", F.col("nombre") == "Sur", "delete-regions")
 
 
+@job
 def delete_countries(spark: SparkSession, d: str) -> DataFrame:
     """Deletes countries whose name starts with 'Ka', with their facts."""
     return _delete(spark, d, "pais", F.col("nombre").startswith("Ka"), "delete-countries")
 
 
+@job
 def delete_years(spark: SparkSession, d: str) -> DataFrame:
     """Deletes years before 1950 with their facts."""
     return _delete(spark, d, "anio", F.col("anio") < 1950, "delete-years")
 
 
+@job
 def report_after_year_delete(spark: SparkSession, d: str) -> DataFrame:
     """Deletes years before 1950, writes the warehouse, then reports."""
     written, _ = maintain.delete_and_write(_star(spark, d), "anio", F.col("anio") < 1950,
@@ -302,6 +353,7 @@ def report_after_year_delete(spark: SparkSession, d: str) -> DataFrame:
     return report.consolidated_report(written, REPORT_YEARS)
 
 
+@job
 def move_fact_year(spark: SparkSession, d: str) -> DataFrame:
     """Moves the 2025 facts to 2026; empty (and nothing written) when that
     would repeat a (country, year) key."""
@@ -314,109 +366,135 @@ def move_fact_year(spark: SparkSession, d: str) -> DataFrame:
             [], "idpais long, anio_before long, anio_after long, aerea int, maritima int")
 
 
+@job
 def delete_impact_preview(spark: SparkSession, d: str) -> DataFrame:
     return maintain.delete_impact_preview(_star(spark, d))
 
 
 # --- analyses ---------------------------------------------------------------
 
+@job
 def region_year_summary(spark: SparkSession, d: str) -> DataFrame:
     return analytics.region_year_summary(_star(spark, d))
 
 
+@job
 def continent_transport_summary(spark: SparkSession, d: str) -> DataFrame:
     return analytics.continent_transport_summary(_star(spark, d))
 
 
+@job
 def top_countries_per_continent_year(spark: SparkSession, d: str) -> DataFrame:
     return analytics.top_countries_per_continent_year(_star(spark, d), 3)
 
 
+@job
 def continent_year_over_year_change(spark: SparkSession, d: str) -> DataFrame:
     return analytics.continent_year_over_year_change(_star(spark, d))
 
 
+@job
 def air_share_by_continent_year(spark: SparkSession, d: str) -> DataFrame:
     return analytics.air_share_by_continent_year(_star(spark, d))
 
 
+@job
 def country_cumulative_arrivals(spark: SparkSession, d: str) -> DataFrame:
     return analytics.country_cumulative_arrivals(_star(spark, d))
 
 
+@job
 def country_lifetime_totals(spark: SparkSession, d: str) -> DataFrame:
     return analytics.country_lifetime_totals(_star(spark, d))
 
 
+@job
 def country_year_gaps(spark: SparkSession, d: str) -> DataFrame:
     return analytics.country_year_gaps(_star(spark, d))
 
 
+@job
 def names_under_many_parents(spark: SparkSession, d: str) -> DataFrame:
     return analytics.names_under_many_parents(_star(spark, d))
 
 
+@job
 def years_without_facts(spark: SparkSession, d: str) -> DataFrame:
     return analytics.years_without_facts(_star(spark, d))
 
 
+@job
 def pre_1903_air_facts(spark: SparkSession, d: str) -> DataFrame:
     return analytics.pre_1903_air_facts(_star(spark, d))
 
 
+@job
 def continent_trend_forecast(spark: SparkSession, d: str) -> DataFrame:
     return forecast.continent_trend_forecast(_star(spark, d))
 
 
+@job
 def country_next_year_forecast(spark: SparkSession, d: str) -> DataFrame:
     return forecast.country_next_year_forecast(_star(spark, d))
 
 
+@job
 def feed_anomaly_scores(spark: SparkSession, d: str) -> DataFrame:
     return forecast.feed_anomaly_scores(_star(spark, d), _feed(spark, d))
 
 
+@job
 def approx_countries_per_continent_year(spark: SparkSession, d: str) -> DataFrame:
     return approx.approx_countries_per_continent_year(_star(spark, d))
 
 
+@job
 def approx_median_by_continent_year(spark: SparkSession, d: str) -> DataFrame:
     return approx.approx_median_by_continent_year(_star(spark, d))
 
 
+@job
 def approx_country_total_percentiles(spark: SparkSession, d: str) -> DataFrame:
     return approx.approx_country_total_percentiles(_star(spark, d))
 
 
+@job
 def approx_feed_heavy_hitters(spark: SparkSession, d: str) -> DataFrame:
     return approx.approx_feed_heavy_hitters(_feed(spark, d))
 
 
 # --- feed audits ------------------------------------------------------------
 
+@job
 def redelivery_dedup(spark: SparkSession, d: str) -> DataFrame:
     return feed_audit.redelivery_dedup(_feed(spark, d))
 
 
+@job
 def busiest_feed_countries(spark: SparkSession, d: str) -> DataFrame:
     return feed_audit.busiest_feed_countries(_feed(spark, d), 10)
 
 
+@job
 def late_feed_rows(spark: SparkSession, d: str) -> DataFrame:
     return feed_audit.late_feed_rows(_feed(spark, d))
 
 
+@job
 def feed_key_conflicts(spark: SparkSession, d: str) -> DataFrame:
     return feed_audit.feed_key_conflicts(_feed(spark, d))
 
 
+@job
 def name_variant_audit(spark: SparkSession, d: str) -> DataFrame:
     return feed_audit.name_variant_audit(_star(spark, d), _feed(spark, d))
 
 
+@job
 def name_variant_clusters(spark: SparkSession, d: str) -> DataFrame:
     return feed_audit.name_variant_clusters(_star(spark, d), _feed(spark, d))
 
 
+@job
 def suspicious_feed_rows(spark: SparkSession, d: str) -> DataFrame:
     return feed_audit.suspicious_feed_rows(_star(spark, d), _feed(spark, d))

@@ -53,6 +53,24 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return d
 
 
+def configure(spark: SparkSession) -> None:
+    """Applies the job settings to ``spark`` and makes sure a shared folder
+    is named.  The session's own ``spark.checkpoint.dir`` is used when set;
+    only a local-mode session (one machine) without one gets a fresh
+    temporary folder."""
+    for k, v in JOB_CONF.items():
+        spark.conf.set(k, v)
+    sc = spark.sparkContext
+    if sc.getCheckpointDir():
+        return
+    d = spark.conf.get("spark.checkpoint.dir", None)
+    if d:
+        sc.setCheckpointDir(d)
+    elif sc.master.startswith("local"):
+        import tempfile
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+
+
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     root = checkpoint_dir(spark).rstrip("/")
