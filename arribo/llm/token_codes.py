@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +30,7 @@ END_ID = 2
 SEGMENT_IDS = 1 << 20
 _BLOCK = 512
 #: Distinct words whose ids a task remembers before it starts afresh.
-_REMEMBERED = 300_000
+_REMEMBERED = 1_000_000
 #: A space within or at the end of a run of white space: there, words don't stand alone.
 _LONG_GAP = re.compile(r"\s (?:\s|\Z)")
 SEGMENT = ("part int, segment int, n_ids long, doc_ids array<long>, doc_ends array<long>, "
@@ -86,23 +87,32 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.tokenizer, self.known, self.first = Tokenizer.from_file(path), {}, {}
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, np.uint32).tobytes() for x in found]
+        return [array("I", x.ids).tobytes() for x in found]
 
-    def encode(self, text: str) -> np.ndarray:
-        if _LONG_GAP.search(text) or any(s in text for s in self.special):
-            return np.frombuffer(self._whole([text])[0], np.uint32)
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as unsigned 32-bit integers."""
+        if any(s in text for s in self.special):
+            return self._whole([text])[0]
         first, *words = text.split(" ")
-        if len(self.known) > _REMEMBERED:
-            self.known = {}
-        new = list({*words}.difference(self.known))
-        if new:
-            self.known.update(zip(new, self._whole([" " + w for w in new])))
-        return np.frombuffer(self._whole([first])[0] + b"".join(map(self.known.__getitem__, words)), np.uint32)
+        found = [*map(self.known.get, words)]
+        if None in found or first not in self.first:
+            new = list({w for w, ids in zip(words, found) if ids is None})
+            if any(not w or w[0].isspace() for w in new) and _LONG_GAP.search(text):
+                return self._whole([text])[0]
+            if len(self.known) + len(self.first) > _REMEMBERED:
+                self.known, self.first = {}, {}
+                new = list({*words})
+            *ids, self.first[first] = self._whole([*(" " + w for w in new), first])
+            fresh = dict(zip(new, ids))
+            # Words that begin with white space are looked at again each time, for the gap before them.
+            self.known.update((w, x) for w, x in fresh.items() if w and not w[0].isspace())
+            found = [fresh[w] if ids is None else ids for w, ids in zip(words, found)]
+        return self.first[first] + b"".join(found)
 
 
 def write(docs: DataFrame, path: str, tokenizer: str, doc_id: str = "doc_id", text: str = "text",
@@ -116,7 +126,7 @@ def write(docs: DataFrame, path: str, tokenizer: str, doc_id: str = "doc_id", te
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, number = Encoder(tokenizer), TaskContext.get().partitionId(), 0
-        names, ids, size = [], [], 0
+        names, ids, size, end = [], [], 0, array("I", [end_id]).tobytes()
 
         def built() -> pa.RecordBatch:
             row = {"part": part, "segment": number, "n_ids": size, "doc_ids": names,
@@ -126,7 +136,7 @@ def write(docs: DataFrame, path: str, tokenizer: str, doc_id: str = "doc_id", te
         for batch in batches:
             for name, body in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 names.append(name)
-                ids.append(np.append(encoder.encode(body.as_py()), np.uint32(end_id)))
+                ids.append(np.frombuffer(encoder.encode(body.as_py()) + end, np.uint32))
                 size += len(ids[-1])
                 if size >= SEGMENT_IDS:
                     yield built()
