@@ -26,11 +26,13 @@ ASSIGNED_CHARS = 12
 KINDS = (("assign", ASSIGN, 2, ASSIGNED_CHARS), ("access", r"AKIA[A-Z0-9]{14,}", 0, 18),
          ("hex", r"[0-9a-f]{16,}", 0, 16))
 #: Tokens for the Markov models: long enough to tell, with a digit among letters.
-TOKEN = r"(?<![A-Za-z0-9+/_=-])(?=[+/_=-]*[A-Za-z])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}"
+TOKEN = r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}"
 #: Log-likelihood ratio per character transition from which a token counts as random.
 MIN_RATIO = 0.5
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string>>"
 REDACTED = "[REDACTED]"
+#: Observed transitions that weigh as much as the characters' own frequencies.
+_BACKOFF = 10.0
 _LOW, _WIDTH = ord("+"), ord("z") - ord("+") + 1
 
 
@@ -101,10 +103,13 @@ def fit(labelled: DataFrame) -> list[float]:
         counts[r.secret][r.pair] = r.n
 
     def chances(table: list[float]) -> list[float]:
+        # Rare transitions lean on how common the second character is at all.
+        common = [sum(table[k::_WIDTH]) + 0.5 for k in range(_WIDTH)]
+        share = [_BACKOFF * n / sum(common) for n in common]
         out = []
         for k in range(0, len(table), _WIDTH):
             row = table[k:k + _WIDTH]
-            out += [math.log((n + 0.5) / (sum(row) + 0.5 * _WIDTH)) for n in row]
+            out += [math.log((n + x) / (sum(row) + _BACKOFF)) for n, x in zip(row, share)]
         return out
 
     return [a - b for a, b in zip(chances(counts[True]), chances(counts[False]))]
