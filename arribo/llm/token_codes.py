@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 END_ID = 2
+#: How byte-level tokenizers write a space in their pieces.
+SPACE = "Ġ"
 SEGMENT_IDS = 1 << 20
 _BLOCK = 512
 #: Distinct words whose ids a task remembers before it starts afresh.
@@ -88,12 +90,20 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.known, self.first = Tokenizer.from_file(path), {}, {}
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.spaced[[i for piece, i in vocabulary.items() if piece.startswith(SPACE)]] = True
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
+    def _cut(self, ids: bytes) -> list[bytes]:
+        """The ids of joined words, cut before each piece that begins with a space."""
+        starts = np.flatnonzero(self.spaced[np.frombuffer(ids, np.uint32)]) * 4
+        return [ids[a:b] for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(ids)])]
+
     def encode(self, text: str) -> bytes:
         """The ids of a text as unsigned 32-bit integers."""
         if any(s in text for s in self.special):
@@ -106,12 +116,14 @@ class Encoder:
                 return self._whole([text])[0]
             if len(self.known) + len(self.first) > _REMEMBERED:
                 self.known, self.first = {}, {}
-                new = list({*words})
-            *ids, self.first[first] = self._whole([*(" " + w for w in new), first])
-            fresh = dict(zip(new, ids))
+                found, new = [None] * len(words), list({*words})
             # Words that begin with white space are looked at again each time, for the gap before them.
-            self.known.update((w, x) for w, x in fresh.items() if w and not w[0].isspace())
-            found = [fresh[w] if ids is None else ids for w, ids in zip(words, found)]
+            odd = [w for w in new if not w or w[0].isspace()]
+            plain = [w for w in new if w and not w[0].isspace()]
+            joined, self.first[first], *ids = self._whole(["".join(" " + w for w in plain), first, *(" " + w for w in odd)])
+            self.known.update(zip(plain, self._cut(joined)))
+            fresh = dict(zip(odd, ids))
+            found = [(self.known.get(w) or fresh[w]) if x is None else x for w, x in zip(words, found)]
         return self.first[first] + b"".join(found)
 
 
