@@ -145,7 +145,8 @@ def classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     rows = members.select("digest", F.explode("bands").alias("band")).distinct()
     pairs = stage(_candidates(rows), "pairs")
     wanted = pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct()
-    needed = stage(texts.select(_digest(F.col("text")).alias("digest"), "text").join(wanted, "digest", "left_semi")
+    # Beyond small corpora these are too many to broadcast; sorted joins keep memory and plan the same at every size.
+    needed = stage(texts.select(_digest(F.col("text")).alias("digest"), "text").join(wanted.hint("merge"), "digest", "left_semi")
                    .groupBy("digest").agg(F.first("text").alias("text")), "texts")
     links = (pairs.join(needed.select(F.col("digest").alias("a"), F.col("text").alias("text_a")), "a")
              .join(needed.select(F.col("digest").alias("b"), F.col("text").alias("text_b")), "b")
