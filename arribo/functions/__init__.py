@@ -6,7 +6,6 @@ from arribo.functions.measures import (
     wide_sum,
     int_sum_or_null,
     int_div,
-    null_safe_ge,
 )
 
-__all__ = ["leap_year", "rounded_mean", "wide_sum", "int_sum_or_null", "int_div", "null_safe_ge"]
+__all__ = ["leap_year", "rounded_mean", "wide_sum", "int_sum_or_null", "int_div"]

@@ -45,8 +45,3 @@ def rounded_mean(total, count) -> Column:
     r = F.pmod(t, c)
     q = int_div(t - r, c)
     return F.when(c > 0, (q + F.when(2 * r >= c, 1).otherwise(0)).cast("int"))
-
-
-def null_safe_ge(a, b) -> Column:
-    """``a >= b`` that is false, not null, when either side is null."""
-    return F.coalesce(_col(a) >= _col(b), F.lit(False))

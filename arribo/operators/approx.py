@@ -1,8 +1,7 @@
 """Approximate aggregates for dashboards over very large fact tables.
 
-Sketches (HyperLogLog++ for distinct counts, Greenwald-Khanna quantile
-summaries for percentiles) are built by partial aggregation on every map
-task and merged after the shuffle, so a hot group costs one sketch per task.
+Greenwald-Khanna quantile summaries are built by partial aggregation on every
+map task and merged after the shuffle, so a hot group costs one sketch per task.
 """
 
 from __future__ import annotations
@@ -16,28 +15,17 @@ from arribo.sources.warehouse import Star, country_continent
 # Quantile summaries with this accuracy have a rank error of at most
 # n / accuracy, well inside one percent of n.
 QUANTILE_ACCURACY = 10000
-# Relative standard deviation of the HyperLogLog++ sketches.
-DISTINCT_RSD = 0.01
-# Groups estimated below this size are recounted exactly.
-EXACT_BELOW = 1000
 
 
-def approx_countries_per_continent_year(star: Star, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Estimated distinct countries with facts per (year, continent).
+def approx_countries_per_continent_year(star: Star) -> DataFrame:
+    """Distinct countries with facts per (year, continent).
 
-    Large groups keep the HyperLogLog++ estimate; groups estimated below
-    ``exact_below`` are recounted exactly in a second pass restricted to
-    their rows, so small counts carry no sketch error.
+    A country has one fact a year, so a plain count of facts is this number
+    exactly, with no sketch; it combines map-side.
     """
     f = star.facts.select("idpais", "anio").join(country_continent(star).select("idpais", "idcont"),
                                                  "idpais")
-    est = f.groupBy("anio", "idcont").agg(
-        F.approx_count_distinct("idpais", DISTINCT_RSD).alias("est"))
-    small = est.filter(F.col("est") < exact_below).select("anio", "idcont")
-    exact = (f.join(small, ["anio", "idcont"], "left_semi").groupBy("anio", "idcont")
-             .agg(F.countDistinct("idpais").alias("exact")))
-    return est.join(exact, ["anio", "idcont"], "left").select(
-        "anio", "idcont", F.coalesce(F.col("exact"), F.col("est")).cast("double").alias("countries"))
+    return f.groupBy("anio", "idcont").agg(F.count(F.lit(1)).cast("double").alias("countries"))
 
 
 def approx_median_by_continent_year(star: Star) -> DataFrame:

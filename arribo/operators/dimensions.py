@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arribo.functions import int_div, leap_year
+from arribo.functions import int_sum_or_null, int_div, leap_year
 from arribo.schema import PATH
 from arribo.session import stage
 from arribo.sources.warehouse import Star, country_paths
@@ -53,7 +53,7 @@ class NewMembers:
     regions: DataFrame      # id, idcontinente, nombre, continente, first_ord
     countries: DataFrame    # id, idregion, nombre, continente, region, pais, first_ord
     years: DataFrame        # anio, esbisiesto
-    staged: DataFrame | None = None  # all new members: _g, continente, region, pais, id
+    staged: DataFrame       # all new members: _g, continente, region, pais, id
 
 
 def continent_ids(star: Star, new: DataFrame | None = None) -> DataFrame:
@@ -139,14 +139,8 @@ def add_members(star: Star, new: NewMembers, issued: dict) -> Star:
 def issued_after(new: NewMembers, issued: dict) -> dict:
     """Issued-id high-water marks after ``new`` is added (one small action
     over the staged member table)."""
-    if new.staged is not None:
-        got = {r["_g"]: r["m"] for r in new.staged.groupBy("_g").agg(F.max("id").alias("m")).collect()}
-        c, r, p = got.get(CONTINENT_LEVEL), got.get(REGION_LEVEL), got.get(COUNTRY_LEVEL)
-    else:
-        row = (new.continents.agg(F.max("id").alias("c"))
-               .crossJoin(new.regions.agg(F.max("id").alias("r")))
-               .crossJoin(new.countries.agg(F.max("id").alias("p"))).first())
-        c, r, p = row["c"], row["r"], row["p"]
+    got = {r["_g"]: r["m"] for r in new.staged.groupBy("_g").agg(F.max("id").alias("m")).collect()}
+    c, r, p = got.get(CONTINENT_LEVEL), got.get(REGION_LEVEL), got.get(COUNTRY_LEVEL)
     return {"dim_continente": max(issued["dim_continente"], int(c or 0)),
             "dim_region": max(issued["dim_region"], int(r or 0)),
             "dim_pais": max(issued["dim_pais"], int(p or 0))}
@@ -169,10 +163,11 @@ def flat_view(star: Star) -> DataFrame:
 
     Inner joins fact -> country -> region -> continent.  The two small
     dimensions are broadcast by the planner's size check; the country join
-    is left to adaptive execution.
+    is left to adaptive execution.  A keyed append may store measures whose
+    sum leaves the 32-bit range; their total is null.
     """
     return (star.facts.join(country_paths(star), "idpais")
-            .select("pais", (F.col("aerea") + F.col("maritima")).alias("total"),
+            .select("pais", int_sum_or_null("aerea", "maritima").alias("total"),
                     "aerea", "maritima", "region", "continente", "anio"))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from arribo.functions import int_div, wide_sum
 from arribo.functions.names import canonical_name
+from arribo.operators.components import connected_components
 from arribo.operators.load import collapse_copies
 from arribo.operators.quality import passing_records
 from arribo.schema import FEED_KEY, PATH
@@ -225,28 +226,7 @@ def _variant_edges(nodes: DataFrame) -> DataFrame:
     reps = keys.groupBy(*gk).agg(F.min(F.when(F.col("is_base"), node)).alias("rep"))
     edges = (keys.join(reps, gk).filter(F.col("rep").isNotNull() & (node != F.col("rep")))
              .select(node.alias("a"), F.col("rep").alias("b")).distinct())
-    return edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``node, label``: the smallest node of each node's component.
-
-    Min-label propagation: each round a node takes the smallest label of
-    itself and its neighbours, until no label changes.  Labels are staged
-    each round to keep the plan short.
-    """
-    labels = stage(nodes.select("node", F.col("node").alias("label")), "labels")
-    for _ in range(max_rounds):
-        via = (edges.join(labels.select(F.col("node").alias("b"), "label"), "b")
-               .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("nl")))
-        nxt = labels.join(via, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
-            (F.col("nl") < F.col("label")).alias("moved"))
-        nxt = stage(nxt, "labels")
-        if nxt.filter(F.col("moved")).limit(1).count() == 0:
-            return nxt.drop("moved")
-        labels = nxt.drop("moved")
-    raise RuntimeError("labels did not settle")
+    return edges
 
 
 def name_variant_clusters(star: Star, feed: DataFrame) -> DataFrame:
@@ -267,9 +247,8 @@ def name_variant_clusters(star: Star, feed: DataFrame) -> DataFrame:
     for c in PATH:
         nodes = nodes.join(names.select(F.col("name").alias(c), F.col("k").alias(f"k_{c}")), c)
     nodes = stage(nodes.withColumn("node", F.struct(*PATH)), "variant_nodes")
-    labels = connected_components(nodes, _variant_edges(nodes))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size")).filter(F.col("size") > 1)
-    out = labels.join(sizes, "label").join(nodes.select("node", *PATH, "stored"), "node")
+    out = (connected_components(_variant_edges(nodes)).withColumnRenamed("component", "label")
+           .join(nodes.select("node", *PATH, "stored"), "node"))
     return out.select(*PATH, F.concat_ws("|", "label.continente", "label.region", "label.pais")
                       .alias("cluster"), "stored")
 

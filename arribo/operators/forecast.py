@@ -14,6 +14,9 @@ from arribo.operators.quality import passing_records
 from arribo.operators.report import continent_year_summary
 from arribo.sources.warehouse import Star, country_continent
 
+# How much a year weighs in a forecast, as a share of the year after it.
+YEARLY_WEIGHT = 0.8
+
 
 def continent_trend_forecast(star: Star, first_year: int = 1990, last_year: int = 2025,
                              target_year: int = 2026) -> DataFrame:
@@ -29,34 +32,34 @@ def continent_trend_forecast(star: Star, first_year: int = 1990, last_year: int
         (F.col("intercept") + F.col("slope") * F.lit(float(target_year))).alias(f"forecast_{target_year}"))
 
 
-def country_next_year_forecast(star: Star, history_years: int = 10) -> DataFrame:
-    """Next-year air and sea forecast per country from its recent history.
+def country_next_year_forecast(star: Star, yearly_weight: float = YEARLY_WEIGHT) -> DataFrame:
+    """Next-year air and sea forecast per country from its whole history.
 
-    Fits a least-squares line to the country's facts in the last
-    ``history_years`` calendar years up to its latest fact year and
-    evaluates it one year later, floored at zero; with a single point the
+    Fits a weighted least-squares line to all of the country's facts, each
+    year weighing ``yearly_weight`` times the year after it, and evaluates it
+    one year past the latest, floored at zero; with a single point the
     forecast is that point (flat).  ``idpais, last_year, next_year, points,
     forecast_aerea, forecast_maritima``.
     """
     last = star.facts.groupBy("idpais").agg(F.max("anio").alias("last_year"))
-    recent = star.facts.join(last, "idpais").filter(
-        F.col("anio") > F.col("last_year") - history_years)
-    x = F.col("anio").cast("double")
-    g = recent.groupBy("idpais", "last_year").agg(
-        F.count(F.lit(1)).alias("points"),
-        F.regr_slope(F.col("aerea").cast("double"), x).alias("sa"),
-        F.regr_intercept(F.col("aerea").cast("double"), x).alias("ia"),
-        F.regr_slope(F.col("maritima").cast("double"), x).alias("sm"),
-        F.regr_intercept(F.col("maritima").cast("double"), x).alias("im"),
-        F.avg("aerea").alias("mean_a"), F.avg("maritima").alias("mean_m"))
-    nxt = (F.col("last_year") + 1).cast("double")
-
-    def fc(slope, icpt, mean):
-        line = F.col(icpt) + F.col(slope) * nxt
-        return F.greatest(F.lit(0.0), F.coalesce(line, F.col(mean)))
+    # Years count back from the latest, which keeps the sums small and exact.
+    x = (F.col("anio") - F.col("last_year")).cast("double")
+    w = F.pow(F.lit(yearly_weight), -x)
+    g = star.facts.join(last, "idpais").groupBy("idpais", "last_year").agg(
+        F.count(F.lit(1)).alias("points"), F.sum(w).alias("w"), F.sum(w * x).alias("wx"),
+        F.sum(w * x * x).alias("wxx"),
+        *(F.sum(w * F.col(c)).alias(f"wy_{c}") for c in ("aerea", "maritima")),
+        *(F.sum(w * x * F.col(c)).alias(f"wxy_{c}") for c in ("aerea", "maritima")))
+
+    def forecast(c):
+        spread = F.col("w") * F.col("wxx") - F.col("wx") * F.col("wx")
+        slope = F.when(F.col("points") > 1, (F.col("w") * F.col(f"wxy_{c}") - F.col("wx") * F.col(f"wy_{c}"))
+                       / spread).otherwise(0.0)
+        line = F.col(f"wy_{c}") / F.col("w") + slope * (1 - F.col("wx") / F.col("w"))
+        return F.greatest(F.lit(0.0), line).alias(f"forecast_{c}")
+
     return g.select("idpais", "last_year", (F.col("last_year") + 1).alias("next_year"),
-                    F.col("points").cast("long"), fc("sa", "ia", "mean_a").alias("forecast_aerea"),
-                    fc("sm", "im", "mean_m").alias("forecast_maritima"))
+                    F.col("points").cast("long"), forecast("aerea"), forecast("maritima"))
 
 
 def feed_anomaly_scores(star: Star, feed: DataFrame, threshold: float = 3.0) -> DataFrame:

@@ -153,9 +153,8 @@ def plan_load(star: Star, feed: DataFrame, judged: DataFrame | None = None):
     if judged is None:
         judged = stage(judge_records(star, feed), "judged_records")
     issued = star.issued_ids()
-    valid = judged.filter(F.col("rule_outcome").isNull())
-    new = plan_members(star, valid, issued)
     accepted = judged.filter(F.col("outcome") == ACCEPTED)
+    new = plan_members(star, accepted, issued)
     acc_new = accepted.filter(F.col("idpais_stored").isNull()) \
         .join(new.countries.select(*PATH, F.col("id").alias("idpais")), PATH)
     acc_old = accepted.filter(F.col("idpais_stored").isNotNull()) \

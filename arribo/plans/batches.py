@@ -78,6 +78,11 @@ def committed_chunks(spark, work_dir: str) -> list:
     return sorted(((int(r["chunk"]), r["folder"]) for r in rows), key=lambda t: t[0])
 
 
+def chunk_of(feed: DataFrame, chunk: int, chunk_size: int) -> DataFrame:
+    """The feed rows of one chunk, by bounds that reach the Parquet scan."""
+    return feed.filter((F.col("src_ord") >= chunk * chunk_size) & (F.col("src_ord") < (chunk + 1) * chunk_size))
+
+
 def resumable_load(star: Star, feed: DataFrame, work_dir: str, chunk_size: int = 100_000,
                    before_commit=None) -> DataFrame:
     """Loads ``feed`` in chunks of ``chunk_size`` consecutive ``src_ord``
@@ -94,7 +99,7 @@ def resumable_load(star: Star, feed: DataFrame, work_dir: str, chunk_size: int =
     """
     spark = feed.sparkSession
     work_dir = work_dir.rstrip("/")
-    chunk = int_div(F.col("src_ord"), F.lit(chunk_size))
+    chunk = int_div(F.col("src_ord") - F.pmod(F.col("src_ord"), F.lit(chunk_size)), F.lit(chunk_size))
     todo = sorted(int(r["c"]) for r in feed.select(chunk.alias("c")).distinct().collect())
     done = committed_chunks(spark, work_dir)
     done_ids = {c for c, _ in done}
@@ -103,7 +108,7 @@ def resumable_load(star: Star, feed: DataFrame, work_dir: str, chunk_size: int =
         if c in done_ids:
             continue
         folder = f"{work_dir}/chunk-{c}-{uuid.uuid4().hex[:12]}"
-        res = load_flat(base, feed.filter(chunk == c), folder)
+        res = load_flat(base, chunk_of(feed, c, chunk_size), folder)
         if before_commit is not None:
             before_commit(c)
         (spark.createDataFrame([(c, folder)], "chunk long, folder string").coalesce(1)

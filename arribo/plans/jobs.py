@@ -21,7 +21,7 @@ import functools
 
 from arribo.session import configure, new_output_dir, staging_scope
 from arribo.sources.feed import read_fact_inserts, read_feed
-from arribo.sources.warehouse import read_star, write_star
+from arribo.sources.warehouse import read_star, star_from_tables, write_star
 
 def job(fn):
     """Marks a runnable job: applies the job settings before it runs."""
@@ -40,7 +40,7 @@ SOURCE_REPORT_YEARS = 2
 
 
 def _star(spark, d):
-    return read_star(spark, d)
+    return star_from_tables(spark, d)
 
 
 def _feed(spark, d):

@@ -6,6 +6,7 @@ import logging
 import time
 import uuid
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -77,8 +78,8 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{root}/arribo-out/{job}-{uuid.uuid4().hex[:12]}"
 
 
-# Paths staged by the running job, per scope; see ``staging_scope``.
-_SCOPES: list = []
+# Paths staged by the running job; see ``staging_scope``.
+_STAGED: ContextVar[list | None] = ContextVar("staged", default=None)
 
 
 def stage(df, name: str):
@@ -92,8 +93,9 @@ def stage(df, name: str):
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/arribo-stage/{name}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
-    if _SCOPES:
-        _SCOPES[-1].append(path)
+    staged = _STAGED.get()
+    if staged is not None:
+        staged.append(path)
     return spark.read.parquet(path)
 
 
@@ -105,11 +107,11 @@ def staging_scope(spark: SparkSession):
     returned from the block may still read a staged table.
     """
     paths: list = []
-    _SCOPES.append(paths)
+    scope = _STAGED.set(paths)
     try:
         yield
     finally:
-        _SCOPES.pop()
+        _STAGED.reset(scope)
         for p in paths:
             _remove(spark, p)
 

@@ -12,20 +12,16 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.errors import AnalysisException
 
 from arribo.session import timed
 from arribo.schema import FACT_TURISMO, STAR_TABLES
 
-META = "_issued_ids.parquet"
-SEGMENTS = "_fact_segments.parquet"
-# A version may list at most this many fact segments; a load beyond it
-# rewrites the facts as one segment (compaction).
-MAX_FACT_SEGMENTS = 32
+# Written last, so a version without it is incomplete: the fact segments and
+# the highest id issued per dimension.
+MANIFEST = "_manifest.parquet"
+MANIFEST_SCHEMA = "kind string, seq int, name string, last_id long"
 DIMS_WITH_IDS = ("dim_continente", "dim_region", "dim_pais")
-# Facts span on the order of a hundred years; with more write tasks than
-# this, each year is split over several country buckets.
-YEARS_PER_TASK_SPREAD = 128
 
 
 @dataclass(frozen=True)
@@ -86,28 +82,35 @@ def read_facts(spark: SparkSession, segments) -> DataFrame:
     return out
 
 
+class IncompleteVersion(Exception):
+    """A warehouse folder without a manifest: its write did not finish."""
+
+
+def _dimensions(spark: SparkSession, root: str) -> list[DataFrame]:
+    return [_read(spark, f"{root}/{name}.parquet", schema)
+            for name, schema in STAR_TABLES.items() if name != "fact_turismo"]
+
+
 def read_star(spark: SparkSession, root: str) -> Star:
-    """Read the five tables under ``root`` (``<root>/<table>.parquet``) with
-    their declared schemas, plus the issued-id record when one was written.
+    """Read the warehouse version that :func:`write_star` wrote to ``root``.
 
-    When the version lists fact segments, the facts are their union."""
+    Raises :class:`IncompleteVersion` when the write did not finish."""
     root = root.rstrip("/")
-    t = {name: _read(spark, f"{root}/{name}.parquet", schema)
-         for name, schema in STAR_TABLES.items() if name != "fact_turismo"}
-    try:
-        segments = tuple(r["path"] for r in
-                         spark.read.parquet(f"{root}/{SEGMENTS}").orderBy("seq").collect())
-    except AnalysisException:
-        segments = (f"{root}/fact_turismo.parquet",)
-    t["fact_turismo"] = read_facts(spark, segments)
-    issued = None
     try:
-        rows = spark.read.parquet(f"{root}/{META}").collect()
-        issued = {r["tbl"]: int(r["last_id"]) for r in rows}
-    except AnalysisException:
-        issued = None
-    return Star(t["dim_continente"], t["dim_region"], t["dim_pais"], t["dim_anio"],
-                t["fact_turismo"], issued, segments)
+        rows = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root}/{MANIFEST}").orderBy("seq").collect()
+    except AnalysisException as e:
+        raise IncompleteVersion(f"{root} has no manifest") from e
+    segments = tuple(r["name"] for r in rows if r["kind"] == "segment")
+    issued = {r["name"]: int(r["last_id"]) for r in rows if r["kind"] == "issued"}
+    return Star(*_dimensions(spark, root), read_facts(spark, segments), issued, segments)
+
+
+def star_from_tables(spark: SparkSession, tables_dir: str) -> Star:
+    """The warehouse as given by plain tables ``<dir>/<table>.parquet`` that
+    another system exported; the highest stored ids count as issued."""
+    root = tables_dir.rstrip("/")
+    segments = (f"{root}/fact_turismo.parquet",)
+    return Star(*_dimensions(spark, root), read_facts(spark, segments), None, segments)
 
 
 def empty_star(spark: SparkSession) -> Star:
@@ -117,31 +120,26 @@ def empty_star(spark: SparkSession) -> Star:
                 e["fact_turismo"], {n: 0 for n in DIMS_WITH_IDS})
 
 
-def _write_facts(df: DataFrame, path: str, files_per_year: int | None = None) -> None:
-    spark = df.sparkSession
-    # Hash-partition by year and a country bucket: no sampling pass, every
-    # task writes whole buckets, and a year is split into more files only
-    # when there are many more tasks than years.
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    per_year = files_per_year or max(1, n // YEARS_PER_TASK_SPREAD)
-    df = df.select([F.col(f.name).cast(f.dataType) for f in FACT_TURISMO.fields])
-    df = df.repartition(n, "anio", F.pmod(F.xxhash64("idpais"), F.lit(per_year)))
+def _write_facts(df: DataFrame, path: str) -> None:
+    # Rebalancing groups rows by year; adaptive execution then splits a year
+    # larger than the advisory partition size over tasks and files, and
+    # merges small ones, so file sizes follow the data.
+    df = df.select([F.col(f.name).cast(f.dataType) for f in FACT_TURISMO.fields]).hint("rebalance", "anio")
     with timed("write fact segment"):
         df.write.mode("errorifexists").partitionBy("anio").parquet(path)
 
 
 def write_star(star: Star, root: str, base: Star | None = None,
-               appended_facts: DataFrame | None = None,
-               fact_files_per_year: int | None = None) -> Star:
+               appended_facts: DataFrame | None = None) -> Star:
     """Write ``star`` into the new folder ``root`` and return it read back.
 
     Dimensions are written whole.  Facts are partitioned by ``anio`` on
     disk.  When ``star``'s facts are ``base``'s stored facts plus
     ``appended_facts``, only the appended rows are written, as a new
     segment listed after ``base``'s segments; the older segments are shared,
-    never modified.  Otherwise (or past ``MAX_FACT_SEGMENTS``) all facts are
-    written as one segment.  The segment list and the issued-id record are
-    written last, so a reader never sees a half-written version.
+    never modified.  Without ``base`` all facts are written as one segment,
+    which also compacts a version of many segments.  The manifest is written
+    last, so a reader never takes a half-written version for a whole one.
     """
     spark = star.facts.sparkSession
     root = root.rstrip("/")
@@ -154,26 +152,17 @@ def write_star(star: Star, root: str, base: Star | None = None,
         with timed(f"write {name}"):
             df.write.mode("errorifexists").parquet(f"{root}/{name}.parquet")
     own = f"{root}/fact_turismo.parquet"
-    if (base is not None and appended_facts is not None and base.fact_segments
-            and len(base.fact_segments) < MAX_FACT_SEGMENTS):
-        _write_facts(appended_facts, own, fact_files_per_year)
-        segments = tuple(base.fact_segments) + (own,)
+    if base is not None and appended_facts is not None and base.fact_segments:
+        _write_facts(appended_facts, own)
+        segments = (*base.fact_segments, own)
     else:
-        _write_facts(star.facts, own, fact_files_per_year)
+        _write_facts(star.facts, own)
         segments = (own,)
-    spark.createDataFrame(list(enumerate(segments)), "seq int, path string") \
-        .coalesce(1).write.mode("errorifexists").parquet(f"{root}/{SEGMENTS}")
-    spark.createDataFrame([(k, int(v)) for k, v in issued.items()], "tbl string, last_id long") \
-        .coalesce(1).write.mode("errorifexists").parquet(f"{root}/{META}")
-    t = {name: _read(spark, f"{root}/{name}.parquet", schema)
-         for name, schema in STAR_TABLES.items() if name != "fact_turismo"}
-    return Star(t["dim_continente"], t["dim_region"], t["dim_pais"], t["dim_anio"],
-                read_facts(spark, segments), issued, segments)
-
-
-def star_from_tables(spark: SparkSession, tables_dir: str) -> Star:
-    """The warehouse as given by plain table files ``<dir>/<table>.parquet``."""
-    return read_star(spark, tables_dir)
+    rows = [("segment", k, path, None) for k, path in enumerate(segments)]
+    rows += [("issued", k, name, int(last)) for k, (name, last) in enumerate(issued.items())]
+    (spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
+     .write.mode("errorifexists").parquet(f"{root}/{MANIFEST}"))
+    return read_star(spark, root)
 
 
 def country_paths(star: Star) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql.utils import AnalysisException
 
 from arribo.operators.feed_audit import high_water_marks
 from arribo.operators.quality import record_outcome
-from arribo.schema import FEED_KEY
+from arribo.schema import ARRIVAL_FEED, FEED_KEY
+from arribo.session import stage, staging_scope
 from arribo.sources.feed import stream_feed
 
 FEED_COLUMNS = ["src_ord", "pais", "total", "aerea", "maritima", "region", "continente", "anio",
@@ -127,43 +128,62 @@ def totals_from_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_row_quarantine(spark: SparkSession, source_dir: str, out_dir: str,
                         delay_seconds: int = 3600, files_per_trigger: int | None = None) -> DataFrame:
-    """Routes records that arrive behind a send-time watermark to a
-    quarantine instead of the live table.
+    """Diverts records that arrive behind a send-time watermark into a
+    quarantine instead of the live totals.
 
     The watermark of a record is the latest ``sent_at`` among records that
     arrived before it (earlier micro-batches, and lower ``src_ord`` in its
-    own batch) minus ``delay_seconds``.  Each epoch writes its live rows, its
-    quarantined rows and its send-time high-water mark; the next epoch reads
-    the mark back.  ``src_ord, sent_at, watermark, routed``.
+    own batch) minus ``delay_seconds``.  Redelivered copies count once.  Each
+    epoch writes its late records whole, the totals that its live records
+    add (see :func:`live_totals`), and its send-time high-water mark, which
+    the next epoch reads back.  Returns the quarantine: the feed columns and
+    ``watermark``.
     """
+    for k, v in STATE_CONF.items():
+        spark.conf.set(k, v)
     marks = f"{out_dir}/_marks"
     delay = F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
 
     def route(batch: DataFrame, epoch: int):
-        bs = batch.sparkSession
-        prev = _read_or_empty(bs, marks, "epoch long, mark timestamp")
+        with staging_scope(batch.sparkSession):
+            divert(stage(batch, "arrived"), epoch)
+
+    def divert(recs: DataFrame, epoch: int):
+        prev = _read_or_empty(recs.sparkSession, marks, "epoch long, mark timestamp")
         if "epoch" in prev.columns:
             prev = prev.filter(F.col("epoch") < epoch)
         carried = prev.agg(F.max("mark").alias("carried"))
-        recs = batch.select("src_ord", "sent_at").distinct()
-        hw = high_water_marks(recs).crossJoin(carried)
-        hw = hw.withColumn("high_water", F.greatest("high_water", "carried")) \
-            .withColumn("watermark", F.col("high_water") - delay)
-        routed = hw.select("src_ord", "sent_at", "watermark", F.when(
-            F.coalesce(F.col("sent_at") < F.col("watermark"), F.lit(False)), F.lit("quarantine"))
-            .otherwise(F.lit("live")).alias("routed"))
-        routed.write.mode("overwrite").parquet(f"{out_dir}/routed/epoch={epoch}")
+        routed = (high_water_marks(recs).crossJoin(carried)
+                  .withColumn("watermark", F.greatest("high_water", "carried") - delay)
+                  .withColumn("late", F.coalesce(F.col("sent_at") < F.col("watermark"), F.lit(False))))
+        (routed.filter("late").select(*recs.columns, "watermark")
+         .write.mode("overwrite").parquet(f"{out_dir}/quarantine/epoch={epoch}"))
+        (routed.filter(~F.col("late") & record_outcome().isNull()).groupBy("continente", "anio")
+         .agg(F.sum(F.col("aerea").cast("long")).alias("aerea"), F.sum(F.col("maritima").cast("long")).alias("maritima"),
+              F.count(F.lit(1)).alias("records"))
+         .write.mode("overwrite").parquet(f"{out_dir}/live/epoch={epoch}"))
         (recs.agg(F.max("sent_at").alias("m")).crossJoin(carried)
          .select(F.greatest("m", "carried").alias("mark"))
          .write.mode("overwrite").parquet(f"{marks}/epoch={epoch}"))
 
-    s = stream_feed(spark, source_dir, files_per_trigger)
+    s = stream_feed(spark, source_dir, files_per_trigger).dropDuplicates(["src_ord"])
     _run(s.writeStream.foreachBatch(route), f"{out_dir}/_checkpoint")
-    out = _read_or_empty(spark, f"{out_dir}/routed",
-                         "src_ord long, sent_at timestamp, watermark timestamp, routed string")
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ARRIVAL_FEED.fields)
+    out = _read_or_empty(spark, f"{out_dir}/quarantine", fields + ", watermark timestamp")
     return out.drop("epoch") if "epoch" in out.columns else out
 
 
+def live_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Totals of the records that :func:`late_row_quarantine` let through and
+    that pass the record checks: ``continente, anio, total_aerea,
+    total_maritima, records``."""
+    added = _read_or_empty(spark, f"{out_dir}/live",
+                           "continente string, anio long, aerea long, maritima long, records long")
+    return added.groupBy("continente", "anio").agg(
+        F.sum("aerea").alias("total_aerea"), F.sum("maritima").alias("total_maritima"),
+        F.sum("records").alias("records"))
+
+
 # --- reference SQL (DuckDB) of the final results, over the feed as a view ---
 
 DISTINCT_RECORDS_SQL = """

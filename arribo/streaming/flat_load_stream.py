@@ -10,7 +10,8 @@ per natural key, the lowest checked record seen so far:
   key is the minimum over all epochs, so nothing is ever rewritten.
 * ``members/<level>/epoch=<e>``: continents, regions, countries and years
   first named by a winner in epoch ``e``, with ids after those issued before.
-* ``quarantine/epoch=<e>``: records rejected in epoch ``e`` with their outcome.
+* ``quarantine/epoch=<e>``: feed rows rejected in epoch ``e`` with their outcome, and
+  earlier winners that a lower record displaced.
 
 Every epoch writes only its own ``epoch=<e>`` folders (replaced if the epoch
 is replayed after a failure), and reads earlier epochs only, so a restart
@@ -23,17 +24,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arribo.operators.dimensions import NewMembers, plan_members, stored_path_ids
-from arribo.operators.load import FEED_VALUES, collapse_copies
+from arribo.operators.load import FEED_VALUES, collapse_copies, expand_copies
 from arribo.operators.quality import DUPLICATE_KEY, with_checks
 from arribo.schema import FEED_KEY, PATH
-from arribo.session import staging_scope
+from arribo.session import stage, staging_scope
 from arribo.sources.feed import stream_feed
 from arribo.sources.warehouse import Star
 from arribo.streaming.feed_stream import _read_or_empty, _run
 
 WINNER = "w"
 CHANGE_SCHEMA = ("continente string, region string, pais string, anio long, "
-                 "w struct<src_ord:long,aerea:int,maritima:int>")
+                 "w struct<src_ord:long,aerea:int,maritima:int,total:int,sent_at:timestamp>")
 
 
 def _before(df: DataFrame, epoch: int) -> DataFrame:
@@ -101,21 +102,22 @@ def stream_flat_load(base: Star, source_dir: str, out_dir: str,
             "src_ord", *FEED_VALUES, F.lit(DUPLICATE_KEY).alias("outcome"), "copies")
         cand = valid.filter(F.col("stored").isNull())
         best = cand.groupBy(*FEED_KEY).agg(
-            F.min(F.struct("src_ord", "aerea", "maritima")).alias("bw"))
+            F.min(F.struct("src_ord", "aerea", "maritima", "total", "sent_at")).alias("bw"))
         prev = current_winners(spark, out_dir, epoch).join(best.select(*FEED_KEY), FEED_KEY, "left_semi")
-        merged = best.join(prev, FEED_KEY, "left")
-        changed = merged.filter(F.col(WINNER).isNull() | (F.col("bw.src_ord") < F.col("w.src_ord")))
+        merged = stage(best.join(prev, FEED_KEY, "left").withColumn(
+            "wins", F.col(WINNER).isNull() | (F.col("bw.src_ord") < F.col("w.src_ord"))), "winners")
+        changed = merged.filter("wins")
         changed.select(*FEED_KEY, F.col("bw").alias(WINNER)).write.mode("overwrite") \
             .parquet(f"{out_dir}/changes/epoch={epoch}")
-        losers = (cand.join(merged, FEED_KEY)
-                  .filter(F.col("src_ord") != F.least(F.col("bw.src_ord"),
-                                                      F.coalesce(F.col("w.src_ord"), F.col("bw.src_ord"))))
-                  .select("src_ord", *FEED_VALUES, F.lit(DUPLICATE_KEY).alias("outcome"), "copies"))
-        extra_copies = (cand.filter(F.col("copies") > 1)
-                        .select("src_ord", *FEED_VALUES, F.lit(DUPLICATE_KEY).alias("outcome"),
-                                (F.col("copies") - 1).alias("copies")))
-        rejected.unionByName(dup_stored).unionByName(losers).unionByName(extra_copies) \
-            .write.mode("overwrite").parquet(f"{out_dir}/quarantine/epoch={epoch}")
+        # Of all copies of a key's records one row is the fact; it stays out of the quarantine
+        # until a lower record displaces it.
+        spare = F.when(F.col("wins") & (F.col("src_ord") == F.col("bw.src_ord")), 1).otherwise(0)
+        repeated = cand.join(merged, FEED_KEY).select(
+            "src_ord", *FEED_VALUES, F.lit(DUPLICATE_KEY).alias("outcome"), (F.col("copies") - spare).alias("copies"))
+        displaced = changed.filter(F.col(WINNER).isNotNull()).select(*FEED_KEY, "w.*").select(
+            "src_ord", *FEED_VALUES, F.lit(DUPLICATE_KEY).alias("outcome"), F.lit(1).cast("long").alias("copies"))
+        expand_copies(rejected.unionByName(dup_stored).unionByName(repeated).unionByName(displaced)) \
+            .drop("_copy", "copies").write.mode("overwrite").parquet(f"{out_dir}/quarantine/epoch={epoch}")
         # members first named by this epoch's winners
         so_far = stream_star(base, out_dir, epoch)
         won = changed.select(*FEED_KEY, F.col("bw.src_ord").alias("src_ord"))

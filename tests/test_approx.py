@@ -5,11 +5,11 @@ from collections import defaultdict
 
 from arribo.operators import approx
 from arribo.sources.feed import read_feed
-from arribo.sources.warehouse import country_continent, read_star
+from arribo.sources.warehouse import country_continent, star_from_tables
 
 
 def _facts(spark, folder):
-    star = read_star(spark, folder)
+    star = star_from_tables(spark, folder)
     cc = {r["idpais"]: r["idcont"] for r in country_continent(star).collect()}
     return star, [(r["idpais"], r["anio"], r["aerea"] + r["maritima"], cc.get(r["idpais"]))
                   for r in star.facts.collect()]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from arribo.operators import load
 from arribo.plans.batches import resumable_load
 from arribo.sources.feed import read_feed
-from arribo.sources.warehouse import read_star
+from arribo.sources.warehouse import star_from_tables
 
 
 class Stop(Exception):
@@ -14,7 +14,7 @@ class Stop(Exception):
 
 
 def test_resume_after_a_stop_equals_one_load(spark, small_dir, out_dir):
-    star = read_star(spark, small_dir)
+    star = star_from_tables(spark, small_dir)
     feed = read_feed(spark, f"{small_dir}/arrival_feed.parquet")
     one = load.load_flat(star, feed, out_dir + "/one").outcomes
     want = sorted(tuple(r) for r in one.select("src_ord", "outcome", "idpais").collect())

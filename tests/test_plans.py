@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from arribo.operators import analytics, dimensions, feed_audit, load, report
 from arribo.plans.batches import kth_smallest
 from arribo.sources.feed import read_feed
-from arribo.sources.warehouse import read_star, write_star
+from arribo.sources.warehouse import star_from_tables, write_star
 
 
 def _plan(df):
@@ -15,7 +15,7 @@ def _plan(df):
 
 
 def test_core_plans_have_no_python(spark, small_dir):
-    star = read_star(spark, small_dir)
+    star = star_from_tables(spark, small_dir)
     feed = read_feed(spark, f"{small_dir}/arrival_feed.parquet")
     for df in (report.consolidated_report(star, 40), report.continent_year_summary(star),
                load.judge_records(star, feed), dimensions.flat_view(star),
@@ -25,7 +25,7 @@ def test_core_plans_have_no_python(spark, small_dir):
 
 
 def test_top_k_limits_groups_before_the_shuffle(spark, small_dir):
-    df = analytics.top_countries_per_continent_year(read_star(spark, small_dir), 3)
+    df = analytics.top_countries_per_continent_year(star_from_tables(spark, small_dir), 3)
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         assert "WindowGroupLimit" in _plan(df)
@@ -34,15 +34,15 @@ def test_top_k_limits_groups_before_the_shuffle(spark, small_dir):
 
 
 def test_one_year_read_touches_only_that_year(spark, small_dir, out_dir):
-    written = write_star(read_star(spark, small_dir), out_dir + "/star")
+    written = write_star(star_from_tables(spark, small_dir), out_dir + "/star")
     one = written.facts.filter(F.col("anio") == 2001)
     scan = [line for line in _plan(one).splitlines() if "FileScan parquet" in line][0]
     assert "PartitionFilters: [isnotnull(anio" in scan and "= 2001)]" in scan
-    assert one.count() == read_star(spark, small_dir).facts.filter("anio = 2001").count()
+    assert one.count() == star_from_tables(spark, small_dir).facts.filter("anio = 2001").count()
 
 
 def test_year_window_filter_reaches_the_scan(spark, small_dir, out_dir):
-    written = write_star(read_star(spark, small_dir), out_dir + "/star")
+    written = write_star(star_from_tables(spark, small_dir), out_dir + "/star")
     p = _plan(report.first_years(written, 40))
     scan = [line for line in p.splitlines() if "FileScan parquet" in line][0]
     assert "PartitionFilters: [isnotnull(anio" in scan and "< 1910)]" in scan

@@ -60,11 +60,12 @@ def test_hourly_counts_cover_each_record_once(spark, source, out_dir):
     assert got == {(10, "valid"): 4, (13, "valid"): 2, (14, "negative_count"): 1}
 
 
-def test_late_rows_go_to_quarantine(spark, source, out_dir):
-    out = feed_stream.late_row_quarantine(spark, source, out_dir + "/late", 3600, 1)
-    routed = {r["src_ord"]: r["routed"] for r in out.collect()}
-    assert routed[8] == "quarantine"
-    assert all(v == "live" for k, v in routed.items() if k != 8)
+def test_late_rows_go_to_quarantine_whole(spark, source, out_dir):
+    late = feed_stream.late_row_quarantine(spark, source, out_dir + "/late", 3600, 1)
+    row, = late.drop("watermark").collect()
+    assert tuple(row) == FILES[2][0]
+    totals = sorted(tuple(r) for r in feed_stream.live_totals(spark, out_dir + "/late").collect())
+    assert totals == [("America", 2000, 3, 4, 2), ("America", 2001, 7, 9, 2), ("Europa", 1900, 0, 1, 1)]
 
 
 def test_stream_load_equals_batch_load(spark, source, out_dir):
@@ -76,3 +77,19 @@ def test_stream_load_equals_batch_load(spark, source, out_dir):
     assert sorted(r["src_ord"] for r in got.collect()) == sorted(acc)
     again = stream_flat_load(base, source, out_dir + "/sload", files_per_trigger=1)
     assert again.count() == len(acc)
+
+
+def test_stream_quarantine_equals_batch_quarantine(spark, out_dir):
+    """With a displaced winner, a winner's copy that arrives later, and a loser sent three times."""
+    record = lambda k, air: (k, "Peru", air, air, 0, "Sur", "America", 2000, T0 + timedelta(minutes=k))
+    files = [[record(5, 1), record(9, 2), record(9, 2), record(9, 2)], [record(5, 1), record(3, 4)],
+             [record(3, 4), record(7, 6)]]
+    for rows in files:
+        spark.createDataFrame(rows, ARRIVAL_FEED).coalesce(1).write.mode("append").parquet(out_dir + "/in")
+    base = empty_star(spark)
+    facts = stream_flat_load(base, out_dir + "/in", out_dir + "/stream", files_per_trigger=1)
+    feed = spark.createDataFrame([r for rows in files for r in rows], ARRIVAL_FEED)
+    batch = load.load_flat(base, feed, out_dir + "/batch")
+    assert [(r.src_ord, r.aerea) for r in facts.collect()] == [(3, 4)]
+    order = lambda df: sorted((r.src_ord, r.aerea, r.outcome) for r in df.collect())
+    assert order(spark.read.parquet(out_dir + "/stream/quarantine")) == order(batch.quarantine)
