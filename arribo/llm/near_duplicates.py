@@ -7,10 +7,14 @@ came first, and a shingle stops once its next arrival is later than all
 registers.  Two texts agree in a register with their probability Jaccard
 similarity.  Registers are banded, and texts that share a band are candidates.
 
-Within a band, each text is compared with a few *central* texts only (those
-that share most bands with others), never with all, so a group of copies costs
-work in proportion to its size.  Candidates are verified on the exact Jaccard
-similarity of their shingle sets, and linked texts form one class.
+Candidates are verified on the exact Jaccard similarity of their shingle sets,
+and linked texts form one class.  Texts of a band are never all compared with
+each other, as a group of copies may hold a large part of the corpus.  A text's
+*weight* is the number of texts it meets over all bands, which is highest in the
+middle of a group.  First each text is compared with one hub, the heaviest text
+of a band, which gathers most near copies at a cost in proportion to their
+number.  Then texts that share a band but no group are compared with the band's
+heaviest texts.
 
 Defined cases: equal texts are always one class.  Null texts and texts without
 a word are copies of nothing and stand alone.  A text of fewer than five words
@@ -36,8 +40,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 24, 5
 REGISTERS = BANDS * BAND_ROWS
-#: Central texts of a band that every other text of the band is compared with.
-CENTRES = 4
+#: Central texts of a band that its texts of other groups are compared with.
+CENTRES = 16
 _SHINGLE_BITS = 40
 
 
@@ -123,18 +127,42 @@ def _row_key(doc_id: str, text: str) -> Column:
                                F.coalesce(F.md5(F.col(text)), F.lit("-"))))
 
 
-def _candidates(rows: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of texts to verify, from ``(band, digest)`` rows."""
-    shared = stage(rows.join(rows.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"), "band"),
-                   "bands")
-    weight = shared.groupBy("digest").agg(F.sum("size").alias("weight"))
-    centres = (shared.join(weight, "digest")
-               .groupBy("band", F.pmod(F.hash("digest"), F.lit(CENTRES)).alias("part"))
-               .agg(F.max(F.struct("weight", "digest"))["digest"].alias("centre")))
-    return (shared.join(centres, "band").where("digest != centre")
+def _nearest_hubs(shared: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)``: each text and the hub it shares most bands with.
+
+    A band's hub is its text of the highest weight.
+    """
+    hubs = shared.groupBy("band").agg(F.max(F.struct("weight", "digest"))["digest"].alias("hub"))
+    return (shared.join(hubs, "band").where("digest != hub")
+            .groupBy("digest", "hub").agg(F.count("*").alias("bands"))
+            .groupBy(F.col("digest").alias("a")).agg(F.max(F.struct("bands", "hub"))["hub"].alias("b")))
+
+
+def _across(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of a text and a central text of a band they share, not in one group yet."""
+    held = (shared.join(groups, "digest", "left")
+            .select("band", "digest", "weight", F.coalesce("component", "digest").alias("group")))
+    split = held.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+    held = held.join(split.select("band"), "band")
+    centres = (held.groupBy("band", F.pmod(F.hash("digest"), F.lit(CENTRES)).alias("part"))
+               .agg(F.max(F.struct("weight", "digest", "group")).alias("centre"))
+               .select("band", F.col("centre.digest").alias("centre"), F.col("centre.group").alias("centre_group")))
+    return (held.join(centres, "band").where("group != centre_group")
             .select(F.least("digest", "centre").alias("a"), F.greatest("digest", "centre").alias("b")).distinct())
 
 
+def _linked(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose texts are similar; ``texts`` has ``digest`` and ``text``, copies included."""
+    pairs = stage(pairs, "pairs")
+    wanted = pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct()
+    # Beyond small corpora these are too many to broadcast; sorted joins keep memory and plan the same at every size.
+    needed = stage(texts.join(wanted.hint("merge"), "digest", "left_semi")
+                   .groupBy("digest").agg(F.first("text").alias("text")), "texts")
+    return stage(pairs.join(needed.select(F.col("digest").alias("a"), F.col("text").alias("text_a")), "a")
+                 .join(needed.select(F.col("digest").alias("b"), F.col("text").alias("text_b")), "b")
+                 .where(jaccard("text_a", "text_b") >= similarity).select("a", "b"), "links")
+
+
 def classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             similarity: float = SIMILARITY) -> DataFrame:
     """One row per document: ``doc_id``, ``row_key`` (id and text), ``class_key``."""
@@ -143,14 +171,14 @@ def classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         "doc_id", _row_key("doc_id", "text").alias("row_key"), _digest(F.col("text")).alias("digest"),
         band_keys("text").alias("bands")), "members")
     rows = members.select("digest", F.explode("bands").alias("band")).distinct()
-    pairs = stage(_candidates(rows), "pairs")
-    wanted = pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct()
-    # Beyond small corpora these are too many to broadcast; sorted joins keep memory and plan the same at every size.
-    needed = stage(texts.select(_digest(F.col("text")).alias("digest"), "text").join(wanted.hint("merge"), "digest", "left_semi")
-                   .groupBy("digest").agg(F.first("text").alias("text")), "texts")
-    links = (pairs.join(needed.select(F.col("digest").alias("a"), F.col("text").alias("text_a")), "a")
-             .join(needed.select(F.col("digest").alias("b"), F.col("text").alias("text_b")), "b")
-             .where(jaccard("text_a", "text_b") >= similarity).select("a", "b"))
+    sizes = rows.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    shared = rows.join(sizes, "band")
+    weights = shared.groupBy("digest").agg(F.sum("size").alias("weight"))
+    shared = stage(shared.join(weights, "digest").select("band", "digest", "weight"), "bands")
+    texts = texts.select(_digest(F.col("text")).alias("digest"), "text")
+    links = _linked(_nearest_hubs(shared), texts, similarity)
+    groups = connected_components(links).select(F.col("node").alias("digest"), "component")
+    links = links.union(_linked(_across(shared, groups), texts, similarity))
     groups = connected_components(links).select(F.col("node").alias("digest"), "component")
     return (members.select("doc_id", "row_key", "digest", (F.size("bands") > 0).alias("worded"))
             .join(groups, "digest", "left")
