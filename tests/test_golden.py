@@ -177,3 +177,10 @@ def test_second_load_appends_a_fact_segment(spark, loaded, out_dir):
     assert res.star.fact_segments[:-1] == loaded.star.fact_segments
     assert res.star.facts.count() == 8
     assert rows(res.star.pais.filter("nombre = 'Nuevo'"), "id", "idregion") == [(6, 1)]
+
+
+def test_strict_load_writes_a_clean_feed_whole(spark, loaded, out_dir):
+    strict = load.load_flat(empty(spark), feed(spark, GOLDEN), out_dir + "/strict", on_error="fail")
+    for name, table in strict.star.tables().items():
+        assert rows(table, *table.columns) == rows(loaded.star.tables()[name], *table.columns), name
+    assert rows(strict.warnings, "src_ord", "supplied", "corrected") == [(3, 99, 10)]
