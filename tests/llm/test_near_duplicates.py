@@ -64,6 +64,29 @@ def test_classes_equal_brute_force(spark, texts):
     assert all(r.class_size == sum(x.class_id == r.class_id for x in found) for r in found)
 
 
+def test_near_copies_among_texts_that_share_a_passage(spark):
+    passage = text(1, 164)
+    rows = [f"{passage} {text(1000 + k, 6)} {text(10_000 + 2 * k + side, 18)}" for k in range(300) for side in (0, 1)]
+    docs = spark.createDataFrame([(k, t, "x", 1) for k, t in enumerate(rows)], SCHEMA)
+    found = near_duplicates.label(docs).orderBy("doc_id").collect()
+    assert [r.class_id for r in found] == brute_force(rows) == [k - k % 2 for k in range(600)]
+
+
+def test_similar_sets_share_a_rare_key():
+    draw = np.random.default_rng(0)
+    loads = draw.integers(2, 9, 64)
+    for size in (1, 2, 5, 40, 300):
+        for _ in range(60):
+            base = np.unique(draw.integers(0, 1 << 62, size, dtype=np.uint64))
+            drop, add = draw.integers(0, len(base) // 5 + 1), draw.integers(0, len(base) // 5 + 1)
+            other = np.unique(np.concatenate((base[drop:], draw.integers(0, 1 << 62, add, dtype=np.uint64))))
+            common = len(np.intersect1d(base, other))
+            if common >= 0.8 * (len(base) + len(other) - common):
+                small, large = sorted((base, other), key=len)
+                (a, is_small, _), (b, is_other, _) = (near_duplicates.rare_keys(x, loads, 0.8) for x in (small, large))
+                assert np.intersect1d(a[is_small], b[~is_other]).size
+
+
 def test_one_row_of_each_class_stays(spark, texts):
     docs = spark.createDataFrame([(k, t, "x", 1) for k, t in enumerate(texts)], SCHEMA)
     kept = near_duplicates.keep_one(docs)
