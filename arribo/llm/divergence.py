@@ -1,7 +1,7 @@
 """Quality rules for texts: repetition counts and distribution divergence.
 
 Two histograms of each whole text, one over character classes and one over
-common function words, are compared with references by Jensen-Shannon
+common function words and all others, are compared with references by Jensen-Shannon
 distance.  The references are the summed histograms of all texts of a language
 that pass the base rules, plus one over all languages; a text is held against
 the nearest of them, so a wrong language label costs nothing.  A histogram with
@@ -27,9 +27,11 @@ MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
 SYMBOLS = "#*$%&|<>"
 #: Entries that a histogram needs to be judged.
-MIN_CHARACTERS, MIN_COMMON_WORDS = 200, 40
+MIN_CHARACTERS, MIN_JUDGED_WORDS = 200, 40
 #: Largest Jensen-Shannon distance (0 to 1) of a text that is kept.
-MAX_CHARACTER_DISTANCE, MAX_WORD_DISTANCE = 0.3, 0.75
+MAX_CHARACTER_DISTANCE, MAX_WORD_DISTANCE = 0.3, 0.315
+#: The word distance of clean texts falls with their length: the bound is at most the first plus the second by the root of the words.
+LONG_WORD_DISTANCE, SHORT_WORD_DISTANCE = 0.15, 1.3
 # Character classes, besides white space and all others.
 CHARACTER_CLASSES = {"upper": r"\p{Lu}", "lower": r"\p{Ll}", "digit": r"\p{Nd}", "symbol": r"[#*$%&|<>]",
                      "punctuation": r"[\p{P}&&[^#*%&]]"}
@@ -81,8 +83,8 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         F.concat("__classes", F.array(
             F.col("__chars") - F.col("word_chars"),
             F.col("word_chars") - F.aggregate("__classes", F.lit(0), lambda a, b: a + b))).alias("characters"),
-        F.transform(F.array(*map(F.lit, COMMON_WORDS)),
-                    lambda c: F.size(F.filter("__common", lambda w: w == c))).alias("common"))
+        F.concat(F.transform(F.array(*map(F.lit, COMMON_WORDS)), lambda c: F.size(F.filter("__common", lambda w: w == c))),
+                 F.array(F.size("__words") - F.size("__common"))).alias("common"))
 
 
 def _shares(histogram: Column) -> Column:
@@ -100,7 +102,7 @@ def jensen_shannon(p: Column, q: Column) -> Column:
 
 def references(measured: DataFrame, lang: str = "lang") -> DataFrame:
     """One row: ``refs``, the shares of both histograms per language and over all texts."""
-    classes, words = len(CHARACTER_CLASSES) + 2, len(COMMON_WORDS)
+    classes, words = len(CHARACTER_CLASSES) + 2, len(COMMON_WORDS) + 1
     summed = measured.where("NOT base_failed").rollup(lang).agg(
         F.array(*(F.sum(F.col("characters")[k]) for k in range(classes))).alias("c"),
         F.array(*(F.sum(F.col("common")[k]) for k in range(words))).alias("w"))
@@ -115,13 +117,13 @@ def judge(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     measured = stage(measure(docs, text).drop(text).withColumn("base_failed", failed), "measured")
     nearest = lambda own, name: F.array_min(F.transform(
         "refs", lambda r: jensen_shannon(_shares(F.col(own)), r[name])))
-    far = lambda own, least, distance, most: (
-        F.aggregate(own, F.lit(0).cast("long"), lambda a, b: a + b) >= least) & (F.col(distance) > most)
+    characters = F.aggregate("characters", F.lit(0).cast("long"), lambda a, b: a + b)
+    most_words = F.least(F.lit(MAX_WORD_DISTANCE), LONG_WORD_DISTANCE + SHORT_WORD_DISTANCE / F.sqrt("n_words"))
     # The references are one row with an entry per language.
     return (measured.crossJoin(F.broadcast(references(measured, lang)))
             .withColumn("character_distance", nearest("characters", "characters"))
             .withColumn("word_distance", nearest("common", "common")).drop("refs")
             .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(
-                far("characters", MIN_CHARACTERS, "character_distance", MAX_CHARACTER_DISTANCE)
-                | far("common", MIN_COMMON_WORDS, "word_distance", MAX_WORD_DISTANCE), F.lit(False)))
+                (characters >= MIN_CHARACTERS) & (F.col("character_distance") > MAX_CHARACTER_DISTANCE)
+                | (F.col("n_words") >= MIN_JUDGED_WORDS) & (F.col("word_distance") > most_words), F.lit(False)))
             .drop("characters", "common"))
