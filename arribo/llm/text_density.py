@@ -3,9 +3,10 @@
 Every element gets its characters per tag, adjusted for links: text outside
 links raises the density, link text and link tags lower it.  The element whose
 children have the largest sum of densities holds the main text.  The lowest
-density on the path from it up to the body is the page's threshold; from there
-the choice widens to the enclosing article, if the page marks one that reaches
-the threshold.
+density on the path from it up to the body is the page's threshold.  If the page
+marks an article around it, the main text is every article that reaches the
+threshold.  Otherwise the way goes down from the body, and every branch that
+reaches the threshold adds its own element with the largest sum.
 
 Parts that the page itself names as something else (menus, headers, footers,
 sidebars, notices, adverts, forms, comments, scripts) are taken out first.
@@ -43,6 +44,7 @@ FURNITURE = re.compile(
 # Names that only say what stands elsewhere on the page, such as "has-sidebar".
 _ABOUT = re.compile(r"\b(?:has|no|with|without)-[\w-]+", re.I)
 MAIN = frozenset(("article", "main"))
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Opening one of these ends an open element of the second set, up to the nearest of the third.
 _BLOCKS = frozenset("address article aside blockquote center div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 "
                     "header hr main nav ol p pre section table ul".split())
@@ -134,27 +136,42 @@ def _measure(elements: list[Element]) -> None:
             e.density = e.chars / tags * math.log(max(e.chars / links * tags / link_tags, 1)) / math.log(base + 1)
 
 
-def _main_element(elements: list[Element]) -> Element:
-    def children(e: Element) -> float:
-        return sum(x.density for x in e.content if isinstance(x, Element))
-
-    best = max(elements, key=children)
-    path = [best]
+def _main_elements(elements: list[Element]) -> set[Element]:
+    """The elements that hold the main text; some may lie in others."""
+    sums = {e: sum(x.density for x in e.content if isinstance(x, Element)) for e in elements}
+    # The element of the largest sum in each subtree; children follow their parents in the list.
+    best = {e: e for e in elements}
+    for e in reversed(elements[1:]):
+        if sums[best[e]] >= sums[best[e.parent]] and sums[best[e]] > sums[e.parent]:
+            best[e.parent] = best[e]
+    path = [best[elements[0]]]
     while path[-1].parent is not None:
         path.append(path[-1].parent)
     threshold = min(e.density for e in path)
-    return next((e for e in reversed(path) if e.tag in MAIN and e.density >= threshold), best)
+    if any(e.tag in MAIN for e in path):
+        return {e for e in elements if e.tag in MAIN and e.chars and e.density >= threshold}
+    found, todo = set(), [elements[0]]
+    while todo:
+        at = todo.pop()
+        found.add(best[at])
+        # A heading is too short to reach the threshold, but belongs to the text beside it.
+        found.update(x for x in at.content if isinstance(x, Element) and x.tag in _HEADINGS and 2 * x.link_chars <= x.chars)
+        todo += [x for x in at.content if isinstance(x, Element) and x.chars and x.density >= threshold]
+    return found
 
 
-def _collect(top: Element) -> str:
-    parts, todo = [], [top]
+def _collect(top: Element, wanted: set[Element]) -> str:
+    """The text of the wanted elements, in page order."""
+    parts, todo = [], [(top, False)]
     while todo:
-        at = todo.pop()
+        at, inside = todo.pop()
         if isinstance(at, str):
-            parts.append(at)
+            if inside:
+                parts.append(at)
         elif not at.silent:
-            gap = [] if at.tag in INLINE else [" "]
-            todo += [*gap, *reversed(at.content), *gap]
+            inside = inside or at in wanted
+            gap = [] if at.tag in INLINE else [(" ", True)]
+            todo += [*gap, *((x, inside) for x in reversed(at.content)), *gap]
     return " ".join("".join(parts).split())
 
 
@@ -164,7 +181,7 @@ def main_text(html: str | None) -> str:
     tree.feed(html or "")
     tree.close()
     _measure(tree.elements)
-    return _collect(_main_element(tree.elements))
+    return _collect(tree.root, _main_elements(tree.elements))
 
 
 @F.arrow_udf(StringType())

@@ -31,6 +31,13 @@ def test_densest_part_without_an_article_element():
     assert main_text(page(body)) == " ".join([PROSE] * 3)
 
 
+def test_all_sections_without_an_article_element():
+    long = " ".join([PROSE] * 7)
+    section = f"<section><p>{long}</p><p>{long}</p><p>{long}</p></section>"
+    assert main_text(page(f"<h1>A heading of the page</h1>{section}{section}")) == " ".join(
+        ["A heading of the page", *[long] * 6])
+
+
 def test_white_space_references_and_unclosed_tags():
     body = "<article><p>a &amp;\n  b&#33; <b>c</b>d<br>e<p>f<ul><li>g<li>h</ul></article>"
     assert main_text(page(body)) == "a & b! cd e f g h"
