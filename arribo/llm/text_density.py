@@ -44,6 +44,8 @@ FURNITURE = re.compile(
 # Names that only say what stands elsewhere on the page, such as "has-sidebar".
 _ABOUT = re.compile(r"\b(?:has|no|with|without)-[\w-]+", re.I)
 MAIN = frozenset(("article", "main"))
+# Elements that may stand in a head; any other ends it.
+_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Opening one of these ends an open element of the second set, up to the nearest of the third.
 _BLOCKS = frozenset("address article aside blockquote center div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 "
@@ -75,6 +77,8 @@ class _Tree(HTMLParser):
         self.elements = [self.root]
 
     def handle_starttag(self, tag, attrs):
+        if tag not in _HEAD and tag != "html":
+            self._end_head()
         if tag in ("html", "body"):
             return
         ended, within = _ENDS.get(tag, ((), ()))
@@ -94,6 +98,16 @@ class _Tree(HTMLParser):
         if tag not in VOID:
             self.open = new
 
+    def _end_head(self) -> None:
+        at = self.open
+        while at is not None and at.tag != "head":
+            # What stands in a noscript or template doesn't end the head around it.
+            if at.tag in ("noscript", "template"):
+                return
+            at = at.parent
+        if at is not None:
+            self.open = at.parent
+
     def _in_main(self) -> bool:
         at = self.open
         while at is not None and at.tag not in MAIN:
@@ -111,6 +125,8 @@ class _Tree(HTMLParser):
             self.open = at.parent
 
     def handle_data(self, data):
+        if self.open.tag == "head" and data.strip():
+            self._end_head()
         if not self.open.silent:
             self.open.content.append(data)
 

@@ -38,6 +38,13 @@ def test_all_sections_without_an_article_element():
         ["A heading of the page", *[long] * 6])
 
 
+@pytest.mark.parametrize("start", ["<body>", "", "<body><div>"])
+def test_head_without_an_end_tag(start):
+    head = "<html><head><meta charset=utf-8><title>Title</title><script>x</script>"
+    assert main_text(f"{head}{start}<p>{PROSE}</p><p>{PROSE}</p>") == f"{PROSE} {PROSE}"
+    assert main_text(f"{head}{start}{PROSE}") == PROSE
+
+
 def test_white_space_references_and_unclosed_tags():
     body = "<article><p>a &amp;\n  b&#33; <b>c</b>d<br>e<p>f<ul><li>g<li>h</ul></article>"
     assert main_text(page(body)) == "a & b! cd e f g h"
