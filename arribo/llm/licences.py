@@ -12,6 +12,8 @@ reported under the first name.  Other columns may have any name.
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,23 +47,88 @@ ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUT
 DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS,
 WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE
 USE OR PERFORMANCE OF THIS SOFTWARE."""
-#: Known texts by licence: full licences and the notices that name one.
-KNOWN = (
-    ("MIT", MIT), ("MIT", "MIT License\n" + MIT), ("MIT", "The MIT License (MIT)\n" + MIT),
-    ("MIT", "Released under the MIT License."), ("MIT", "Licensed under the MIT License."),
-    ("MIT", "SPDX-License-Identifier: MIT"),
-    ("ISC", ISC), ("ISC", "ISC License\n" + ISC),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."), ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "Licensed under the GNU General Public License, version 3."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."), ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-)
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+the following conditions are met:
+
+{0}Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+{1}Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+{clause}
+THIS SOFTWARE IS PROVIDED BY THE {holder} "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO,
+THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE
+{liable} BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT
+NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION)
+HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR
+OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+_BSD_HOLDERS = (("COPYRIGHT HOLDERS AND CONTRIBUTORS", "COPYRIGHT HOLDER OR CONTRIBUTORS"),
+                ("COPYRIGHT HOLDERS AND CONTRIBUTORS", "COPYRIGHT OWNER OR CONTRIBUTORS"),
+                ("AUTHOR AND CONTRIBUTORS", "AUTHOR OR CONTRIBUTORS"),
+                ("REGENTS AND CONTRIBUTORS", "REGENTS OR CONTRIBUTORS"))
+_BSD_NAMES = ("the copyright holder", "the University", "the author")
+_FAMILIES = {"GPL": "GNU General Public License", "LGPL": "GNU Lesser General Public License",
+             "AGPL": "GNU Affero General Public License", "GFDL": "GNU Free Documentation License",
+             "MPL": "Mozilla Public License", "Apache": "Apache License", "EPL": "Eclipse Public License"}
+_VERSIONS = {"GPL": ("1.0", "2.0", "3.0"), "LGPL": ("2.0", "2.1", "3.0"), "AGPL": ("3.0",), "GFDL": ("1.2", "1.3"),
+             "MPL": ("1.1", "2.0"), "Apache": ("2.0",), "EPL": ("1.0", "2.0")}
+_CREATIVE = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+             "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+             "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+_NOTICES = tuple(f"{subject}{verb} under {article}{{}}" for subject in ("", "This work is ", "This software is ", "This project is ")
+                 for verb in ("licensed", "released", "distributed", "available") for article in ("", "the ", "a "))
+
+
+def _names() -> list[tuple[str, str]]:
+    """Licences and the names that notices give them."""
+    names = [("MIT", "MIT License"), ("MIT", "MIT"), ("ISC", "ISC License"), ("BSD", "BSD License"), ("BSD", "BSD"),
+             ("CC0-1.0", "CC0"), ("CC0-1.0", "CC0 1.0"), ("CC0-1.0", "CC0 1.0 Universal"), ("Unlicense", "Unlicense")]
+    for n, word in ((2, "Simplified"), (3, "New"), (3, "Modified")):
+        names += [(f"BSD-{n}-Clause", x) for x in (f"BSD {n}-Clause License", f"{n}-Clause BSD License", f"{word} BSD License")]
+    for short, versions in _VERSIONS.items():
+        for version in versions:
+            names += [(f"{short}-{version}", f"{name}{x}{v}{end}")
+                      for name in (short, _FAMILIES[short]) for x in (" ", ", version ", "v", " v")
+                      for v in {version, version.removesuffix(".0")} for end in ("", " License", " or later")]
+    for short, name in _CREATIVE.items():
+        for version in ("2.0", "2.5", "3.0", "4.0"):
+            names += [(f"CC-{short}-{version}", x) for x in (
+                f"CC {short} {version}", f"CC {short} {version} License", f"Creative Commons {name} {version}",
+                f"Creative Commons {name} {version} License", f"Creative Commons {name} {version} International License")]
+        names += [(f"CC-{short}", x) for x in (f"CC {short}", f"Creative Commons {name} License")]
+    return names
+
+
+def _full_texts() -> list[tuple[str, str]]:
+    """Whole licences, with and without the title or the advice at the end that copies leave out."""
+    texts = [(name, title + body) for name, body, titles in (
+        ("MIT", MIT, ("", "MIT License\n", "The MIT License (MIT)\n", "The MIT License\n")),
+        ("ISC", ISC, ("", "ISC License\n"))) for title in titles]
+    for marks in (("", "", ""), ("1. ", "2. ", "3. ")):
+        for holder, liable in _BSD_HOLDERS:
+            body = lambda clause: BSD.format(*marks, clause=clause, holder=holder, liable=liable)
+            texts += [("BSD-2-Clause", title + body("")) for title in ("", "BSD 2-Clause License\n")]
+            texts += [("BSD-3-Clause", title + body(
+                f"{marks[2]}Neither the name of {name} nor the names of its contributors may be used to endorse or "
+                "promote products derived from this software without specific prior written permission."))
+                for name in _BSD_NAMES for title in ("", "BSD 3-Clause License\n")]
+    for file in sorted(files("arribo.llm").joinpath("licence_texts").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        texts += [(name, x) for x in dict.fromkeys((text, terms + end, terms))]
+    return texts
+
+
+def _known() -> list[tuple[str, str]]:
+    """Known texts by licence: full licences and the notices that name one."""
+    names = _names()
+    ids = sorted({name for name, _ in names})
+    return [*_full_texts(), *((name, notice.format(x)) for name, x in names for notice in _NOTICES),
+            *((name, f"SPDX-License-Identifier: {name}{end}") for name in ids for end in ("", "-only", "-or-later"))]
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """The built-in texts as ``(licence, text)``; add rows to scan for more."""
-    return spark.createDataFrame(list(KNOWN), "licence string, text string")
+    return spark.createDataFrame(_known(), "licence string, text string")
 
 
 def _normal_lines(text: Column) -> Column:
