@@ -107,37 +107,41 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang",
                          np.log(prior / max(prior.sum(), 1)))
 
 
-def _score(model: LanguageModel, texts: list[str]) -> tuple[list[str], np.ndarray]:
+def _score(model: LanguageModel, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
     found = [bool(_LETTER.search(t)) for t in texts]
     if not model.languages or not any(found):
-        return [UNKNOWN] * len(texts), np.zeros(len(texts))
+        return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.full(len(texts), -np.inf)
     grams, start, end = _ngrams(texts)
     total = np.tile(model.log_prior, (len(texts), 1))
     for row in grams:
         sums = np.zeros((len(row) + 1, len(model.languages)))
         np.cumsum(model.log_prob[row], axis=0, dtype=np.float64, out=sums[1:])
         total += sums[end] - sums[start]
+    fit = (total - model.log_prior).max(axis=1) / np.maximum(len(ORDERS) * (end - start), 1)
     chance = np.exp(total - total.max(axis=1, keepdims=True))
     chance /= chance.sum(axis=1, keepdims=True)
     best = chance.argmax(axis=1)
     names = [model.languages[k] if f else UNKNOWN for k, f in zip(best, found)]
-    return names, np.where(found, chance[np.arange(len(texts)), best], 0.0)
+    return names, np.where(found, chance[np.arange(len(texts)), best], 0.0), np.where(found, fit, -np.inf)
 
 
 def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> Column:
-    """A struct column (``lang``, ``score``): the likeliest language of the whole
-    text and its posterior probability."""
+    """A struct column (``lang``, ``score``, ``fit``): the likeliest language of the
+    whole text, its posterior probability among the learned ones, and the mean log
+    probability of an n-gram, which is low for texts of any other language."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("lang string, score double")
+    @F.arrow_udf("lang string, score double, fit double")
     def language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in batches:
-            names, scores = [], [np.zeros(0)]
+            names, scores, fits = [], [np.zeros(0)], [np.zeros(0)]
             for texts in _lowered(column):
-                found, score = _score(shared.value, texts)
+                found, score, fit = _score(shared.value, texts)
                 names += found
                 scores.append(score)
+                fits.append(fit)
             yield pa.StructArray.from_arrays(
-                [pa.array(names, pa.string()), pa.array(np.concatenate(scores))], names=["lang", "score"])
+                [pa.array(names, pa.string()), pa.array(np.concatenate(scores)), pa.array(np.concatenate(fits))],
+                names=["lang", "score", "fit"])
 
     return language(F.col(text))
