@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from arribo.llm import (
     divergence, histogram_sort, language_id, licences, near_duplicates, piece_lattice, secret_scan, suffix_search,
-    text_density, token_codes,
+    text_density, token_codes, web_archive,
 )
 from arribo.session import configure, new_output_dir
 
@@ -140,3 +140,13 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.xxhash64("best.ids").alias("ids_hash"), "best.score",
                     F.get("best.others", F.lit(0))["score"].alias("next_score"),
                     F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip")))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archives all web pages as WARC files and reports each record as found
+    again by its URL."""
+    pages = table(spark, tables_dir, "pages")
+    path = new_output_dir(spark, "web-archive")
+    web_archive.write(pages, path)
+    return web_archive.lookup(spark, path, pages.select("url")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
