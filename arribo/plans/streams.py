@@ -1,9 +1,9 @@
-"""Streaming queries over the sample tables.
+"""Streaming jobs that replay a stored feed: ``job(spark, tables_dir)`` -> DataFrame.
 
-A file stream reads a folder, while the sample feed is one Parquet file.
-``land_feed`` therefore writes the feed into a landing folder as several
-files cut by src_ord ranges (arrival order), which the stream then reads one
-file per micro-batch.  The library jobs do all the streaming work.
+A file stream reads a folder in which files arrive, while a stored feed is one
+table.  ``land_feed`` therefore writes the feed into a landing folder, as files
+cut by src_ord ranges (order of arrival), which the stream reads one file per
+micro-batch.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arribo.session import configure, new_output_dir
 from arribo.sources.feed import read_feed
-from arribo.streaming import feed_stream
+from arribo.sources.warehouse import star_from_tables
+from arribo.streaming import feed_stream, flat_load_stream
 
 LANDING_FILES, ROWS_PER_FILE = 4, 500_000
 
@@ -22,7 +23,7 @@ def _files(feed: DataFrame) -> int:
     return max(LANDING_FILES, feed.count() // ROWS_PER_FILE)
 
 
-def _land(spark: SparkSession, sf_dir: str, order: str) -> str:
+def _land(spark: SparkSession, tables_dir: str, order: str) -> str:
     """Writes the feed into a new folder, in files that a stream reads in the given order.
 
     A file stream goes by modification time, and Spark writes files at once,
@@ -30,7 +31,7 @@ def _land(spark: SparkSession, sf_dir: str, order: str) -> str:
     """
     configure(spark)
     landing = new_output_dir(spark, "landing")
-    feed = read_feed(spark, f"{sf_dir.rstrip('/')}/arrival_feed.parquet")
+    feed = read_feed(spark, f"{tables_dir.rstrip('/')}/arrival_feed.parquet")
     feed.repartitionByRange(_files(feed), order).write.parquet(landing)
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(landing)
     fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -42,40 +43,39 @@ def _land(spark: SparkSession, sf_dir: str, order: str) -> str:
     return landing
 
 
-def land_feed(spark: SparkSession, sf_dir: str) -> str:
-    """Writes the sample feed into a new landing folder, in order of arrival."""
-    return _land(spark, sf_dir, "src_ord")
+def land_feed(spark: SparkSession, tables_dir: str) -> str:
+    """Writes the stored feed into a new landing folder, in order of arrival."""
+    return _land(spark, tables_dir, "src_ord")
 
 
-def stream_redelivery_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    src = land_feed(spark, sf_dir)
+def stream_redelivery_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    src = land_feed(spark, tables_dir)
     return feed_stream.dedup_stream(spark, src, new_output_dir(spark, "stream-dedup"), 1)
 
 
-def stream_outcome_counts_hourly(spark: SparkSession, sf_dir: str) -> DataFrame:
-    src = land_feed(spark, sf_dir)
+def stream_outcome_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    src = land_feed(spark, tables_dir)
     return feed_stream.outcome_counts_hourly(spark, src, new_output_dir(spark, "stream-hourly"), 1)
 
 
-def stream_continent_year_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    src = land_feed(spark, sf_dir)
+def stream_continent_year_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    src = land_feed(spark, tables_dir)
     return feed_stream.continent_year_totals_stream(spark, src, new_output_dir(spark, "stream-totals"), 1)
 
 
-def stream_late_row_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
-    src = land_feed(spark, sf_dir)
+def stream_late_row_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    src = land_feed(spark, tables_dir)
     return feed_stream.late_row_quarantine(spark, src, new_output_dir(spark, "stream-late"),
                                            files_per_trigger=1)
 
 
-def land_feed_by_send_time(spark: SparkSession, sf_dir: str) -> str:
-    """Writes the sample feed into a new landing folder, files cut by send
+def land_feed_by_send_time(spark: SparkSession, tables_dir: str) -> str:
+    """Writes the stored feed into a new landing folder, files cut by send
     time, so records can land after records with a higher src_ord."""
-    return _land(spark, sf_dir, "sent_at")
+    return _land(spark, tables_dir, "sent_at")
 
 
-def stream_flat_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    from arribo.sources.warehouse import star_from_tables
-    from arribo.streaming.flat_load_stream import stream_flat_load as run
-    src = land_feed_by_send_time(spark, sf_dir)
-    return run(star_from_tables(spark, sf_dir), src, new_output_dir(spark, "stream-load"), 1)
+def stream_flat_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    src = land_feed_by_send_time(spark, tables_dir)
+    return flat_load_stream.stream_flat_load(star_from_tables(spark, tables_dir), src,
+                                             new_output_dir(spark, "stream-load"), 1)
