@@ -296,6 +296,10 @@ def lookup(spark: SparkSession, path: str, urls: DataFrame) -> DataFrame:
     # One row for each index file, of which there are as many as tasks that sorted the index.
     files = sorted(spark.read.parquet(f"{path}/captures").collect(), key=lambda f: (f.first_key, f.last_key))
     keys = urls.select("url").distinct().mapInArrow(_locate(files), "file string, key string").distinct()
-    places = keys.repartition("file").sortWithinPartitions("file", "key").mapInArrow(_read_index(path), PLACE)
-    return (places.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    # Places are small but what they name isn't, so the tasks are as many as the files, whatever the rows' size.
+    store, root = _store(path)
+    archives = sum(f.base_name.startswith("records-") for f in store.get_file_info(fs.FileSelector(root)))
+    places = (keys.repartition(max(len(files), 1), "file").sortWithinPartitions("file", "key")
+              .mapInArrow(_read_index(path), PLACE))
+    return (places.repartitionByRange(max(archives, 1), "file", "offset").sortWithinPartitions("file", "offset")
             .mapInArrow(_read_records(path), CAPTURE))
