@@ -31,7 +31,7 @@ from arribo.operators.dimensions import (
 )
 from arribo.operators.quality import (
     ACCEPTED, DUPLICATE_KEY, MISSING_PARENT, NEGATIVE_COUNT, NONPOSITIVE_YEAR, NULL_VALUE,
-    with_checks,
+    passing_records, with_checks,
 )
 from arribo.schema import ARRIVAL_FEED, FEED_KEY, PATH
 from arribo.session import stage, staging_scope, timed
@@ -59,20 +59,38 @@ def collapse_copies(feed: DataFrame) -> DataFrame:
     return feed.groupBy("src_ord", *FEED_VALUES).agg(F.count(F.lit(1)).alias("copies"))
 
 
+def colliding_facts(star: Star, keys: DataFrame) -> DataFrame:
+    """``idpais, anio`` of the stored facts that ``keys`` (``idpais, anio``) can meet.
+
+    The years and the range of country ids in ``keys`` become filters of the
+    scan, so a small batch doesn't read the keys of all stored facts.  Facts
+    have registered years only, which bounds the list of years.
+    """
+    years = keys.join(star.anio.select("anio"), "anio", "left_semi")
+    found = years.agg(F.min("idpais").alias("lo"), F.max("idpais").alias("hi"), F.collect_set("anio").alias("years")).first()
+    facts = star.facts.select("idpais", "anio")
+    if not found.years or found.lo is None:
+        return facts.where(F.lit(False))
+    return facts.where(F.col("anio").isin(*sorted(found.years)) & F.col("idpais").between(found.lo, found.hi))
+
+
 def judge_records(star: Star, feed: DataFrame) -> DataFrame:
     """Record-level outcomes of a flat load of ``feed`` into ``star``.
 
     One row per distinct ``src_ord``: the feed values, ``copies``,
     ``rule_outcome``, ``warned``, ``outcome`` (of the first copy) and
     ``idpais_stored`` (the id of the record's path when it is stored).
+    Only keys of stored countries are looked up among the facts.
     """
     recs = with_checks(collapse_copies(feed))
+    paths = stored_path_ids(star).withColumnRenamed("idpais", "idpais_stored")
     keys = (recs.filter(F.col("rule_outcome").isNull())
-            .groupBy(*FEED_KEY).agg(F.min("src_ord").alias("first_ord")))
-    fact_keys = star.facts.select("idpais", "anio", F.lit(True).alias("stored"))
-    keys = (keys.join(stored_path_ids(star).withColumnRenamed("idpais", "idpais_stored"), PATH, "left")
-            .join(fact_keys.withColumnRenamed("idpais", "idpais_stored"),
-                  ["idpais_stored", "anio"], "left"))
+            .groupBy(*FEED_KEY).agg(F.min("src_ord").alias("first_ord"))
+            .join(paths, PATH, "left"))
+    sent = passing_records(feed).select(*PATH, "anio").join(stored_path_ids(star), PATH)
+    facts = colliding_facts(star, sent).select(F.col("idpais").alias("idpais_stored"), "anio", F.lit(True).alias("stored"))
+    known = keys.where(F.col("idpais_stored").isNotNull()).join(facts, ["idpais_stored", "anio"], "left")
+    keys = known.unionByName(keys.where(F.col("idpais_stored").isNull()), allowMissingColumns=True)
     judged = recs.join(keys, FEED_KEY, "left")
     outcome = (F.when(F.col("rule_outcome").isNotNull(), F.col("rule_outcome"))
                .when(F.coalesce(F.col("stored"), F.lit(False)), F.lit(DUPLICATE_KEY))
@@ -113,10 +131,12 @@ def row_outcomes(judged: DataFrame, new_countries: DataFrame | None) -> DataFram
     """
     j = judged
     if new_countries is not None:
-        j = j.join(new_countries.select(*PATH, F.col("id").alias("idpais_new")), PATH, "left")
-        idp = F.coalesce("idpais_stored", "idpais_new")
-    else:
-        idp = F.col("idpais_stored")
+        # Only accepted records of countries not stored before need an id.
+        new = (F.col("outcome") == ACCEPTED) & F.col("idpais_stored").isNull()
+        j = j.where(~new).unionByName(
+            j.where(new).join(new_countries.select(*PATH, F.col("id").alias("idpais_new")), PATH, "left")
+            .withColumn("idpais_stored", F.col("idpais_new")).drop("idpais_new"))
+    idp = F.col("idpais_stored")
     rows = expand_copies(j.select("src_ord", "outcome", "warned", idp.alias("_idpais"), "aerea",
                                   "maritima", "copies")).drop("copies")
     out = F.when((F.col("outcome") == ACCEPTED) & (F.col("_copy") > 1), F.lit(DUPLICATE_KEY)) \
@@ -205,7 +225,7 @@ def _load_flat(star: Star, feed: DataFrame, out_dir: str, on_error: str) -> Load
     loaded = loaded.with_tables(facts=star.facts.unionByName(new_facts))
     out_dir = out_dir.rstrip("/")
     with timed("write star"):
-        written = write_star(loaded, f"{out_dir}/star", base=star, appended_facts=new_facts)
+        written = write_star(loaded, f"{out_dir}/star", base=star, new_facts=new_facts)
     with timed("write outcomes"):
         outcomes.write.mode("errorifexists").parquet(f"{out_dir}/outcomes")
         quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
@@ -235,8 +255,8 @@ def judge_keyed_facts(star: Star, inserts: DataFrame) -> DataFrame:
     rows = inserts.withColumn("rule", row_rule)
     keys = (rows.filter(F.col("rule").isNull()).groupBy("idpais", "anio")
             .agg(F.min("ins_ord").alias("first_ord"))
-            .join(star.facts.select("idpais", "anio", F.lit(True).alias("stored")),
-                  ["idpais", "anio"], "left")
+            .join(colliding_facts(star, rows.filter(F.col("rule").isNull()).select("idpais", "anio"))
+                  .withColumn("stored", F.lit(True)), ["idpais", "anio"], "left")
             .join(star.pais.select(F.col("id").alias("idpais"), F.lit(True).alias("has_parent")),
                   "idpais", "left"))
     j = rows.join(keys, ["idpais", "anio"], "left")
@@ -245,7 +265,7 @@ def judge_keyed_facts(star: Star, inserts: DataFrame) -> DataFrame:
                .when(F.col("has_parent").isNull(), F.lit(MISSING_PARENT))
                .when(F.col("ins_ord") == F.col("first_ord"), F.lit(ACCEPTED))
                .otherwise(F.lit(DUPLICATE_KEY)))
-    j = j.withColumn("outcome", outcome)
+    j = stage(j.select("ins_ord", "idpais", "anio", "aerea", "maritima", outcome.alias("outcome")), "judged_inserts")
     first_in_year = (j.filter(F.col("outcome") == ACCEPTED).groupBy("anio")
                      .agg(F.min("ins_ord").alias("year_first"))
                      .join(star.anio.select("anio", F.lit(True).alias("year_stored")), "anio", "left"))
@@ -270,7 +290,7 @@ def append_facts(star: Star, inserts: DataFrame, out_dir: str):
 
 def _append_facts(star: Star, inserts: DataFrame, out_dir: str):
     spark = inserts.sparkSession
-    judged = stage(judge_keyed_facts(star, inserts), "judged_inserts")
+    judged = judge_keyed_facts(star, inserts)
     acc = judged.filter(F.col("outcome") == ACCEPTED)
     years = acc.filter("new_year").select("anio", leap_year("anio").alias("esbisiesto"))
     appended = acc.select("idpais", "anio", "aerea", "maritima")
@@ -278,7 +298,7 @@ def _append_facts(star: Star, inserts: DataFrame, out_dir: str):
         facts=star.facts.unionByName(appended),
         anio=star.anio.unionByName(years)).with_issued(star.issued_ids())
     out_dir = out_dir.rstrip("/")
-    written = write_star(loaded, f"{out_dir}/star", base=star, appended_facts=appended)
+    written = write_star(loaded, f"{out_dir}/star", base=star, new_facts=appended)
     judged.filter(F.col("outcome") != ACCEPTED).drop("new_year") \
         .write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     judged.select("ins_ord", "outcome", "new_year").write.mode("errorifexists") \

@@ -69,11 +69,22 @@ def change_counts(before: Star, after: Star) -> DataFrame:
 
 def delete_and_write(star: Star, level: str, cond: Column, out_dir: str) -> tuple[Star, DataFrame]:
     """Cascading delete written to ``out_dir``; returns the new star and the
-    per-table ``tbl, removed, remaining`` counts."""
-    written = write_star(cascade_delete(star, level, cond), out_dir)
+    per-table ``tbl, removed, remaining`` counts.  Deleting years writes no
+    facts; the new version just leaves them out."""
+    after = cascade_delete(star, level, cond)
+    if level == "anio":
+        years = [r["anio"] for r in _matches(star.anio, cond).select("anio").distinct().collect()]
+        written = write_star(after, out_dir, base=star, changed_years=years)
+    else:
+        written = write_star(after, out_dir)
     return written, change_counts(star, written)
 
 
+def facts_of_years(facts: DataFrame, years: list) -> DataFrame:
+    """The facts of ``years``; the filter reaches the scan, which skips the others."""
+    return facts.where(F.col("anio").isin(*years) if years else F.lit(False))
+
+
 class KeyCollision(Exception):
     """Moving facts would give two facts the same (country, year)."""
 
@@ -105,8 +116,12 @@ def move_fact_year(star: Star, cond: Column, new_year: int, out_dir: str):
     years = star.anio.unionByName(
         spark.range(1).select(y.alias("anio"), leap_year(y).alias("esbisiesto"))
         .join(star.anio.select("anio"), "anio", "left_anti"))
+    # Only the years that facts leave or reach are written.
+    changed = [r["anio"] for r in moved.select("anio").distinct().collect()] + [int(new_year)]
     written = write_star(star.with_tables(facts=facts, anio=years).with_issued(star.issued_ids()),
-                         f"{out_dir.rstrip('/')}/star")
+                         f"{out_dir.rstrip('/')}/star", base=star, changed_years=changed,
+                         new_facts=facts_of_years(f, changed).select(
+                             "idpais", F.when(F.col("_hit"), y).otherwise(F.col("anio")).alias("anio"), "aerea", "maritima"))
     moved.select("idpais", F.col("anio").alias("anio_before"), y.alias("anio_after"),
                  "aerea", "maritima").write.parquet(f"{out_dir.rstrip('/')}/moved")
     return written, spark.read.parquet(f"{out_dir.rstrip('/')}/moved")

@@ -2,26 +2,44 @@
 
 A :class:`Star` is an immutable bundle of lazy DataFrames.  Write jobs take a
 star and return a new one; :func:`write_star` stores it in a fresh folder, so
-a folder that is being read is never overwritten.  Facts are stored
-partitioned by year, so a read of one year touches only that year's files.
+a folder that is being read is never overwritten.
+
+Facts are stored in segments, one for each write: ``load=<id>/anio=<year>``
+under one facts folder that a warehouse's versions share.  A version lists its
+segments and, for each, the years that it no longer takes from there.  A change
+of some years thus writes only those, and all segments are read by one scan
+that skips the files of other years.
 """
 
 from __future__ import annotations
 
+import posixpath
+import uuid
+from collections import defaultdict
 from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.errors import AnalysisException
 
-from arribo.session import timed
 from arribo.schema import FACT_TURISMO, STAR_TABLES
+from arribo.session import timed
 
 # Written last, so a version without it is incomplete: the fact segments and
 # the highest id issued per dimension.
 MANIFEST = "_manifest.parquet"
-MANIFEST_SCHEMA = "kind string, seq int, name string, last_id long"
+MANIFEST_SCHEMA = "kind string, seq int, name string, last_id long, without array<long>"
 DIMS_WITH_IDS = ("dim_continente", "dim_region", "dim_pais")
+FACTS = "fact_turismo"
+
+
+@dataclass(frozen=True)
+class Segment:
+    """Stored facts: a folder ``load=<id>`` of years, or a plain table, less the years ``without``."""
+    path: str
+    without: tuple = ()
 
 
 @dataclass(frozen=True)
@@ -35,8 +53,8 @@ class Star:
     # delete this can exceed max(id).  None means "not known yet": the
     # highest stored id is used.
     issued: dict | None = field(default=None)
-    # Folders the stored facts were read from, when ``facts`` is exactly
-    # their union; a load can then add one folder instead of rewriting them.
+    # Segments the stored facts were read from, when ``facts`` is exactly
+    # their union; a change can then keep most of them instead of rewriting all.
     fact_segments: tuple | None = field(default=None)
 
     def tables(self) -> dict[str, DataFrame]:
@@ -69,17 +87,32 @@ class Star:
         return replace(self, issued=dict(issued))
 
 
+STORED_FACTS = StructType([*FACT_TURISMO.fields, StructField("load", StringType())])
+
+
 def _read(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
 def read_facts(spark: SparkSession, segments) -> DataFrame:
-    """The fact table as the union of its segment folders."""
-    parts = [_read(spark, p, FACT_TURISMO).select(*FACT_TURISMO.fieldNames()) for p in segments]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """The fact table of a version: one scan of the facts folder, and one of a plain table if it began with one."""
+    folders = defaultdict(list)
+    for segment in segments:
+        root, name = posixpath.split(segment.path)
+        folders[root if name.startswith("load=") else segment.path].append(segment)
+    parts = []
+    for root, found in folders.items():
+        stored = found[0].path != root
+        reader = spark.read.schema(STORED_FACTS).option("basePath", root) if stored else spark.read.schema(FACT_TURISMO)
+        df = reader.parquet(*[s.path for s in found])
+        for segment in found:
+            if segment.without:
+                gone = F.col("anio").isin(*segment.without)
+                if stored:
+                    gone &= F.col("load") == posixpath.basename(segment.path).removeprefix("load=")
+                df = df.where(~F.coalesce(gone, F.lit(False)))
+        parts.append(df.select(*FACT_TURISMO.fieldNames()))
+    return reduce(DataFrame.unionByName, parts)
 
 
 class IncompleteVersion(Exception):
@@ -100,7 +133,7 @@ def read_star(spark: SparkSession, root: str) -> Star:
         rows = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root}/{MANIFEST}").orderBy("seq").collect()
     except AnalysisException as e:
         raise IncompleteVersion(f"{root} has no manifest") from e
-    segments = tuple(r["name"] for r in rows if r["kind"] == "segment")
+    segments = tuple(Segment(r["name"], tuple(r["without"])) for r in rows if r["kind"] == "segment")
     issued = {r["name"]: int(r["last_id"]) for r in rows if r["kind"] == "issued"}
     return Star(*_dimensions(spark, root), read_facts(spark, segments), issued, segments)
 
@@ -109,7 +142,7 @@ def star_from_tables(spark: SparkSession, tables_dir: str) -> Star:
     """The warehouse as given by plain tables ``<dir>/<table>.parquet`` that
     another system exported; the highest stored ids count as issued."""
     root = tables_dir.rstrip("/")
-    segments = (f"{root}/fact_turismo.parquet",)
+    segments = (Segment(f"{root}/{FACTS}.parquet"),)
     return Star(*_dimensions(spark, root), read_facts(spark, segments), None, segments)
 
 
@@ -123,43 +156,53 @@ def empty_star(spark: SparkSession) -> Star:
 def _write_facts(df: DataFrame, path: str) -> None:
     # Rebalancing groups rows by year; adaptive execution then splits a year
     # larger than the advisory partition size over tasks and files, and
-    # merges small ones, so file sizes follow the data.
-    df = df.select([F.col(f.name).cast(f.dataType) for f in FACT_TURISMO.fields]).hint("rebalance", "anio")
+    # merges small ones, so file sizes follow the data.  Sorted by country, row
+    # groups tell by their bounds whether they can hold one.
+    df = (df.select([F.col(f.name).cast(f.dataType) for f in FACT_TURISMO.fields]).hint("rebalance", "anio")
+          .sortWithinPartitions("anio", "idpais"))
     with timed("write fact segment"):
         df.write.mode("errorifexists").partitionBy("anio").parquet(path)
 
 
-def write_star(star: Star, root: str, base: Star | None = None,
-               appended_facts: DataFrame | None = None) -> Star:
+def _new_segment(root: str, base: Star | None) -> Segment:
+    """A segment in the facts folder that ``base`` uses, or in a new one for the version ``root``."""
+    shared = [s.path for s in (base.fact_segments if base else None) or () if "/load=" in s.path]
+    folder = posixpath.dirname(shared[-1]) if shared else f"{root}/{FACTS}"
+    return Segment(f"{folder}/load={uuid.uuid4().hex[:12]}")
+
+
+def write_star(star: Star, root: str, base: Star | None = None, new_facts: DataFrame | None = None,
+               changed_years=()) -> Star:
     """Write ``star`` into the new folder ``root`` and return it read back.
 
-    Dimensions are written whole.  Facts are partitioned by ``anio`` on
-    disk.  When ``star``'s facts are ``base``'s stored facts plus
-    ``appended_facts``, only the appended rows are written, as a new
-    segment listed after ``base``'s segments; the older segments are shared,
-    never modified.  Without ``base`` all facts are written as one segment,
-    which also compacts a version of many segments.  The manifest is written
-    last, so a reader never takes a half-written version for a whole one.
+    Dimensions are written whole.  With a stored ``base``, ``star``'s facts
+    must be those of ``base`` outside ``changed_years`` plus ``new_facts``;
+    only these are written, and the rest is shared with ``base`` and never
+    modified.  Otherwise all facts are written as one segment, which also
+    compacts a version of many segments.  The manifest is written last, so a
+    reader never takes a half-written version for a whole one.
     """
     spark = star.facts.sparkSession
     root = root.rstrip("/")
     issued = star.issued_ids()
     for name, df in star.tables().items():
-        if name == "fact_turismo":
+        if name == FACTS:
             continue
         schema = STAR_TABLES[name]
         df = df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
         with timed(f"write {name}"):
             df.write.mode("errorifexists").parquet(f"{root}/{name}.parquet")
-    own = f"{root}/fact_turismo.parquet"
-    if base is not None and appended_facts is not None and base.fact_segments:
-        _write_facts(appended_facts, own)
-        segments = (*base.fact_segments, own)
+    if base is not None and base.fact_segments:
+        gone = {int(y) for y in changed_years}
+        segments = [replace(s, without=tuple(sorted(gone | set(s.without)))) for s in base.fact_segments]
+        if new_facts is not None:
+            segments.append(_new_segment(root, base))
+            _write_facts(new_facts, segments[-1].path)
     else:
-        _write_facts(star.facts, own)
-        segments = (own,)
-    rows = [("segment", k, path, None) for k, path in enumerate(segments)]
-    rows += [("issued", k, name, int(last)) for k, (name, last) in enumerate(issued.items())]
+        segments = [_new_segment(root, None)]
+        _write_facts(star.facts, segments[0].path)
+    rows = [("segment", k, s.path, None, list(s.without)) for k, s in enumerate(segments)]
+    rows += [("issued", k, name, int(last), None) for k, (name, last) in enumerate(issued.items())]
     (spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
      .write.mode("errorifexists").parquet(f"{root}/{MANIFEST}"))
     return read_star(spark, root)

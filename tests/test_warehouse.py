@@ -37,7 +37,7 @@ def test_a_dominant_year_is_split_over_files(spark, small_dir, out_dir):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
-    assert len(glob.glob(out_dir + "/star/fact_turismo.parquet/anio=2000/*.parquet")) > 3
+    assert len(glob.glob(out_dir + "/star/fact_turismo/load=*/anio=2000/*.parquet")) > 3
 
 
 def test_flat_view_reads_huge_measures(spark, small_dir, out_dir):
