@@ -44,6 +44,21 @@ def continent_transport_summary(star: Star) -> DataFrame:
                     rounded_mean("sum_maritima", "facts").alias("avg_maritima"))
 
 
+def region_transport_summary(star: Star) -> DataFrame:
+    """Air and sea totals and rounded averages per year and region; same-named
+    regions of different continents stay apart."""
+    per = (star.facts.join(star.pais.select(F.col("id").alias("idpais"), "idregion"), "idpais")
+           .groupBy("anio", "idregion")
+           .agg(F.sum("aerea").alias("total_aerea"), F.sum("maritima").alias("total_maritima"),
+                F.count(F.lit(1)).alias("n")))
+    names = (star.region.select(F.col("id").alias("idregion"), F.col("nombre").alias("region"), "idcontinente")
+             .join(star.continente.select(F.col("id").alias("idcontinente"), F.col("nombre").alias("continente")),
+                   "idcontinente"))
+    return per.join(names, "idregion").select(
+        "anio", "idregion", "region", "continente", "total_aerea", "total_maritima",
+        rounded_mean("total_aerea", "n").alias("avg_aerea"), rounded_mean("total_maritima", "n").alias("avg_maritima"))
+
+
 def top_countries_per_continent_year(star: Star, k: int = 3) -> DataFrame:
     """The ``k`` countries with most arrivals per (year, continent); ties go
     to the lower country id."""
@@ -151,6 +166,14 @@ SELECT f.anio, c.id AS idcont, c.nombre AS continente,
 {_PATHS} GROUP BY f.anio, c.id, c.nombre
 """
 
+REGION_TRANSPORT_SUMMARY_SQL = f"""
+SELECT f.anio, r.id AS idregion, r.nombre AS region, c.nombre AS continente,
+       CAST(SUM(f.aerea) AS BIGINT) AS total_aerea, CAST(SUM(f.maritima) AS BIGINT) AS total_maritima,
+       CAST((2 * SUM(f.aerea) + COUNT(*)) // (2 * COUNT(*)) AS INTEGER) AS avg_aerea,
+       CAST((2 * SUM(f.maritima) + COUNT(*)) // (2 * COUNT(*)) AS INTEGER) AS avg_maritima
+{_PATHS} GROUP BY f.anio, r.id, r.nombre, c.nombre
+"""
+
 TOP_3_COUNTRIES_PER_CONTINENT_YEAR_SQL = f"""
 SELECT anio, idcont, CAST(rnk AS INTEGER) AS rank, idpais, pais, arrivals FROM (
   SELECT f.anio, c.id AS idcont, f.idpais, p.nombre AS pais, {_ARR} AS arrivals,

@@ -59,8 +59,8 @@ def collapse_copies(feed: DataFrame) -> DataFrame:
     return feed.groupBy("src_ord", *FEED_VALUES).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def colliding_facts(star: Star, keys: DataFrame) -> DataFrame:
-    """``idpais, anio`` of the stored facts that ``keys`` (``idpais, anio``) can meet.
+def colliding_facts(star: Star, keys: DataFrame, *columns: str) -> DataFrame:
+    """``idpais, anio`` and ``columns`` of the stored facts that ``keys`` (``idpais, anio``) can meet.
 
     The years and the range of country ids in ``keys`` become filters of the
     scan, so a small batch doesn't read the keys of all stored facts.  Facts
@@ -68,7 +68,7 @@ def colliding_facts(star: Star, keys: DataFrame) -> DataFrame:
     """
     years = keys.join(star.anio.select("anio"), "anio", "left_semi")
     found = years.agg(F.min("idpais").alias("lo"), F.max("idpais").alias("hi"), F.collect_set("anio").alias("years")).first()
-    facts = star.facts.select("idpais", "anio")
+    facts = star.facts.select("idpais", "anio", *columns)
     if not found.years or found.lo is None:
         return facts.where(F.lit(False))
     return facts.where(F.col("anio").isin(*sorted(found.years)) & F.col("idpais").between(found.lo, found.hi))
@@ -149,6 +149,14 @@ def row_outcomes(judged: DataFrame, new_countries: DataFrame | None) -> DataFram
         F.when(acc, int_sum_or_null("aerea", "maritima")).alias("total"))
 
 
+def preview_load(star: Star, feed: DataFrame) -> DataFrame:
+    """What a flat load of ``feed`` would do, without writing a version: ``src_ord, outcome,
+    idpais`` for each feed row, with the ids that new countries would get."""
+    judged = stage(judge_records(star, feed), "judged_records")
+    new = plan_members(star, judged.filter(F.col("outcome") == ACCEPTED))
+    return row_outcomes(judged, new.countries).select("src_ord", "outcome", "idpais")
+
+
 def first_failure(judged: DataFrame) -> DataFrame:
     """The lowest failing feed row as ``src_ord, outcome`` (empty when none).
 

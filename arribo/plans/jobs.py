@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from arribo.functions import leap_year
 from arribo.operators import (
-    analytics, approx, dimensions, feed_audit, forecast, load, maintain, quality, report,
+    analytics, approx, dimensions, feed_audit, forecast, load, maintain, merge, quality, report, revisions, versions,
 )
 from arribo.operators.load import LoadRejected
 from arribo.plans.batches import resumable_load, two_batch_load
@@ -141,6 +141,12 @@ def validation_outcome_counts(spark: SparkSession, d: str) -> DataFrame:
         F.coalesce("warned", F.lit(0)).cast("long").alias("warned"))
 
 
+@job
+def feed_load_preview(spark: SparkSession, d: str) -> DataFrame:
+    """Outcome and country id that each feed row would get; nothing is loaded."""
+    return load.preview_load(_star(spark, d), _feed(spark, d))
+
+
 # --- dimensions -------------------------------------------------------------
 
 def _members(spark, d):
@@ -366,6 +372,35 @@ def move_fact_year(spark: SparkSession, d: str) -> DataFrame:
             [], "idpais long, anio_before long, anio_after long, aerea int, maritima int")
 
 
+@job
+def revise_stored_facts(spark: SparkSession, d: str) -> DataFrame:
+    """Corrects stored facts by the figures the feed sent last; the changed facts."""
+    return revisions.revise_facts(_star(spark, d), _feed(spark, d), new_output_dir(spark, "revise"))[1]
+
+
+@job
+def merge_variant_members(spark: SparkSession, d: str) -> DataFrame:
+    """Loads the feed, then merges members whose names are variants; the members merged away."""
+    out = new_output_dir(spark, "merge")
+    loaded = load.load_flat(_star(spark, d), _feed(spark, d), f"{out}/load").star
+    return merge.merge_variants(loaded, f"{out}/merged")[1]
+
+
+@job
+def rebuild_from_flat_view(spark: SparkSession, d: str) -> DataFrame:
+    """Exports the warehouse as flat rows and loads them into a fresh one; old and new country ids."""
+    return versions.rebuild(_star(spark, d), new_output_dir(spark, "rebuild"))[1]
+
+
+@job
+def warehouse_version_diff(spark: SparkSession, d: str) -> DataFrame:
+    """Deletes years before 1950, loads the feed, and lists the rows that changed since."""
+    out = new_output_dir(spark, "version-diff")
+    first = write_star(_star(spark, d), f"{out}/first")
+    reduced, _ = maintain.delete_and_write(first, "anio", F.col("anio") < 1950, f"{out}/reduced")
+    return versions.diff_versions(first, load.load_flat(reduced, _feed(spark, d), f"{out}/loaded").star)
+
+
 @job
 def delete_impact_preview(spark: SparkSession, d: str) -> DataFrame:
     return maintain.delete_impact_preview(_star(spark, d))
@@ -383,6 +418,11 @@ def continent_transport_summary(spark: SparkSession, d: str) -> DataFrame:
     return analytics.continent_transport_summary(_star(spark, d))
 
 
+@job
+def region_transport_summary(spark: SparkSession, d: str) -> DataFrame:
+    return analytics.region_transport_summary(_star(spark, d))
+
+
 @job
 def top_countries_per_continent_year(spark: SparkSession, d: str) -> DataFrame:
     return analytics.top_countries_per_continent_year(_star(spark, d), 3)
@@ -485,6 +525,11 @@ def feed_key_conflicts(spark: SparkSession, d: str) -> DataFrame:
     return feed_audit.feed_key_conflicts(_feed(spark, d))
 
 
+@job
+def feed_revision_history(spark: SparkSession, d: str) -> DataFrame:
+    return revisions.revision_history(_feed(spark, d))
+
+
 @job
 def name_variant_audit(spark: SparkSession, d: str) -> DataFrame:
     return feed_audit.name_variant_audit(_star(spark, d), _feed(spark, d))

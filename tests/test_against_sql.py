@@ -6,7 +6,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from arribo.operators import analytics, dimensions, feed_audit, forecast, load, maintain, quality, report
+from arribo.operators import analytics, dimensions, feed_audit, forecast, load, maintain, quality, report, revisions, versions
 from arribo.plans import jobs
 
 TABLES = ["dim_continente", "dim_region", "dim_pais", "dim_anio", "fact_turismo",
@@ -54,6 +54,11 @@ CASES = [
     (jobs.report_after_year_delete, maintain.REPORT_AFTER_DELETING_YEARS_BEFORE_1950_SQL),
     (jobs.move_fact_year, maintain.MOVE_2025_FACTS_TO_2026_SQL),
     (jobs.delete_impact_preview, maintain.DELETE_IMPACT_PREVIEW_SQL),
+    (jobs.revise_stored_facts, revisions.REVISED_FACTS_SQL),
+    (jobs.rebuild_from_flat_view, versions.REBUILT_COUNTRIES_SQL),
+    (jobs.feed_load_preview, load.RESUME_FLAT_LOAD_SQL),
+    (jobs.feed_revision_history, revisions.REVISION_HISTORY_SQL),
+    (jobs.region_transport_summary, analytics.REGION_TRANSPORT_SUMMARY_SQL),
     (jobs.region_year_summary, analytics.REGION_YEAR_SUMMARY_SQL),
     (jobs.continent_transport_summary, analytics.CONTINENT_TRANSPORT_SUMMARY_SQL),
     (jobs.top_countries_per_continent_year, analytics.TOP_3_COUNTRIES_PER_CONTINENT_YEAR_SQL),
