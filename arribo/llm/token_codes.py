@@ -19,6 +19,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +27,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from arribo.session import stage
+
 END_ID = 2
 #: How byte-level tokenizers write a space in their pieces.
 SPACE = "Ġ"
 SEGMENT_IDS = 1 << 20
 _BLOCK = 512
-#: Distinct words whose ids a task remembers before it starts afresh.
+#: Distinct words whose ids a Python worker remembers before it starts afresh.
 _REMEMBERED = 1_000_000
 #: A space within or at the end of a run of white space: there, words don't stand alone.
 _LONG_GAP = re.compile(r"\s (?:\s|\Z)")
@@ -127,6 +130,12 @@ class Encoder:
         return self.first[first] + b"".join(found)
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> Encoder:
+    """The encoder of a Python worker, which later tasks find with the words it knows."""
+    return Encoder(path)
+
+
 def write(docs: DataFrame, path: str, tokenizer: str, doc_id: str = "doc_id", text: str = "text",
           end_id: int = END_ID) -> None:
     """Encodes every whole text and writes the segments to the new folder ``path``.
@@ -137,7 +146,7 @@ def write(docs: DataFrame, path: str, tokenizer: str, doc_id: str = "doc_id", te
     rows = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, number = Encoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, number = _encoder(tokenizer), TaskContext.get().partitionId(), 0
         names, ids, size, end = [], [], 0, array("I", [end_id]).tobytes()
 
         def built() -> pa.RecordBatch:
@@ -171,7 +180,9 @@ def read_segments(spark: SparkSession, path: str) -> DataFrame:
     before = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
     starts = segments.select("part", "segment", (F.sum("n_ids").over(
         Window.partitionBy("part").orderBy("segment")) - F.col("n_ids")).alias("within"))
-    starts = starts.join(before, "part").select("part", "segment", (F.col("before") + F.col("within")).alias("start"))
+    # Staged, the starts have a known size: the planner broadcasts few of them instead of shuffling all codes.
+    starts = stage(starts.join(before, "part").select(
+        "part", "segment", (F.col("before") + F.col("within")).alias("start")), "segment_starts")
     return segments.join(starts, ["part", "segment"])
 
 
