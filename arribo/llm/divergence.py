@@ -4,15 +4,17 @@ Two histograms of each whole text, one over character classes and one over
 common function words and all others, are compared with references by Jensen-Shannon
 distance.  The references are the summed histograms of all texts of a language
 that pass the base rules, plus one over all languages; a text is held against
-the nearest of them, so a wrong language label costs nothing.  A histogram with
-too few entries says little and isn't judged.
+the nearest of them, so a wrong language label costs nothing.  A reference must
+rest on enough texts and hold common words, so a few texts of another language,
+or junk, make none.  A histogram with too few entries says little and isn't judged.
 
 Everything is DataFrame expressions.  Texts are read once: what they count is
 staged as a small table, from which references and verdicts follow.
 
 Defined cases: null and empty texts have no words, so all counts are 0 and they
 fail the base rule on length.  Texts without a language only count towards the
-overall reference.  Repeated rows are judged alike.
+overall reference.  Repeated rows are judged alike.  Further columns stay, but
+one that is named like a result gives way to it.
 """
 
 from __future__ import annotations
@@ -32,6 +34,10 @@ MIN_CHARACTERS, MIN_JUDGED_WORDS = 200, 40
 MAX_CHARACTER_DISTANCE, MAX_WORD_DISTANCE = 0.3, 0.315
 #: The word distance of clean texts falls with their length: the bound is at most the first plus the second by the root of the words.
 LONG_WORD_DISTANCE, SHORT_WORD_DISTANCE = 0.15, 1.3
+#: Texts that a language's reference rests on, and its least share of common words.
+MIN_REFERENCE_TEXTS, MIN_COMMON_SHARE = 20, 0.1
+RESULTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "characters", "common", "base_failed",
+           "character_distance", "word_distance", "kept", "refs")
 # Character classes, besides white space and all others.
 CHARACTER_CLASSES = {"upper": r"\p{Lu}", "lower": r"\p{Ll}", "digit": r"\p{Nd}", "symbol": r"[#*$%&|<>]",
                      "punctuation": r"[\p{P}&&[^#*%&]]"}
@@ -51,6 +57,7 @@ def _only(text: Column, pattern: str) -> Column:
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``, and the histograms ``characters`` and ``common``."""
+    docs = docs.drop(*(c for c in RESULTS if c != text))
     body = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     first = docs.select(
@@ -105,8 +112,9 @@ def references(measured: DataFrame, lang: str = "lang") -> DataFrame:
     classes, words = len(CHARACTER_CLASSES) + 2, len(COMMON_WORDS) + 1
     summed = measured.where("NOT base_failed").rollup(lang).agg(
         F.array(*(F.sum(F.col("characters")[k]) for k in range(classes))).alias("c"),
-        F.array(*(F.sum(F.col("common")[k]) for k in range(words))).alias("w"))
-    return summed.where("c[0] IS NOT NULL").agg(F.collect_list(
+        F.array(*(F.sum(F.col("common")[k]) for k in range(words))).alias("w"), F.count("*").alias("texts"))
+    others = F.col("w")[words - 1] / F.aggregate("w", F.lit(0).cast("long"), lambda a, b: a + b)
+    return summed.where((F.col("texts") >= MIN_REFERENCE_TEXTS) & (others <= 1 - MIN_COMMON_SHARE)).agg(F.collect_list(
         F.struct(_shares(F.col("c")).alias("characters"), _shares(F.col("w")).alias("common"))).alias("refs"))
 
 
@@ -114,6 +122,8 @@ def judge(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     """``docs`` without the text, with its counts, ``base_failed``, both distances and ``kept``."""
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+    if lang in RESULTS:
+        docs, lang = docs.withColumnRenamed(lang, "__lang"), "__lang"
     measured = stage(measure(docs, text).drop(text).withColumn("base_failed", failed), "measured")
     nearest = lambda own, name: F.array_min(F.transform(
         "refs", lambda r: jensen_shannon(_shares(F.col(own)), r[name])))
@@ -126,4 +136,4 @@ def judge(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
             .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(
                 (characters >= MIN_CHARACTERS) & (F.col("character_distance") > MAX_CHARACTER_DISTANCE)
                 | (F.col("n_words") >= MIN_JUDGED_WORDS) & (F.col("word_distance") > most_words), F.lit(False)))
-            .drop("characters", "common"))
+            .drop("characters", "common", "__lang"))

@@ -8,8 +8,8 @@ nearest ones.  Once all cuts meet the tolerance, or lie between two
 neighbouring rows, the rows are exchanged once.
 
 Shards are cut into pieces so that no task sorts a whole shard; the counted
-rows below each cut give every row its gapless position.  A group of copies of
-any size is cut like everything else.
+rows below each cut give every row its gapless position.  Cuts lie between
+groups; only a group that is large against a piece is cut itself.
 
 Defined cases: null groups are one group; null sizes count as 0; repeated rows
 are rows of their own.  More shards than rows leave some empty; without rows
@@ -30,7 +30,10 @@ from arribo.session import stage
 PROBES = 32
 #: How far a cut may lie from its place, as a share of a piece's bytes.
 TOLERANCE = 0.002
-_KEY_BITS = 128
+#: The largest group that stays whole, as a share of a piece's bytes.
+WHOLE_GROUP = 0.05
+#: A key is a group's hash and a number of the row, of so many bits.
+_KEY_BITS, _ROW_BITS = 128, 64
 
 
 def _bytes(keys: list[int]) -> np.ndarray:
@@ -74,12 +77,24 @@ def splitters(rows: DataFrame, parts: int, tolerance: float = TOLERANCE) -> list
     def off(cut) -> float:
         return min(abs(cut[0] - side[1]) for side in cut[1:])
 
+    def in_one_group(cut) -> bool:
+        return cut[2][0] - 1 >> _ROW_BITS == cut[1][0] >> _ROW_BITS
+
+    def open_(cut) -> bool:
+        size, rows = cut[2][1] - cut[1][1], cut[2][2] - cut[1][2]
+        least = WHOLE_GROUP if in_one_group(cut) and cut[1][0] % (1 << _ROW_BITS) == cut[2][0] % (1 << _ROW_BITS) == 0 else 0
+        return rows > 1 and off(cut) > tolerance * total_bytes / parts and size > least * total_bytes / parts
+
     while True:
-        rough = [c for c in cuts if off(c) > tolerance * total_bytes / parts and c[2][2] - c[1][2] > 1]
+        rough = [c for c in cuts if open_(c)]
         if not rough:
             return [(side[0], side[2]) for c in cuts for side in [min(c[1:], key=lambda s, c=c: abs(c[0] - s[1]))]]
-        probes = sorted({low[0] + (high[0] - low[0]) * k // (PROBES + 1)
-                         for _, low, high in rough for k in range(1, PROBES + 1)} - {0})
+        probes = set()
+        for cut in rough:
+            low, high = cut[1][0], cut[2][0]
+            unit = 1 if in_one_group(cut) else 1 << _ROW_BITS
+            probes |= {p for k in range(1, PROBES + 1) if (p := (low + (high - low) * k // (PROBES + 1)) // unit * unit) > low}
+        probes = sorted(probes)
         size, count = _below(rows, probes)
         for cut in rough:
             k = int(np.searchsorted(size, cut[0], "right"))

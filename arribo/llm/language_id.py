@@ -30,10 +30,15 @@ BUCKETS = 1 << 16
 SMOOTHING = 0.5
 #: Labelled rows to learn from; of more, a share chosen by a hash of the text.
 MAX_TRAINING_ROWS = 200_000
-_LETTER = re.compile(r"[^\W\d_]")
+_MAYBE_LETTER = re.compile(r"[^\W\d_]")
 _SLICE = 1 << 19
 
 
+def has_letter(text: str) -> bool:
+    """Whether the text has a letter; signs such as ½ and ² are none."""
+    return any(m[0].isalpha() for m in _MAYBE_LETTER.finditer(text))
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Log probabilities of each bucket per language, and of the languages."""
@@ -86,7 +91,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang",
             for texts in _lowered(batch.column("text")):
                 grams, start, end = _ngrams(texts)
                 for text, name, a, b in zip(texts, names[at:at + len(texts)], start, end):
-                    if _LETTER.search(text):
+                    if has_letter(text):
                         counts[index[name]] += np.bincount(grams[:, a:b].ravel(), minlength=BUCKETS)
                 at += len(texts)
         which, bucket = np.nonzero(counts)
@@ -108,7 +113,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang",
 
 
 def _score(model: LanguageModel, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
-    found = [bool(_LETTER.search(t)) for t in texts]
+    found = [*map(has_letter, texts)]
     if not model.languages or not any(found):
         return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.full(len(texts), -np.inf)
     grams, start, end = _ngrams(texts)

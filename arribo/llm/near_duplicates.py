@@ -302,13 +302,14 @@ def classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 def label(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``class_id`` (the smallest id of its
-    class), ``class_size`` and ``kept`` (whether it is the one that stays)."""
-    members = stage(classes(docs, doc_id, text), "classes")
+    class), ``class_size`` and ``kept`` (whether it is the one that stays).
+    Of repeated rows, too, only one stays."""
+    members = stage(classes(docs, doc_id, text).withColumn("row", F.monotonically_increasing_id()), "classes")
     first = members.groupBy("class_key").agg(
-        F.min(F.struct("doc_id", "row_key")).alias("first"), F.count("*").alias("class_size"))
+        F.min(F.struct("doc_id", "row_key", "row")).alias("first"), F.count("*").alias("class_size"))
     return members.join(first, "class_key").select(
         "doc_id", F.col("first.doc_id").alias("class_id"), "class_size",
-        (F.col("row_key") == F.col("first.row_key")).alias("kept"))
+        (F.col("row") == F.col("first.row")).alias("kept"))
 
 
 def keep_one(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -20,13 +20,17 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Array elements that are gone through at once; longer results are put together from such blocks.
+BLOCK = 64
 ASSIGN = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ASSIGNED_CHARS = 12
 #: Kinds in order of rank: name, pattern, and the group whose length decides, with its least length.
 KINDS = (("assign", ASSIGN, 2, ASSIGNED_CHARS), ("access", r"AKIA[A-Z0-9]{14,}", 0, 18),
          ("hex", r"[0-9a-f]{16,}", 0, 16))
-#: Tokens for the Markov models: long enough to tell, with a digit among letters.
-TOKEN = r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}"
+#: Tokens for the Markov models: long enough to tell, with a digit among letters, and not made of short parts only.
+# UUIDs are random, but they name things and are no secrets.
+UUID = r"[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}"
+TOKEN = r"(?<![A-Za-z0-9+/_=-])(?!" + UUID + r"(?![A-Za-z0-9+/_=-]))(?=[0-9+/_=-]*[A-Za-z])(?=[A-Za-z+/_=-]*[0-9])(?=[A-Za-z0-9+/_=-]*?[A-Za-z0-9]{12})[A-Za-z0-9+/_=-]{16,}"
 #: Log-likelihood ratio per character transition from which a token counts as random.
 MIN_RATIO = 0.5
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string>>"
@@ -36,6 +40,30 @@ _BACKOFF = 10.0
 _LOW, _WIDTH = ord("+"), ord("z") - ord("+") + 1
 
 
+def _one_by_one(items: Column, state: Column, kind: str, step) -> Column:
+    """The outputs of ``step(state, item)`` -> (next state, output of type ``kind``), in order.
+
+    Outputs are gathered by the block, so the time grows with their number and not with its square.
+    """
+    none = lambda of: F.array().cast(f"array<{of}>")
+
+    def add(s: Column, item: Column) -> Column:
+        after, out = step(s["state"], item)
+        return F.struct(after.alias("state"), F.concat(s["out"], F.array(out)).alias("out"))
+
+    def all_of(held: Column) -> Column:
+        def block(s: Column, k: Column) -> Column:
+            return F.aggregate(F.slice(held, k * BLOCK + 1, BLOCK), F.struct(s["state"].alias("state"), none(kind).alias("out")),
+                               add, lambda b: F.struct(b["state"].alias("state"),
+                                                       F.concat(s["blocks"], F.array(b["out"])).alias("blocks")))
+
+        blocks = F.sequence(F.lit(0), F.floor((F.size(held) - 1) / BLOCK).cast("int"))
+        start = F.struct(state.alias("state"), none(f"array<{kind}>").alias("blocks"))
+        return F.when(F.size(held) > 0, F.aggregate(blocks, start, block, lambda s: F.flatten(s["blocks"]))).otherwise(none(kind))
+
+    return F.transform(F.array(items), all_of)[0]
+
+
 def _spans(text: Column, kind: str, rank: int, pattern: str, group: int, least: int) -> Column:
     """All matches of one kind.
 
@@ -44,17 +72,16 @@ def _spans(text: Column, kind: str, rank: int, pattern: str, group: int, least:
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     decided = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), matches.alias("match"), decided.alias("own"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("found"))
 
-    def add(state: Column, part: Column) -> Column:
-        first = state["at"] + F.length(part["gap"])
+    def place(at: Column, part: Column) -> tuple[Column, Column]:
+        first = at + F.length(part["gap"])
         last = first + F.coalesce(F.length(part["match"]), F.lit(0))
         span = F.struct(first.alias("start"), F.lit(rank).alias("rank"), last.alias("end"), F.lit(kind).alias("kind"))
-        return F.struct(last.alias("at"), F.when(F.length(part["own"]) >= least, F.concat(
-            state["found"], F.array(span))).otherwise(state["found"]).alias("found"))
+        return last, F.when(F.length(part["own"]) >= least, span)
 
-    return F.when(text.rlike(pattern), F.aggregate(parts, start, add, lambda s: s["found"])).otherwise(
-        F.array().cast(SPAN))
+    none = F.array().cast(SPAN)
+    found = _one_by_one(parts, F.lit(0), "struct<start:int,rank:int,end:int,kind:string>", place)
+    return F.when(text.rlike(pattern), F.filter(found, lambda s: s.isNotNull())).otherwise(none)
 
 
 def known_spans(text: Column) -> Column:
@@ -74,14 +101,27 @@ def _transitions(token: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.length(token) - 1), lambda k: code(k) * _WIDTH + code(k + 1))
 
 
+def _named(word: Column) -> list[Column]:
+    """Ordinary names with digits, made of a word and a day and number that its hash chooses."""
+    pick = F.pmod(F.xxhash64(word), F.lit(12_000)).cast("int")
+    day = F.date_add(F.to_date(F.lit("2000-01-01")), pick)
+    dated = lambda form: F.date_format(day, form)
+    return [F.concat_ws("-", word, dated("yyyy-MM-dd")), F.concat_ws("/", dated("yyyy/MM/dd"), word),
+            F.concat_ws("_", word, pick.cast("string")), F.concat(word, F.lit("-v"), (pick % 20).cast("string")),
+            F.concat(dated("yyyyMMdd"), F.lit("T"), F.lpad((pick % 86_400).cast("string"), 6, "0"), F.lit("-"), word)]
+
+
 def labelled_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
     """Labelled tokens of a corpus: ``token`` and ``secret``.
 
-    What the known patterns find is a secret; words of the same length are identifiers.
+    What the known patterns find is a secret.  Ordinary are words of the same
+    length, and names made of them as files, releases and pages have: with
+    dates, numbers and versions, since a token is only judged if it has digits.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     values = F.concat(*(F.regexp_extract_all(body, F.lit(p), F.lit(g)) for _, p, g, _ in KINDS))
     words = F.regexp_extract_all(body, F.lit(r"(?<![\w+/=.-])[A-Za-z_]{12,}(?![\w+/=.-])"), F.lit(0))
+    words = F.flatten(F.transform(words, lambda w: F.array(w, *_named(w))))
     both = F.concat(F.transform(values, lambda t: F.struct(t.alias("token"), F.lit(True).alias("secret"))),
                     F.transform(words, lambda t: F.struct(t.alias("token"), F.lit(False).alias("secret"))))
     return docs.select(F.explode(both).alias("t")).select("t.*").where(
@@ -142,14 +182,30 @@ def listed(found: Column) -> Column:
 
 
 def redact(text: Column, found: Column) -> Column:
-    """The text with each span, or run of overlapping spans, replaced by a mark; null stays null."""
-    start = F.struct(F.lit(0).alias("reach"), F.lit("").alias("out"))
-
-    def add(state: Column, span: Column) -> Column:
-        gap = F.concat(F.substring(text, state["reach"] + 1, span["start"] - state["reach"]), F.lit(REDACTED))
-        return F.struct(F.greatest(state["reach"], span["end"]).alias("reach"),
-                        F.concat(state["out"], F.when((span["start"] >= state["reach"]), gap).otherwise(""))
-                        .alias("out"))
+    """The text with each span, or run of overlapping spans, replaced by a mark; null stays null.
 
-    return F.when(F.size(found) == 0, text).otherwise(F.aggregate(
-        found, start, add, lambda s: F.concat(s["out"], F.substring(text, s["reach"] + 1, F.length(text)))))
+    The text is cut before every so many spans, and each span is looked for in its own part only.
+    """
+    def parts(spans: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(spans) - 1) / BLOCK).cast("int")), lambda k: F.struct(
+            F.when(k == 0, 0).otherwise(F.get(spans, k * BLOCK)["start"]).alias("begin"),
+            F.coalesce(F.get(spans, (k + 1) * BLOCK)["start"], F.length(text)).alias("stop"),
+            F.slice(spans, k * BLOCK + 1, BLOCK).alias("spans")))
+        return F.transform(blocks, lambda b: F.struct(
+            b["begin"].alias("begin"), b["stop"].alias("stop"), b["spans"].alias("spans"),
+            F.substring(text, b["begin"] + 1, b["stop"] - b["begin"]).alias("text")))
+
+    def clean(reach: Column, part: Column) -> tuple[Column, Column]:
+        between = lambda a, b: F.substring(part["text"], a - part["begin"] + 1, F.greatest(b - a, F.lit(0)))
+        start = F.struct(F.greatest(reach, part["begin"]).alias("reach"), F.lit("").alias("out"))
+
+        def add(s: Column, span: Column) -> Column:
+            gap = F.when(span["start"] >= s["reach"], F.concat(between(s["reach"], span["start"]), F.lit(REDACTED))).otherwise("")
+            return F.struct(F.greatest(s["reach"], span["end"]).alias("reach"), F.concat(s["out"], gap).alias("out"))
+
+        done = F.aggregate(part["spans"], start, add, lambda s: F.struct(
+            s["reach"].alias("reach"), F.concat(s["out"], between(s["reach"], part["stop"])).alias("out")))
+        return done["reach"], done["out"]
+
+    cleaned = F.transform(F.array(found), lambda spans: F.array_join(_one_by_one(parts(spans), F.lit(0), "string", clean), ""))[0]
+    return F.when(F.size(found) == 0, text).otherwise(cleaned)

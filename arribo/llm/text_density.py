@@ -5,11 +5,14 @@ links raises the density, link text and link tags lower it.  The element whose
 children have the largest sum of densities holds the main text.  The lowest
 density on the path from it up to the body is the page's threshold.  If the page
 marks an article around it, the main text is every article that reaches the
-threshold.  Otherwise the way goes down from the body, and every branch that
-reaches the threshold adds its own element with the largest sum.
+threshold or isn't mostly links.  Otherwise the way goes down from the body: every
+branch that reaches the threshold adds its own element with the largest sum, and
+of what stands beside it everything that isn't mostly links.
 
 Parts that the page itself names as something else (menus, headers, footers,
-sidebars, notices, adverts, forms, comments, scripts) are taken out first.
+sidebars, notices, adverts, forms, comments, scripts) are taken out first.  A
+form around most of the page's text loses only its controls, and headings and
+headers inside an article belong to it.
 
 White space inside a block becomes one space, and blocks are joined by one space in page
 order.  Defined cases: a null, empty or textless page gives an empty text.
@@ -31,16 +34,20 @@ from pyspark.sql.types import StringType
 # Elements without content, elements whose text is no prose, and named page furniture.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SILENT = frozenset("script style noscript template head title svg math iframe object canvas audio video "
-                   "form button select textarea option input dialog nav aside footer menu".split())
+                   "button select textarea option input dialog nav aside footer menu".split())
 # Elements that stay in the run of text around them; all others are blocks.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt "
                    "ruby s samp small span strike strong sub sup time tt u var wbr".split())
 # Words in class, id or role that name page furniture.
 FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|banner|sponsor(?:ed)?|promo(?:tion)?|menu|nav|navbar|"
-    r"navigation|breadcrumbs?|sidebar|side-bar|header|masthead|footer|comments?|disqus|replies|respond|cookies?|"
+    r"navigation|breadcrumbs?|sidebar|side-bar|footer|comments?|disqus|replies|respond|cookies?|"
     r"consent|notice|popup|modal|newsletter|subscribe|signup|login|search|share|sharing|social|related|"
     r"recommended|widget|toolbar|pagination|pager|contentinfo|complementary)(?:$|[\s_-])", re.I)
+# Names of a page's own header; an article's header holds its heading.
+_HEADER = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?:$|[\s_-])", re.I)
+# Names of articles that are reader comments.
+_COMMENT = re.compile(r"(?:^|[\s_-])(?:comments?|replies|reply|respond|disqus)(?:$|[\s_-])", re.I)
 # Names that only say what stands elsewhere on the page, such as "has-sidebar".
 _ABOUT = re.compile(r"\b(?:has|no|with|without)-[\w-]+", re.I)
 MAIN = frozenset(("article", "main"))
@@ -88,10 +95,11 @@ class _Tree(HTMLParser):
                 self.open = at.parent
                 break
             at = at.parent
-        named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        inside = self._in_main()
-        silent = (self.open.silent or tag in SILENT or tag == "header" and not inside
-                  or bool(named) and tag not in MAIN and bool(FURNITURE.search(_ABOUT.sub("", named))))
+        named = _ABOUT.sub("", " ".join(v for k, v in attrs if v and k in ("class", "id", "role")))
+        own = tag in _HEADINGS or self._in_main()
+        silent = (self.open.silent or tag in SILENT or tag == "header" and not own
+                  or bool((_COMMENT if tag in MAIN else FURNITURE).search(named))
+                  or not own and tag not in MAIN and bool(_HEADER.search(named)))
         new = Element(tag, self.open, silent)
         self.open.content.append(new)
         self.elements.append(new)
@@ -131,6 +139,15 @@ class _Tree(HTMLParser):
             self.open.content.append(data)
 
 
+def _drop_forms(elements: list[Element]) -> None:
+    """Silences forms, but not one that holds most of the page's text; children follow their parents."""
+    size = {e: 0 if e.silent else sum(len(x.strip()) for x in e.content if isinstance(x, str)) for e in elements}
+    for e in reversed(elements[1:]):
+        size[e.parent] += size[e]
+    for e in elements[1:]:
+        e.silent = e.silent or e.parent.silent or e.tag == "form" and 2 * size[e] < size[elements[0]]
+
+
 def _measure(elements: list[Element]) -> None:
     """Counts and composite densities; children follow their parents in the list."""
     for e in reversed(elements):
@@ -152,6 +169,10 @@ def _measure(elements: list[Element]) -> None:
             e.density = e.chars / tags * math.log(max(e.chars / links * tags / link_tags, 1)) / math.log(base + 1)
 
 
+def _is_prose(e: Element) -> bool:
+    return 2 * e.link_chars <= e.chars
+
+
 def _main_elements(elements: list[Element]) -> set[Element]:
     """The elements that hold the main text; some may lie in others."""
     sums = {e: sum(x.density for x in e.content if isinstance(x, Element)) for e in elements}
@@ -165,14 +186,20 @@ def _main_elements(elements: list[Element]) -> set[Element]:
         path.append(path[-1].parent)
     threshold = min(e.density for e in path)
     if any(e.tag in MAIN for e in path):
-        return {e for e in elements if e.tag in MAIN and e.chars and e.density >= threshold}
+        return {e for e in elements if e.tag in MAIN and e.chars and (e.density >= threshold or _is_prose(e))}
     found, todo = set(), [elements[0]]
     while todo:
         at = todo.pop()
         found.add(best[at])
-        # A heading is too short to reach the threshold, but belongs to the text beside it.
-        found.update(x for x in at.content if isinstance(x, Element) and x.tag in _HEADINGS and 2 * x.link_chars <= x.chars)
-        todo += [x for x in at.content if isinstance(x, Element) and x.chars and x.density >= threshold]
+        if any(isinstance(x, str) and x.strip() for x in at.content):
+            found.add(at)
+        for x in at.content:
+            if isinstance(x, Element) and x.chars and not x.silent:
+                if x.density >= threshold:
+                    todo.append(x)
+                elif _is_prose(x):
+                    # Headings, leads and closing parts are too short to reach the threshold.
+                    found.add(x)
     return found
 
 
@@ -196,6 +223,7 @@ def main_text(html: str | None) -> str:
     tree = _Tree()
     tree.feed(html or "")
     tree.close()
+    _drop_forms(tree.elements)
     _measure(tree.elements)
     return _collect(tree.root, _main_elements(tree.elements))
 

@@ -31,6 +31,14 @@ def test_shards_are_equal_and_gapless(spark, shards):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_equal_texts_stay_together(spark):
+    found = sharded(spark, [(k, 10 + k % 50, f"text {k // 4}", "x") for k in range(8000)], 5)
+    shards = defaultdict(set)
+    for r in found:
+        shards[r.body].add(r.shard)
+    assert all(len(s) == 1 for s in shards.values())
+
+
 def test_repeated_and_null_rows(spark):
     rows = [(None, None, None, None)] * 20 + [(1, 5, "a", None)] * 20
     found = sharded(spark, rows, 4)

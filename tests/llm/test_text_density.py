@@ -38,6 +38,31 @@ def test_all_sections_without_an_article_element():
         ["A heading of the page", *[long] * 6])
 
 
+def test_a_form_around_the_page_loses_only_its_controls():
+    article = f"<article><h1>Head</h1><p>{PROSE}</p></article>"
+    form = f'<form id="aspnetForm"><input type="hidden"><div>{article}</div><button>Send</button></form>'
+    assert main_text(page(form)) == f"Head {PROSE}"
+    assert main_text(f"<body>{form}</body>") == f"Head {PROSE}"
+
+
+@pytest.mark.parametrize("head", ['<header class="entry-header"><h1>Head</h1></header>', '<h1 class="article-header">Head</h1>'])
+def test_headings_of_an_article_stay(head):
+    assert main_text(page(f"<article>{head}<p>{PROSE}</p></article>")) == f"Head {PROSE}"
+    assert main_text(page(f'<div class="header">Site</div><article>{head}<p>{PROSE}</p></article>')) == f"Head {PROSE}"
+
+
+def test_short_parts_without_an_article_element():
+    long = "".join(f"<p>{PROSE}</p>" for _ in range(6))
+    body = f"<p>A short lead.</p><div>{long}</div><p>After it.</p><section><h2>End</h2><p>Short.</p></section>"
+    assert main_text(page(body)) == " ".join(["A short lead.", *[PROSE] * 6, "After it. End Short."])
+
+
+def test_every_article_but_comments():
+    long = "".join(f"<p>{PROSE}</p>" for _ in range(6))
+    body = f'<article>{long}</article><article><p>Short news.</p></article><article class="comment"><p>{PROSE}</p></article>'
+    assert main_text(page(body)) == " ".join([*[PROSE] * 6, "Short news."])
+
+
 @pytest.mark.parametrize("start", ["<body>", "", "<body><div>"])
 def test_head_without_an_end_tag(start):
     head = "<html><head><meta charset=utf-8><title>Title</title><script>x</script>"
