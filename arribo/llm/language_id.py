@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arribo.llm.words import scramble, slices
+from arribo.session import stage
 
 UNKNOWN = "und"
 ORDERS = (1, 2, 3, 4)
@@ -32,6 +33,9 @@ SMOOTHING = 0.5
 MAX_TRAINING_ROWS = 200_000
 _MAYBE_LETTER = re.compile(r"[^\W\d_]")
 _SLICE = 1 << 19
+#: How far below the median of its language a document's fit may lie: so many times
+#: the distance of the labelled texts' lowest hundredth, and this much in any case.
+FIT_RANGE, LEAST_FIT_RANGE = 2.0, 1.5
 
 
 def has_letter(text: str) -> bool:
@@ -150,3 +154,25 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> Column
                 names=["lang", "score", "fit"])
 
     return language(F.col(text))
+
+
+def keep_known(docs: DataFrame, model: LanguageModel, least_score: float = 0.5, text: str = "text",
+               lang: str = "lang") -> DataFrame:
+    """The rows of ``docs`` whose text is in a learned language.
+
+    The score only compares learned languages; a text of any other one shows by
+    its fit, which lies far below that of the labelled texts found in the same
+    language.  Without labelled ones the score alone decides.
+    """
+    found = "__found_language"
+    judged = stage(docs.withColumn(found, predict(docs, model, text)), "languages")
+    fits = (judged.where(F.col(lang).isNotNull()).groupBy(F.col(found)["lang"].alias("lang"))
+            .agg(F.percentile_approx(F.col(found)["fit"], [0.01, 0.5], 1000).alias("fit")).collect())
+    least = F.lit(None).cast("double")
+    for row in fits:
+        if row["lang"] != UNKNOWN:
+            low, middle = row["fit"]
+            bound = middle - max(FIT_RANGE * (middle - low), LEAST_FIT_RANGE)
+            least = F.when(F.col(found)["lang"] == row["lang"], bound).otherwise(least)
+    return judged.where((F.col(found)["lang"] != UNKNOWN) & (F.col(found)["score"] >= least_score)
+                        & F.coalesce(F.col(found)["fit"] >= least, F.lit(True))).drop(found)

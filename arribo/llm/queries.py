@@ -22,7 +22,7 @@ from arribo.session import configure, new_output_dir
 TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 SHARDS = 24
-SEGMENTATIONS = 2
+SEGMENTATIONS = 5
 
 
 def prepare(spark: SparkSession) -> None:
@@ -129,17 +129,16 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Segments each document into pieces: length and checksum of the best
-    segmentation, its score and the next best one's, and whether decoding it
-    gives the text back."""
+    """Segments each document into pieces: the ids, number and score of the best
+    segmentation, what the next best ones change, and whether decoding it gives
+    the text back."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     model = tokenizer_file(PIECE_MODEL)
-    found = docs.withColumn("best", piece_lattice.encode("text", model, SEGMENTATIONS))
+    scores = piece_lattice.learn_scores(docs, model)
+    found = docs.withColumn("best", piece_lattice.encode("text", model, SEGMENTATIONS, scores))
     return (found.withColumn("decoded", piece_lattice.decode(F.col("best.ids"), model))
             .select("doc_id", F.size("best.ids").cast("long").alias("n_pieces"),
-                    F.xxhash64("best.ids").alias("ids_hash"), "best.score",
-                    F.get("best.others", F.lit(0))["score"].alias("next_score"),
-                    F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip")))
+                    "best.ids", "best.score", "best.others", F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip")))
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,6 +41,11 @@ def test_texts_without_letters_are_unknown(spark, model):
     assert found == [("und", 0.0)] * 5
 
 
+def test_signs_are_no_letters(spark, model):
+    docs = spark.createDataFrame([("½ ² ①",), ("½ a",)], "text string")
+    assert [r.l.lang == "und" for r in docs.select(language_id.predict(docs, model).alias("l")).collect()] == [True, False]
+
+
 def test_labels_without_letters_teach_nothing(model):
     assert model.languages == ["aa", "bb"]
 

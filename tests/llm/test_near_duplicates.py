@@ -100,6 +100,8 @@ def test_repeated_rows_and_null_ids(spark):
     kept = near_duplicates.keep_one(spark.createDataFrame(rows, SCHEMA)).collect()
     assert len(kept) == 3
     assert {r.text for r in kept} == {same, text(4), None}
+    labelled = near_duplicates.label(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert (len(labelled), sum(r.kept for r in labelled)) == (6, 3)
 
 
 def test_empty_table(spark):
