@@ -314,6 +314,21 @@ def _append_facts(star: Star, inserts: DataFrame, out_dir: str):
     return written, spark.read.parquet(f"{out_dir}/outcomes")
 
 
+def channel_conflicts(star: Star, feed: DataFrame, inserts: DataFrame) -> DataFrame:
+    """Country-years that both the flat feed and the keyed inserts would add to ``star``.
+
+    Each input is judged on its own; whichever loads second would be rejected
+    there.  ``agree`` tells whether both bring the same figures.
+    """
+    measures = ("aerea", "maritima")
+    sent = judge_records(star, feed).filter((F.col("outcome") == ACCEPTED) & F.col("idpais_stored").isNotNull()).select(
+        F.col("idpais_stored").alias("idpais"), "anio", "src_ord", *[F.col(m).alias(f"feed_{m}") for m in measures])
+    keyed = judge_keyed_facts(star, inserts).filter(F.col("outcome") == ACCEPTED).select(
+        "idpais", "anio", "ins_ord", *[F.col(m).alias(f"keyed_{m}") for m in measures])
+    return sent.join(keyed, ["idpais", "anio"]).withColumn(
+        "agree", (F.col("feed_aerea") == F.col("keyed_aerea")) & (F.col("feed_maritima") == F.col("keyed_maritima")))
+
+
 # --- reference SQL (DuckDB) over the tables as views ------------------------
 
 _W = "(CAST(aerea AS BIGINT) + maritima)"
@@ -465,3 +480,11 @@ SELECT n.outcome, CAST(COUNT(j.ins_ord) AS BIGINT) AS rows,
        CAST(COUNT(CASE WHEN j.new_year THEN 1 END) AS BIGINT) AS new_years
 FROM names n LEFT JOIN judged j USING (outcome) GROUP BY n.outcome
 """
+
+CHANNEL_CONFLICTS_SQL = f"""
+WITH {FLAT_LOAD_CTES},
+keyed_rows AS (WITH {_KEYED_CTES} SELECT i.* FROM fact_inserts i JOIN judged j USING (ins_ord) WHERE j.outcome = 'accepted')
+SELECT k.idpais, k.anio, l.src_ord, l.aerea AS feed_aerea, l.maritima AS feed_maritima, k.ins_ord,
+       k.aerea AS keyed_aerea, k.maritima AS keyed_maritima, l.aerea = k.aerea AND l.maritima = k.maritima AS agree
+FROM load_rows l JOIN keyed_rows k ON l.idp = k.idpais AND l.anio = k.anio WHERE l.outcome = 'accepted'
+"""

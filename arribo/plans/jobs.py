@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from arribo.functions import leap_year
 from arribo.operators import (
-    analytics, approx, dimensions, feed_audit, forecast, load, maintain, merge, quality, report, revisions, versions,
+    analytics, approx, dimensions, feed_audit, forecast, load, maintain, merge, quality, report, report_table,
+    revisions, versions,
 )
 from arribo.operators.load import LoadRejected
 from arribo.plans.batches import resumable_load, two_batch_load
@@ -147,6 +148,21 @@ def feed_load_preview(spark: SparkSession, d: str) -> DataFrame:
     return load.preview_load(_star(spark, d), _feed(spark, d))
 
 
+@job
+def input_channel_conflicts(spark: SparkSession, d: str) -> DataFrame:
+    """Country-years that the feed and the keyed inserts both bring."""
+    return load.channel_conflicts(_star(spark, d), _feed(spark, d), _inserts(spark, d))
+
+
+@job
+def refresh_report_after_load(spark: SparkSession, d: str) -> DataFrame:
+    """Stores the continent figures, loads the feed, and brings them up to date; the changed ones."""
+    out, star = new_output_dir(spark, "report-table"), _star(spark, d)
+    stored = report_table.write_report(star, f"{out}/before")
+    loaded = load.load_flat(star, _feed(spark, d), f"{out}/load").star
+    return report_table.refresh_report(stored, star, loaded, f"{out}/after")[1]
+
+
 # --- dimensions -------------------------------------------------------------
 
 def _members(spark, d):

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from arribo.operators import dimensions, load, maintain, merge, revisions, versions
+from arribo.operators import dimensions, load, maintain, merge, report, report_table, revisions, versions
 from arribo.schema import ARRIVAL_FEED
 from arribo.sources.feed import read_feed
 from arribo.sources.warehouse import read_star, star_from_tables, write_star
@@ -82,6 +82,17 @@ def test_difference_equals_that_of_whole_tables(star, loaded, out_dir):
             (t, "removed" if c == "added" else "added"): n for (t, c), n in got.items()}
 
 
+def test_refreshed_report_equals_a_new_one(star, loaded, out_dir):
+    reduced = maintain.delete_and_write(loaded, "pais", F.col("id") % 3 == 0, f"{out_dir}/less")[0]
+    stored, before = report_table.write_report(star, f"{out_dir}/r0"), star
+    for k, after in enumerate((loaded, reduced, reduced)):
+        stored, changed = report_table.refresh_report(stored, before, after, f"{out_dir}/r{k + 1}")
+        fresh = report.continent_year_summary(after)
+        assert rows(stored, *fresh.columns) == rows(fresh)
+        assert (changed.count() == 0) == (before is after)
+        before = after
+
+
 def test_a_changed_row_is_removed_and_added(spark, star):
     other = star.with_tables(anio=star.anio.select("anio", (F.col("esbisiesto") != (F.col("anio") == 2000)).alias("esbisiesto")))
     assert {(r.tbl, r.change, r.anio, r.esbisiesto) for r in versions.diff_versions(star, other).collect()} == {
