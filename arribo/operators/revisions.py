@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from arribo.functions import wide_sum
 from arribo.operators.dimensions import PASSING_FEED_SQL, stored_path_ids
 from arribo.operators.load import colliding_facts
 from arribo.operators.maintain import facts_of_years
@@ -64,6 +65,30 @@ def revision_history(feed: DataFrame) -> DataFrame:
                          F.col("sent_at").alias("valid_from"), F.lead("sent_at").over(in_order).alias("valid_to"))
 
 
+def total_vintages(feed: DataFrame) -> DataFrame:
+    """Totals per continent and year as they stood at each publication that changed them.
+
+    Totals are published every Monday at 00:00 UTC from the records sent
+    before; of a country and year, the record sent last counts, then the
+    highest ``src_ord``.  ``added`` sums figures that are new, ``revised`` the
+    changes to earlier ones.  Each week's records of a key are collapsed
+    before the shuffle, so a source that resends its history costs little.
+    """
+    published = F.date_trunc("week", "sent_at") + F.expr("INTERVAL 7 DAYS")
+    last = F.max(F.struct("sent_at", "src_ord", wide_sum(*MEASURES).alias("arrivals")))["arrivals"]
+    figures = passing_records(feed).groupBy(*FEED_KEY, published.alias("published")).agg(last.alias("figure"))
+    before = F.lag("figure").over(Window.partitionBy(*FEED_KEY).orderBy("published"))
+    changes = (figures.withColumn("before", before).where("before IS NULL OR before != figure")
+               .groupBy("published", "continente", "anio").agg(
+                   F.count_if(F.col("before").isNull()).alias("new"),
+                   F.sum(F.when(F.col("before").isNull(), F.col("figure")).otherwise(0)).alias("added"),
+                   F.sum(F.coalesce(F.col("figure") - F.col("before"), F.lit(0))).alias("revised")))
+    so_far = (Window.partitionBy("continente", "anio").orderBy("published")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return changes.select("published", "continente", "anio", F.sum("new").over(so_far).alias("countries"),
+                          F.sum(F.col("added") + F.col("revised")).over(so_far).alias("total"), "added", "revised")
+
+
 # --- reference SQL (DuckDB) over the tables as views ------------------------
 
 REVISED_FACTS_SQL = f"""
@@ -91,3 +116,16 @@ SELECT continente, region, pais, anio, CAST(ROW_NUMBER() OVER w AS INTEGER) AS v
 FROM steps WHERE a IS DISTINCT FROM aerea OR m IS DISTINCT FROM maritima
 WINDOW w AS (PARTITION BY continente, region, pais, anio ORDER BY sent_at)
 """
+
+TOTAL_VINTAGES_SQL = f"""
+WITH v AS (SELECT *, CAST(aerea AS BIGINT) + maritima AS n FROM ({PASSING_FEED_SQL})),
+mondays AS (SELECT DISTINCT DATE_TRUNC('week', sent_at) + INTERVAL 7 DAY AS published FROM v),
+known AS (
+  SELECT m.published, continente, region, pais, anio, ARG_MAX(n, (sent_at, src_ord)) AS n
+  FROM mondays m JOIN v ON v.sent_at < m.published GROUP BY ALL),
+steps AS (SELECT *, LAG(n) OVER (PARTITION BY continente, region, pais, anio ORDER BY published) AS old FROM known)
+SELECT CAST(published AS TIMESTAMP) AS published, continente, anio, COUNT(*) AS countries, CAST(SUM(n) AS BIGINT) AS total,
+       CAST(COALESCE(SUM(n) FILTER (WHERE old IS NULL), 0) AS BIGINT) AS added,
+       CAST(COALESCE(SUM(n - old), 0) AS BIGINT) AS revised
+FROM steps GROUP BY published, continente, anio HAVING BOOL_OR(n IS DISTINCT FROM old)
+"""

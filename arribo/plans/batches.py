@@ -67,6 +67,14 @@ def two_batch_load(star: Star, feed: DataFrame, out_dir: str) -> DataFrame:
 
 
 COMMITS = "_commits"
+#: Chunks that a load is cut into at most, as each is a whole load of its own.
+MAX_CHUNKS = 100
+
+
+def chunk_size_for(feed: DataFrame, chunks: int) -> int:
+    """The width of ``src_ord`` ranges that cuts ``feed`` into ``chunks`` or one or two more."""
+    ends = feed.agg(F.min("src_ord").alias("lo"), F.max("src_ord").alias("hi")).first()
+    return 1 if ends.lo is None else max(1, (ends.hi - ends.lo + 1) // chunks)
 
 
 def committed_chunks(spark, work_dir: str) -> list:

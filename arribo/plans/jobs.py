@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 
 from arribo.functions import leap_year
 from arribo.operators import (
-    analytics, approx, dimensions, feed_audit, forecast, load, maintain, merge, quality, report, report_table,
-    revisions, versions,
+    analytics, approx, compaction, corrections, dimensions, feed_audit, forecast, history, load, maintain, merge,
+    quality, report, report_table, revisions, versions,
 )
 from arribo.operators.load import LoadRejected
-from arribo.plans.batches import resumable_load, two_batch_load
+from arribo.plans.batches import MAX_CHUNKS, chunk_size_for, resumable_load, two_batch_load
 import functools
 
 from arribo.session import configure, new_output_dir, staging_scope
 from arribo.sources.feed import read_fact_inserts, read_feed
-from arribo.sources.warehouse import read_star, star_from_tables, write_star
+from arribo.sources.warehouse import drop_versions, read_star, star_from_tables, write_star, written_versions
 
 def job(fn):
     """Marks a runnable job: applies the job settings before it runs."""
@@ -112,8 +112,25 @@ def incremental_flat_load(spark: SparkSession, d: str) -> DataFrame:
 
 @job
 def resume_flat_load(spark: SparkSession, d: str) -> DataFrame:
-    """Loads the feed in committed chunks of 100000 src_ord values."""
-    return resumable_load(_star(spark, d), _feed(spark, d), new_output_dir(spark, "resume"))
+    """Loads the feed in committed chunks of 100000 src_ord values, or more for a large feed."""
+    feed = _feed(spark, d)
+    size = max(100_000, chunk_size_for(feed, MAX_CHUNKS))
+    return resumable_load(_star(spark, d), feed, new_output_dir(spark, "resume"), size)
+
+
+@job
+def compact_warehouse(spark: SparkSession, d: str) -> DataFrame:
+    """Loads the feed in ten chunks, then rewrites the facts into few files; files per year before and after.
+
+    The last version of the load and the compacted one stay, the others go.
+    """
+    out, feed = new_output_dir(spark, "compact"), _feed(spark, d)
+    with written_versions() as written:
+        resumable_load(_star(spark, d), feed, f"{out}/load", chunk_size_for(feed, 10))
+    last = read_star(spark, written[-1][0]) if written else _star(spark, d)
+    compacted, files = compaction.compact(last, f"{out}/compacted")
+    drop_versions(spark, written[:-1], keep=[last, compacted])
+    return files
 
 
 @job
@@ -394,6 +411,23 @@ def revise_stored_facts(spark: SparkSession, d: str) -> DataFrame:
     return revisions.revise_facts(_star(spark, d), _feed(spark, d), new_output_dir(spark, "revise"))[1]
 
 
+@job
+def retract_feed_window(spark: SparkSession, d: str) -> DataFrame:
+    """Loads the feed, then takes back what was sent in the week of 2 February 2026; the facts concerned."""
+    out, star, feed = new_output_dir(spark, "retract"), _star(spark, d), _feed(spark, d)
+    loaded = load.load_flat(star, feed, f"{out}/load")
+    faulty = (F.col("sent_at") >= F.lit("2026-02-02").cast("timestamp")) & (F.col("sent_at") < F.lit("2026-02-09").cast("timestamp"))
+    return corrections.retract_records(star, loaded, feed, faulty, f"{out}/corrected")[1]
+
+
+@job
+def recover_incomplete_rows(spark: SparkSession, d: str) -> DataFrame:
+    """Loads the feed, then repairs and loads the records rejected for missing values; those records."""
+    out = new_output_dir(spark, "recover")
+    loaded = load.load_flat(_star(spark, d), _feed(spark, d), f"{out}/load")
+    return corrections.load_repaired(loaded, f"{out}/recovered")[1]
+
+
 @job
 def merge_variant_members(spark: SparkSession, d: str) -> DataFrame:
     """Loads the feed, then merges members whose names are variants; the members merged away."""
@@ -469,6 +503,16 @@ def country_year_gaps(spark: SparkSession, d: str) -> DataFrame:
     return analytics.country_year_gaps(_star(spark, d))
 
 
+@job
+def country_slumps(spark: SparkSession, d: str) -> DataFrame:
+    return history.country_slumps(_star(spark, d))
+
+
+@job
+def gap_filled_continent_totals(spark: SparkSession, d: str) -> DataFrame:
+    return history.gap_filled_continent_totals(_star(spark, d), new_output_dir(spark, "completed-series"))
+
+
 @job
 def names_under_many_parents(spark: SparkSession, d: str) -> DataFrame:
     return analytics.names_under_many_parents(_star(spark, d))
@@ -546,6 +590,11 @@ def feed_revision_history(spark: SparkSession, d: str) -> DataFrame:
     return revisions.revision_history(_feed(spark, d))
 
 
+@job
+def feed_total_vintages(spark: SparkSession, d: str) -> DataFrame:
+    return revisions.total_vintages(_feed(spark, d))
+
+
 @job
 def name_variant_audit(spark: SparkSession, d: str) -> DataFrame:
     return feed_audit.name_variant_audit(_star(spark, d), _feed(spark, d))

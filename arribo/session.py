@@ -113,17 +113,17 @@ def staging_scope(spark: SparkSession):
     finally:
         _STAGED.reset(scope)
         for p in paths:
-            _remove(spark, p)
+            remove_written(spark, p)
 
 
-def _remove(spark: SparkSession, path: str) -> None:
-    """Deletes a folder this job staged, on whatever file system holds it."""
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that this job wrote itself, on whatever file system holds it."""
     try:
         jvm = spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
     except Exception as e:
-        log.warning("could not remove staged table %s: %s", path, e)
+        log.warning("could not remove %s: %s", path, e)
 
 
 log = logging.getLogger("arribo")

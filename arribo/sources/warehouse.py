@@ -16,6 +16,8 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections import defaultdict
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field, replace
 from functools import reduce
 
@@ -25,7 +27,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.errors import AnalysisException
 
 from arribo.schema import FACT_TURISMO, STAR_TABLES
-from arribo.session import timed
+from arribo.session import remove_written, timed
 
 # Written last, so a version without it is incomplete: the fact segments and
 # the highest id issued per dimension.
@@ -185,13 +187,7 @@ def write_star(star: Star, root: str, base: Star | None = None, new_facts: DataF
     spark = star.facts.sparkSession
     root = root.rstrip("/")
     issued = star.issued_ids()
-    for name, df in star.tables().items():
-        if name == FACTS:
-            continue
-        schema = STAR_TABLES[name]
-        df = df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
-        with timed(f"write {name}"):
-            df.write.mode("errorifexists").parquet(f"{root}/{name}.parquet")
+    write_dimensions(star, root)
     if base is not None and base.fact_segments:
         gone = {int(y) for y in changed_years}
         segments = [replace(s, without=tuple(sorted(gone | set(s.without)))) for s in base.fact_segments]
@@ -201,6 +197,34 @@ def write_star(star: Star, root: str, base: Star | None = None, new_facts: DataF
     else:
         segments = [_new_segment(root, None)]
         _write_facts(star.facts, segments[0].path)
+    written = write_manifest(spark, root, segments, issued)
+    log = _WRITTEN.get()
+    if log is not None:
+        log.append((root, segments[-1].path if base is None or new_facts is not None else None))
+    return written
+
+
+def write_dimensions(star: Star, root: str) -> None:
+    """Writes the four dimensions whole into the new version ``root``."""
+    for name, df in star.tables().items():
+        if name == FACTS:
+            continue
+        schema = STAR_TABLES[name]
+        df = df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
+        with timed(f"write {name}"):
+            df.write.mode("errorifexists").parquet(f"{root}/{name}.parquet")
+
+
+def write_segment(facts: DataFrame, folder: str) -> Segment:
+    """Stores ``facts`` in a new segment of ``folder``: each partition writes one file for each of its years."""
+    segment = Segment(f"{folder}/load={uuid.uuid4().hex[:12]}")
+    (facts.select(*FACT_TURISMO.fieldNames()).sortWithinPartitions("anio", "idpais")
+     .write.mode("errorifexists").partitionBy("anio").parquet(segment.path))
+    return segment
+
+
+def write_manifest(spark: SparkSession, root: str, segments, issued: dict) -> Star:
+    """Completes the version ``root``, whose tables are written, and reads it."""
     rows = [("segment", k, s.path, None, list(s.without)) for k, s in enumerate(segments)]
     rows += [("issued", k, name, int(last), None) for k, (name, last) in enumerate(issued.items())]
     (spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
@@ -208,6 +232,33 @@ def write_star(star: Star, root: str, base: Star | None = None, new_facts: DataF
     return read_star(spark, root)
 
 
+# Versions that the running job wrote, as (folder, fact segment); see ``written_versions``.
+_WRITTEN: ContextVar[list | None] = ContextVar("written", default=None)
+
+
+@contextmanager
+def written_versions():
+    """Lists the versions that :func:`write_star` writes inside the block, for :func:`drop_versions`."""
+    scope = _WRITTEN.set([])
+    try:
+        yield _WRITTEN.get()
+    finally:
+        _WRITTEN.reset(scope)
+
+
+def drop_versions(spark: SparkSession, written: list, keep: list[Star]) -> None:
+    """Deletes versions that this job wrote itself, but for fact segments that a version of ``keep`` uses.
+
+    The manifest goes first, so a version that is deleted in part is never taken for a whole one.
+    """
+    used = {segment.path for star in keep for segment in star.fact_segments}
+    for root, segment in written:
+        for name in (MANIFEST, *[f"{name}.parquet" for name in STAR_TABLES if name != FACTS]):
+            remove_written(spark, f"{root}/{name}")
+        if segment and segment not in used:
+            remove_written(spark, segment)
+
+
 def country_paths(star: Star) -> DataFrame:
     """Every stored country with its full name path:
     ``idpais, pais, idregion, region, idcont, continente``."""

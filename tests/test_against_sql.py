@@ -6,7 +6,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from arribo.operators import analytics, dimensions, feed_audit, forecast, load, maintain, quality, report, report_table, revisions, versions
+from arribo.operators import analytics, dimensions, feed_audit, forecast, history, load, maintain, quality, report, report_table, revisions, versions
 from arribo.plans import jobs
 
 TABLES = ["dim_continente", "dim_region", "dim_pais", "dim_anio", "fact_turismo",
@@ -59,6 +59,9 @@ CASES = [
     (jobs.feed_load_preview, load.RESUME_FLAT_LOAD_SQL),
     (jobs.input_channel_conflicts, load.CHANNEL_CONFLICTS_SQL),
     (jobs.refresh_report_after_load, report_table.REFRESHED_REPORT_SQL),
+    (jobs.country_slumps, history.COUNTRY_SLUMPS_SQL),
+    (jobs.gap_filled_continent_totals, history.GAP_FILLED_CONTINENT_TOTALS_SQL),
+    (jobs.feed_total_vintages, revisions.TOTAL_VINTAGES_SQL),
     (jobs.feed_revision_history, revisions.REVISION_HISTORY_SQL),
     (jobs.region_transport_summary, analytics.REGION_TRANSPORT_SUMMARY_SQL),
     (jobs.region_year_summary, analytics.REGION_YEAR_SUMMARY_SQL),
