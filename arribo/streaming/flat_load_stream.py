@@ -2,79 +2,153 @@
 
 Each micro-batch is judged like a flat load, with one difference that a
 stream forces: a record may arrive after a record with a higher ``src_ord``
-for the same natural key, and then it must win.  The job therefore keeps,
-per natural key, the lowest checked record seen so far:
-
-* ``changes/epoch=<e>``: keys whose winner changed in epoch ``e`` (a new key,
-  or a lower ``src_ord`` than the previous winner).  The current winner of a
-  key is the minimum over all epochs, so nothing is ever rewritten.
+for the same natural key, and then it must win.  The streaming state therefore
+keeps, per natural key, the record that is its fact now.  A micro-batch reads
+the dimensions and the facts of ``base`` that it can collide with, but nothing
+that earlier micro-batches judged or stored as facts, so its cost follows the
+records that arrive and not the history.  It writes:
+
+* ``facts/epoch=<e>``: new fact rows, each with the ``src_ord`` of its record.
+* ``replaced/epoch=<e>``: keys of earlier fact rows that a lower record displaced.
 * ``members/<level>/epoch=<e>``: continents, regions, countries and years
-  first named by a winner in epoch ``e``, with ids after those issued before.
+  first named by a fact of epoch ``e``, with ids after those issued before.
 * ``quarantine/epoch=<e>``: feed rows rejected in epoch ``e`` with their outcome, and
-  earlier winners that a lower record displaced.
+  the records of displaced facts.
 
 Every epoch writes only its own ``epoch=<e>`` folders (replaced if the epoch
-is replayed after a failure), and reads earlier epochs only, so a restart
-from the checkpoint neither loses nor repeats a record.
+is replayed after a failure), so a restart from the checkpoint neither loses
+nor repeats a record.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from arribo.operators.dimensions import NewMembers, plan_members, stored_path_ids
-from arribo.operators.load import FEED_VALUES, collapse_copies, expand_copies
-from arribo.operators.quality import DUPLICATE_KEY, with_checks
-from arribo.schema import FEED_KEY, PATH
+from arribo.operators.dimensions import add_members, issued_after, plan_members, stored_path_ids
+from arribo.operators.load import FEED_VALUES, colliding_facts
+from arribo.operators.quality import ACCEPTED, DUPLICATE_KEY, record_outcome
+from arribo.schema import ARRIVAL_FEED, FEED_KEY, PATH
 from arribo.session import stage, staging_scope
 from arribo.sources.feed import stream_feed
-from arribo.sources.warehouse import Star
-from arribo.streaming.feed_stream import _read_or_empty, _run
-
-WINNER = "w"
-CHANGE_SCHEMA = ("continente string, region string, pais string, anio long, "
-                 "w struct<src_ord:long,aerea:int,maritima:int,total:int,sent_at:timestamp>")
-
+from arribo.sources.warehouse import Star, country_paths
+from arribo.streaming.feed_stream import STATE_CONF, _read_or_empty, _run
 
-def _before(df: DataFrame, epoch: int) -> DataFrame:
-    return df.filter(F.col("epoch") < epoch) if "epoch" in df.columns else df
+FACT_KEY = ["idpais", "anio", "src_ord"]
+#: Groups over which records that fail a check are spread; they need no state.
+REJECT_GROUPS = 1 << 16
+_VALUES = ", ".join(f"{c} {'long' if c == 'sent_at' else ARRIVAL_FEED[c].dataType.simpleString()}" for c in FEED_VALUES)
 
 
-def current_winners(spark: SparkSession, out_dir: str, epoch: int | None = None) -> DataFrame:
-    """Per natural key, the lowest checked record loaded so far."""
-    ch = _read_or_empty(spark, f"{out_dir}/changes", CHANGE_SCHEMA)
-    if epoch is not None:
-        ch = _before(ch, epoch)
-    return ch.groupBy(*FEED_KEY).agg(F.min(WINNER).alias(WINNER))
+def _settle(accepted: str, duplicate: str):
+    """The state function: judges the arrived records of one natural key.
 
-
-def stream_star(base: Star, out_dir: str, epoch: int | None = None) -> Star:
-    """The warehouse as loaded so far: the base tables plus the members
-    and winning facts of committed epochs (before ``epoch`` when given)."""
+    All of them but the lowest ever seen are duplicates.  The state is the
+    lowest one; ``was_fact`` marks it when a later micro-batch displaces it.
+    """
+    columns = ["src_ord", "record", "outcome", "was_fact"]
+
+    def settle(key, batches, state):
+        import pandas as pd
+        stored = fact = tuple(state.get) if state.exists else None
+        for rows in batches:
+            judged = []
+            for src_ord, record, outcome in zip(rows["src_ord"].tolist(), rows["record"], rows["outcome"]):
+                if outcome is not None:
+                    judged.append((src_ord, record, outcome, False))
+                elif fact is None:
+                    fact = (src_ord, record)
+                elif src_ord < fact[0]:
+                    judged.append((*fact, duplicate, fact is stored))
+                    fact = (src_ord, record)
+                else:
+                    judged.append((src_ord, record, duplicate, False))
+            if judged:
+                yield pd.DataFrame(judged, columns=columns)
+        if fact is not stored:
+            state.update(fact)
+            yield pd.DataFrame([(*fact, accepted, False)], columns=columns)
+
+    return settle
+
+
+def judged_stream(feed: DataFrame) -> DataFrame:
+    """The streamed ``feed`` with ``outcome`` and ``was_fact``; displaced facts come once more."""
+    # A record travels as text, so no value passes through floating point.
+    record = F.to_json(F.struct(*(F.unix_micros(c).alias(c) if c == "sent_at" else F.col(c) for c in FEED_VALUES)))
+    group = F.when(F.col("outcome").isNotNull(), 1 + F.pmod(F.xxhash64("src_ord"), F.lit(REJECT_GROUPS))).otherwise(0)
+    key = [F.when(F.col("outcome").isNull(), F.col(c)).alias(c) for c in FEED_KEY]
+    judged = (feed.withColumn("outcome", record_outcome())
+              .select(*key, group.alias("reject_group"), "src_ord", record.alias("record"), "outcome")
+              .groupBy(*FEED_KEY, "reject_group")
+              .applyInPandasWithState(
+                  _settle(ACCEPTED, DUPLICATE_KEY), "src_ord long, record string, outcome string, was_fact boolean",
+                  "src_ord long, record string", "update", GroupStateTimeout.NoTimeout))
+    values = F.from_json("record", _VALUES)
+    return judged.select("src_ord", values.alias("v"), "outcome", "was_fact").select(
+        "src_ord", *(F.timestamp_micros(F.col(f"v.{c}")).alias(c) if c == "sent_at" else F.col(f"v.{c}").alias(c)
+                     for c in FEED_VALUES), "outcome", "was_fact")
+
+
+def streamed_facts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Fact rows that the stream has stored and not replaced: ``idpais, anio, aerea, maritima, src_ord``."""
+    facts = _read_or_empty(spark, f"{out_dir}/facts", "idpais long, anio long, aerea int, maritima int, src_ord long")
+    replaced = _read_or_empty(spark, f"{out_dir}/replaced", "idpais long, anio long, src_ord long")
+    return (facts.join(replaced.select(*FACT_KEY), FACT_KEY, "left_anti")
+            .select("idpais", "anio", "aerea", "maritima", "src_ord"))
+
+
+def _with_members(base: Star, out_dir: str, epoch: int | None = None) -> Star:
+    """``base`` with the members that the stream added (before ``epoch`` when given)."""
     spark = base.facts.sparkSession
 
     def level(name, schema):
-        df = _read_or_empty(spark, f"{out_dir}/members/{name}", schema)
-        df = _before(df, epoch) if epoch is not None else df
-        return df.drop("epoch") if "epoch" in df.columns else df
-
-    cont = base.continente.unionByName(level("continents", "id long, nombre string"))
-    reg = base.region.unionByName(level("regions", "id long, idcontinente long, nombre string"))
-    pais = base.pais.unionByName(level("countries", "id long, idregion long, nombre string"))
-    anio = base.anio.unionByName(level("years", "anio long, esbisiesto boolean"))
-    star = Star(cont, reg, pais, anio, base.facts)
-    ids = stored_path_ids(star)
-    win = current_winners(spark, out_dir, epoch).join(ids, PATH)
-    facts = base.facts.unionByName(win.select(
-        "idpais", "anio", F.col("w.aerea").alias("aerea"), F.col("w.maritima").alias("maritima")))
-    issued = base.issued_ids()
-    mx = (cont.agg(F.max("id").alias("c")).crossJoin(reg.agg(F.max("id").alias("r")))
-          .crossJoin(pais.agg(F.max("id").alias("p"))).first())
-    return Star(cont, reg, pais, anio, facts, {
-        "dim_continente": max(issued["dim_continente"], int(mx["c"] or 0)),
-        "dim_region": max(issued["dim_region"], int(mx["r"] or 0)),
-        "dim_pais": max(issued["dim_pais"], int(mx["p"] or 0))})
+        df = _read_or_empty(spark, f"{out_dir}/members/{name}", f"{schema}, epoch int")
+        return (df if epoch is None else df.where(F.col("epoch") < epoch)).drop("epoch")
+
+    star = base.with_tables(
+        continente=base.continente.unionByName(level("continents", "id long, nombre string")),
+        region=base.region.unionByName(level("regions", "id long, idcontinente long, nombre string")),
+        pais=base.pais.unionByName(level("countries", "id long, idregion long, nombre string")),
+        anio=base.anio.unionByName(level("years", "anio long, esbisiesto boolean")))
+    before, now = base.issued_ids(), star.with_tables(issued=None).issued_ids()
+    return star.with_issued({name: max(before[name], now[name]) for name in before})
+
+
+def stream_star(base: Star, out_dir: str) -> Star:
+    """The warehouse as loaded so far: ``base`` plus the members and facts that the stream stored."""
+    star = _with_members(base, out_dir)
+    facts = streamed_facts(base.facts.sparkSession, out_dir).drop("src_ord")
+    return star.with_tables(facts=base.facts.unionByName(facts))
+
+
+def _store(base: Star, judged: DataFrame, out_dir: str, epoch: int) -> None:
+    """Writes what one micro-batch changes."""
+
+    def write(df: DataFrame, name: str) -> None:
+        df.write.mode("overwrite").parquet(f"{out_dir}/{name}/epoch={epoch}")
+
+    won = judged.where(F.col("outcome") == ACCEPTED)
+    keys = won.select(*FEED_KEY).join(stored_path_ids(base), PATH)
+    in_base = stage(keys.join(colliding_facts(base, keys), ["idpais", "anio"]).select(*FEED_KEY), "stored-keys")
+    # The state doesn't know the facts of the base: a record that meets one is a duplicate from the start.
+    rows = judged.join(in_base.withColumn("in_base", F.lit(True)), FEED_KEY, "left").fillna(False, ["in_base"])
+    fact = (F.col("outcome") == ACCEPTED) & ~F.col("in_base")
+    write(rows.where(~fact & ~(F.col("was_fact") & F.col("in_base")))
+          .withColumn("outcome", F.when(F.col("outcome") == ACCEPTED, DUPLICATE_KEY).otherwise(F.col("outcome")))
+          .select("src_ord", *FEED_VALUES, "outcome"), "quarantine")
+
+    new_facts = rows.where(fact)
+    so_far = _with_members(base, out_dir, epoch)
+    new = plan_members(so_far, new_facts, so_far.issued_ids())
+    write(new.continents.select("id", "nombre"), "members/continents")
+    write(new.regions.select("id", "idcontinente", "nombre"), "members/regions")
+    write(new.countries.select("id", "idregion", "nombre"), "members/countries")
+    write(new.years, "members/years")
+    ids = stored_path_ids(add_members(so_far, new, issued_after(new, so_far.issued_ids())))
+    write(new_facts.join(ids, PATH).select("idpais", "anio", "aerea", "maritima", "src_ord"), "facts")
+    write(rows.where(F.col("was_fact") & ~F.col("in_base")).join(ids, PATH).select(*FACT_KEY), "replaced")
 
 
 def stream_flat_load(base: Star, source_dir: str, out_dir: str,
@@ -86,50 +160,15 @@ def stream_flat_load(base: Star, source_dir: str, out_dir: str,
     """
     spark = base.facts.sparkSession
     out_dir = out_dir.rstrip("/")
-    stored_keys = (stored_path_ids(base).join(base.facts.select("idpais", "anio"), "idpais")
-                   .select(*FEED_KEY, F.lit(True).alias("stored")))
+    for k, v in STATE_CONF.items():
+        spark.conf.set(k, v)
 
     def process(batch: DataFrame, epoch: int):
-        with staging_scope(batch.sparkSession):
-            _process(batch, epoch)
-
-    def _process(batch: DataFrame, epoch: int):
-        recs = with_checks(collapse_copies(batch))
-        rejected = recs.filter(F.col("rule_outcome").isNotNull()).select(
-            "src_ord", *FEED_VALUES, F.col("rule_outcome").alias("outcome"), "copies")
-        valid = recs.filter(F.col("rule_outcome").isNull()).join(stored_keys, FEED_KEY, "left")
-        dup_stored = valid.filter(F.col("stored")).select(
-            "src_ord", *FEED_VALUES, F.lit(DUPLICATE_KEY).alias("outcome"), "copies")
-        cand = valid.filter(F.col("stored").isNull())
-        best = cand.groupBy(*FEED_KEY).agg(
-            F.min(F.struct("src_ord", "aerea", "maritima", "total", "sent_at")).alias("bw"))
-        prev = current_winners(spark, out_dir, epoch).join(best.select(*FEED_KEY), FEED_KEY, "left_semi")
-        merged = stage(best.join(prev, FEED_KEY, "left").withColumn(
-            "wins", F.col(WINNER).isNull() | (F.col("bw.src_ord") < F.col("w.src_ord"))), "winners")
-        changed = merged.filter("wins")
-        changed.select(*FEED_KEY, F.col("bw").alias(WINNER)).write.mode("overwrite") \
-            .parquet(f"{out_dir}/changes/epoch={epoch}")
-        # Of all copies of a key's records one row is the fact; it stays out of the quarantine
-        # until a lower record displaces it.
-        spare = F.when(F.col("wins") & (F.col("src_ord") == F.col("bw.src_ord")), 1).otherwise(0)
-        repeated = cand.join(merged, FEED_KEY).select(
-            "src_ord", *FEED_VALUES, F.lit(DUPLICATE_KEY).alias("outcome"), (F.col("copies") - spare).alias("copies"))
-        displaced = changed.filter(F.col(WINNER).isNotNull()).select(*FEED_KEY, "w.*").select(
-            "src_ord", *FEED_VALUES, F.lit(DUPLICATE_KEY).alias("outcome"), F.lit(1).cast("long").alias("copies"))
-        expand_copies(rejected.unionByName(dup_stored).unionByName(repeated).unionByName(displaced)) \
-            .drop("_copy", "copies").write.mode("overwrite").parquet(f"{out_dir}/quarantine/epoch={epoch}")
-        # members first named by this epoch's winners
-        so_far = stream_star(base, out_dir, epoch)
-        won = changed.select(*FEED_KEY, F.col("bw.src_ord").alias("src_ord"))
-        new: NewMembers = plan_members(so_far, won, so_far.issued_ids())
-        for name, df in (("continents", new.continents.select("id", "nombre")),
-                         ("regions", new.regions.select("id", "idcontinente", "nombre")),
-                         ("countries", new.countries.select("id", "idregion", "nombre")),
-                         ("years", new.years)):
-            df.write.mode("overwrite").parquet(f"{out_dir}/members/{name}/epoch={epoch}")
-
-    _run(stream_feed(spark, source_dir, files_per_trigger).writeStream.foreachBatch(process),
-         f"{out_dir}/_checkpoint")
-    win = current_winners(spark, out_dir)
-    return win.select(*PATH, "anio", F.col("w.aerea").alias("aerea"),
-                      F.col("w.maritima").alias("maritima"), F.col("w.src_ord").alias("src_ord"))
+        with staging_scope(spark):
+            _store(base, stage(batch, "judged"), out_dir, epoch)
+
+    _run(judged_stream(stream_feed(spark, source_dir, files_per_trigger))
+         .writeStream.outputMode("update").foreachBatch(process), f"{out_dir}/_checkpoint")
+    paths = country_paths(_with_members(base, out_dir)).select("idpais", *PATH)
+    return streamed_facts(spark, out_dir).join(paths, "idpais").select(
+        *PATH, "anio", "aerea", "maritima", "src_ord")

@@ -8,7 +8,7 @@ from arribo.operators import load
 from arribo.schema import ARRIVAL_FEED
 from arribo.sources.warehouse import empty_star
 from arribo.streaming import feed_stream
-from arribo.streaming.flat_load_stream import stream_flat_load
+from arribo.streaming.flat_load_stream import stream_flat_load, stream_star, streamed_facts
 
 T0 = datetime(2026, 1, 5, 10, 0, 0)
 
@@ -93,3 +93,25 @@ def test_stream_quarantine_equals_batch_quarantine(spark, out_dir):
     assert [(r.src_ord, r.aerea) for r in facts.collect()] == [(3, 4)]
     order = lambda df: sorted((r.src_ord, r.aerea, r.outcome) for r in df.collect())
     assert order(spark.read.parquet(out_dir + "/stream/quarantine")) == order(batch.quarantine)
+
+
+def test_stream_stores_fact_rows_and_leaves_stored_facts(spark, out_dir):
+    """Records of a stored fact stay duplicates; a displaced fact is replaced; values keep their nulls."""
+    record = lambda k, pais, air, total=None: (k, pais, total, air, 0, "Sur", "America", 2000, T0 + timedelta(microseconds=k))
+    base = load.load_flat(empty_star(spark), spark.createDataFrame([record(1, "Chile", 1)], ARRIVAL_FEED), out_dir + "/base").star
+    files = [[record(9, "Chile", 2), record(8, "Peru", 3), (7, None, None, None, 1, None, None, None, T0)],
+             [record(6, "Chile", 4), record(5, "Peru", 5)]]
+    for rows in files:
+        spark.createDataFrame(rows, ARRIVAL_FEED).coalesce(1).write.mode("append").parquet(out_dir + "/in")
+    found = stream_flat_load(base, out_dir + "/in", out_dir + "/stream", files_per_trigger=1)
+    assert [(r.pais, r.src_ord, r.aerea) for r in found.collect()] == [("Peru", 5, 5)]
+    assert streamed_facts(spark, out_dir + "/stream").count() == 1
+    assert spark.read.parquet(out_dir + "/stream/facts").count() == 2
+    star = stream_star(base, out_dir + "/stream")
+    assert sorted(r.aerea for r in star.facts.collect()) == [1, 5]
+    assert (star.pais.count(), star.continente.count()) == (2, 1)
+    feed = spark.createDataFrame([r for rows in files for r in rows], ARRIVAL_FEED)
+    batch = load.load_flat(base, feed, out_dir + "/batch")
+    columns = [*feed.columns, "outcome"]
+    order = lambda df: sorted(map(str, df.select(columns).collect()))
+    assert order(spark.read.parquet(out_dir + "/stream/quarantine")) == order(batch.quarantine)
