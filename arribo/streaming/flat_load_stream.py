@@ -141,12 +141,12 @@ def _store(base: Star, judged: DataFrame, out_dir: str, epoch: int) -> None:
 
     new_facts = rows.where(fact)
     so_far = _with_members(base, out_dir, epoch)
-    new = plan_members(so_far, new_facts, so_far.issued_ids())
+    new = plan_members(so_far, new_facts, so_far.issued)
     write(new.continents.select("id", "nombre"), "members/continents")
     write(new.regions.select("id", "idcontinente", "nombre"), "members/regions")
     write(new.countries.select("id", "idregion", "nombre"), "members/countries")
     write(new.years, "members/years")
-    ids = stored_path_ids(add_members(so_far, new, issued_after(new, so_far.issued_ids())))
+    ids = stored_path_ids(add_members(so_far, new, issued_after(new, so_far.issued)))
     write(new_facts.join(ids, PATH).select("idpais", "anio", "aerea", "maritima", "src_ord"), "facts")
     write(rows.where(F.col("was_fact") & ~F.col("in_base")).join(ids, PATH).select(*FACT_KEY), "replaced")
 
