@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from arribo.operators import load
+from arribo.plans import streams
 from arribo.schema import ARRIVAL_FEED
 from arribo.sources.warehouse import empty_star
 from arribo.streaming import feed_stream
@@ -115,3 +116,14 @@ def test_stream_stores_fact_rows_and_leaves_stored_facts(spark, out_dir):
     columns = [*feed.columns, "outcome"]
     order = lambda df: sorted(map(str, df.select(columns).collect()))
     assert order(spark.read.parquet(out_dir + "/stream/quarantine")) == order(batch.quarantine)
+
+
+def test_a_large_feed_is_streamed_in_few_steps(spark, small_dir, out_dir, monkeypatch):
+    """More files make the micro-batches larger, not more frequent."""
+    monkeypatch.setattr(streams, "ROWS_PER_FILE", 200)
+    landing, per_step = streams.land_feed(spark, small_dir)
+    files = len(spark.read.parquet(landing).inputFiles())
+    feed_stream.outcome_counts_hourly(spark, landing, out_dir, per_step)
+    steps = spark.read.parquet(out_dir + "/snapshots").select("epoch").distinct().count()
+    assert files > 2 * streams.STEPS
+    assert 1 < steps <= streams.STEPS
