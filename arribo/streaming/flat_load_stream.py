@@ -2,11 +2,9 @@
 
 Each micro-batch is judged like a flat load, with one difference that a
 stream forces: a record may arrive after a record with a higher ``src_ord``
-for the same natural key, and then it must win.  The streaming state therefore
-keeps, per natural key, the record that is its fact now.  A micro-batch reads
-the dimensions and the facts of ``base`` that it can collide with, but nothing
-that earlier micro-batches judged or stored as facts, so its cost follows the
-records that arrive and not the history.  It writes:
+for the same natural key, and then it must win.  A stored fact row therefore
+keeps the rest of its record.  A micro-batch reads the dimensions and, of the
+stored facts, those of the years and country ids that it names.  It writes:
 
 * ``facts/epoch=<e>``: new fact rows, each with the ``src_ord`` of its record.
 * ``replaced/epoch=<e>``: keys of earlier fact rows that a lower record displaced.
@@ -15,85 +13,34 @@ records that arrive and not the history.  It writes:
 * ``quarantine/epoch=<e>``: feed rows rejected in epoch ``e`` with their outcome, and
   the records of displaced facts.
 
-Every epoch writes only its own ``epoch=<e>`` folders (replaced if the epoch
-is replayed after a failure), so a restart from the checkpoint neither loses
-nor repeats a record.
+Every epoch reads earlier epochs only and writes its own ``epoch=<e>`` folders
+(replaced if the epoch is replayed after a failure), so a restart from the
+checkpoint neither loses nor repeats a record.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from arribo.operators.dimensions import add_members, issued_after, plan_members, stored_path_ids
+from arribo.operators.dimensions import plan_members, stored_path_ids
 from arribo.operators.load import FEED_VALUES, colliding_facts
-from arribo.operators.quality import ACCEPTED, DUPLICATE_KEY, record_outcome
-from arribo.schema import ARRIVAL_FEED, FEED_KEY, PATH
+from arribo.operators.quality import DUPLICATE_KEY, record_outcome
+from arribo.schema import FEED_KEY, PATH
 from arribo.session import stage, staging_scope
 from arribo.sources.feed import stream_feed
 from arribo.sources.warehouse import Star, country_paths
-from arribo.streaming.feed_stream import STATE_CONF, _read_or_empty, _run
+from arribo.streaming.feed_stream import _read_or_empty, _run
 
 FACT_KEY = ["idpais", "anio", "src_ord"]
-#: Groups over which records that fail a check are spread; they need no state.
-REJECT_GROUPS = 1 << 16
-_VALUES = ", ".join(f"{c} {'long' if c == 'sent_at' else ARRIVAL_FEED[c].dataType.simpleString()}" for c in FEED_VALUES)
-
-
-def _settle(accepted: str, duplicate: str):
-    """The state function: judges the arrived records of one natural key.
-
-    All of them but the lowest ever seen are duplicates.  The state is the
-    lowest one; ``was_fact`` marks it when a later micro-batch displaces it.
-    """
-    columns = ["src_ord", "record", "outcome", "was_fact"]
-
-    def settle(key, batches, state):
-        import pandas as pd
-        stored = fact = tuple(state.get) if state.exists else None
-        for rows in batches:
-            judged = []
-            for src_ord, record, outcome in zip(rows["src_ord"].tolist(), rows["record"], rows["outcome"]):
-                if outcome is not None:
-                    judged.append((src_ord, record, outcome, False))
-                elif fact is None:
-                    fact = (src_ord, record)
-                elif src_ord < fact[0]:
-                    judged.append((*fact, duplicate, fact is stored))
-                    fact = (src_ord, record)
-                else:
-                    judged.append((src_ord, record, duplicate, False))
-            if judged:
-                yield pd.DataFrame(judged, columns=columns)
-        if fact is not stored:
-            state.update(fact)
-            yield pd.DataFrame([(*fact, accepted, False)], columns=columns)
-
-    return settle
-
-
-def judged_stream(feed: DataFrame) -> DataFrame:
-    """The streamed ``feed`` with ``outcome`` and ``was_fact``; displaced facts come once more."""
-    # A record travels as text, so no value passes through floating point.
-    record = F.to_json(F.struct(*(F.unix_micros(c).alias(c) if c == "sent_at" else F.col(c) for c in FEED_VALUES)))
-    group = F.when(F.col("outcome").isNotNull(), 1 + F.pmod(F.xxhash64("src_ord"), F.lit(REJECT_GROUPS))).otherwise(0)
-    key = [F.when(F.col("outcome").isNull(), F.col(c)).alias(c) for c in FEED_KEY]
-    judged = (feed.withColumn("outcome", record_outcome())
-              .select(*key, group.alias("reject_group"), "src_ord", record.alias("record"), "outcome")
-              .groupBy(*FEED_KEY, "reject_group")
-              .applyInPandasWithState(
-                  _settle(ACCEPTED, DUPLICATE_KEY), "src_ord long, record string, outcome string, was_fact boolean",
-                  "src_ord long, record string", "update", GroupStateTimeout.NoTimeout))
-    values = F.from_json("record", _VALUES)
-    return judged.select("src_ord", values.alias("v"), "outcome", "was_fact").select(
-        "src_ord", *(F.timestamp_micros(F.col(f"v.{c}")).alias(c) if c == "sent_at" else F.col(f"v.{c}").alias(c)
-                     for c in FEED_VALUES), "outcome", "was_fact")
+#: What a stored fact keeps of its record, the lowest ``src_ord`` first.
+RECORD = ["src_ord", "aerea", "maritima", "total", "sent_at"]
+STORED = "idpais long, anio long, src_ord long, aerea int, maritima int, total int, sent_at timestamp"
 
 
 def streamed_facts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Fact rows that the stream has stored and not replaced: ``idpais, anio, aerea, maritima, src_ord``."""
-    facts = _read_or_empty(spark, f"{out_dir}/facts", "idpais long, anio long, aerea int, maritima int, src_ord long")
+    facts = _read_or_empty(spark, f"{out_dir}/facts", STORED)
     replaced = _read_or_empty(spark, f"{out_dir}/replaced", "idpais long, anio long, src_ord long")
     return (facts.join(replaced.select(*FACT_KEY), FACT_KEY, "left_anti")
             .select("idpais", "anio", "aerea", "maritima", "src_ord"))
@@ -123,32 +70,51 @@ def stream_star(base: Star, out_dir: str) -> Star:
     return star.with_tables(facts=base.facts.unionByName(facts))
 
 
-def _store(base: Star, judged: DataFrame, out_dir: str, epoch: int) -> None:
-    """Writes what one micro-batch changes."""
+def _judged_keys(base: Star, so_far: Star, valid: DataFrame, out_dir: str, epoch: int) -> DataFrame:
+    """The natural keys of a micro-batch: ``won``, its lowest record, where that is the fact now; ``lost``,
+    the record of the fact that it displaces; and ``idpais`` of a known country."""
+    firsts = stage(valid.groupBy(*FEED_KEY).agg(F.min(F.struct(*RECORD)).alias("won"))
+                   .join(stored_path_ids(so_far), PATH, "left"), "keys")
+    keys = firsts.select("idpais", "anio").where("idpais IS NOT NULL")
+    in_base = colliding_facts(base, keys).distinct().withColumn("in_base", F.lit(True))
+    streamed = _read_or_empty(base.facts.sparkSession, f"{out_dir}/facts", f"{STORED}, epoch int").where(F.col("epoch") < epoch)
+    earlier = (colliding_facts(so_far.with_tables(facts=streamed), keys, *RECORD)
+               .groupBy("idpais", "anio").agg(F.min(F.struct(*RECORD)).alias("lost")))
+    wins = F.col("in_base").isNull() & (F.col("lost").isNull() | (F.col("won.src_ord") < F.col("lost.src_ord")))
+    return (firsts.join(in_base, ["idpais", "anio"], "left").join(earlier, ["idpais", "anio"], "left")
+            .where(wins).select(*FEED_KEY, "idpais", "won", "lost"))
+
+
+def _store(base: Star, batch: DataFrame, out_dir: str, epoch: int) -> None:
+    """Judges the records of one micro-batch and writes what they change."""
 
     def write(df: DataFrame, name: str) -> None:
         df.write.mode("overwrite").parquet(f"{out_dir}/{name}/epoch={epoch}")
 
-    won = judged.where(F.col("outcome") == ACCEPTED)
-    keys = won.select(*FEED_KEY).join(stored_path_ids(base), PATH)
-    in_base = stage(keys.join(colliding_facts(base, keys), ["idpais", "anio"]).select(*FEED_KEY), "stored-keys")
-    # The state doesn't know the facts of the base: a record that meets one is a duplicate from the start.
-    rows = judged.join(in_base.withColumn("in_base", F.lit(True)), FEED_KEY, "left").fillna(False, ["in_base"])
-    fact = (F.col("outcome") == ACCEPTED) & ~F.col("in_base")
-    write(rows.where(~fact & ~(F.col("was_fact") & F.col("in_base")))
-          .withColumn("outcome", F.when(F.col("outcome") == ACCEPTED, DUPLICATE_KEY).otherwise(F.col("outcome")))
-          .select("src_ord", *FEED_VALUES, "outcome"), "quarantine")
-
-    new_facts = rows.where(fact)
     so_far = _with_members(base, out_dir, epoch)
-    new = plan_members(so_far, new_facts, so_far.issued)
+    judged = batch.withColumn("outcome", record_outcome())
+    valid = judged.where(F.col("outcome").isNull())
+    won = stage(_judged_keys(base, so_far, valid, out_dir, epoch), "won")
+    displaced = won.where(F.col("lost").isNotNull())
+
+    # Of all copies of a fact's record one row is the fact.
+    copy = F.row_number().over(Window.partitionBy("src_ord").orderBy("src_ord"))
+    repeated = (valid.join(won.select("won.src_ord", F.lit(True).alias("is_fact")), "src_ord", "left")
+                .withColumn("copy", copy).where(F.col("is_fact").isNull() | (F.col("copy") > 1)))
+    rejected = ["src_ord", *FEED_VALUES]
+    duplicates = repeated.select(*rejected).unionByName(displaced.select(*FEED_KEY, "lost.*").select(*rejected))
+    write(judged.where(F.col("outcome").isNotNull()).select(*rejected, "outcome")
+          .unionByName(duplicates.withColumn("outcome", F.lit(DUPLICATE_KEY))), "quarantine")
+
+    new = plan_members(so_far, won.select(*FEED_KEY, "won.src_ord"), so_far.issued)
     write(new.continents.select("id", "nombre"), "members/continents")
     write(new.regions.select("id", "idcontinente", "nombre"), "members/regions")
     write(new.countries.select("id", "idregion", "nombre"), "members/countries")
     write(new.years, "members/years")
-    ids = stored_path_ids(add_members(so_far, new, issued_after(new, so_far.issued)))
-    write(new_facts.join(ids, PATH).select("idpais", "anio", "aerea", "maritima", "src_ord"), "facts")
-    write(rows.where(F.col("was_fact") & ~F.col("in_base")).join(ids, PATH).select(*FACT_KEY), "replaced")
+    named = won.where(F.col("idpais").isNull()).drop("idpais").join(
+        new.countries.select(*PATH, F.col("id").alias("idpais")), PATH)
+    write(won.where(F.col("idpais").isNotNull()).unionByName(named).select("idpais", "anio", "won.*"), "facts")
+    write(displaced.select("idpais", "anio", "lost.src_ord"), "replaced")
 
 
 def stream_flat_load(base: Star, source_dir: str, out_dir: str,
@@ -160,15 +126,12 @@ def stream_flat_load(base: Star, source_dir: str, out_dir: str,
     """
     spark = base.facts.sparkSession
     out_dir = out_dir.rstrip("/")
-    for k, v in STATE_CONF.items():
-        spark.conf.set(k, v)
 
     def process(batch: DataFrame, epoch: int):
         with staging_scope(spark):
-            _store(base, stage(batch, "judged"), out_dir, epoch)
+            _store(base, batch, out_dir, epoch)
 
-    _run(judged_stream(stream_feed(spark, source_dir, files_per_trigger))
-         .writeStream.outputMode("update").foreachBatch(process), f"{out_dir}/_checkpoint")
+    _run(stream_feed(spark, source_dir, files_per_trigger).writeStream.foreachBatch(process), f"{out_dir}/_checkpoint")
     paths = country_paths(_with_members(base, out_dir)).select("idpais", *PATH)
     return streamed_facts(spark, out_dir).join(paths, "idpais").select(
         *PATH, "anio", "aerea", "maritima", "src_ord")
