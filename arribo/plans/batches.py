@@ -67,8 +67,9 @@ def two_batch_load(star: Star, feed: DataFrame, out_dir: str) -> DataFrame:
 
 
 COMMITS = "_commits"
-#: Chunks that a load is cut into at most, as each is a whole load of its own.
-MAX_CHUNKS = 100
+#: Chunks that a load is cut into at most, as each is a whole load of its own, which
+#: writes all dimensions and looks at the stored facts of its years.
+MAX_CHUNKS = 10
 
 
 def chunk_size_for(feed: DataFrame, chunks: int) -> int:

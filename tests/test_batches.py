@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from arribo.operators import load
-from arribo.plans.batches import resumable_load
+from arribo.plans.batches import MAX_CHUNKS, chunk_size_for, resumable_load
 from arribo.sources.feed import read_feed
 from arribo.sources.warehouse import star_from_tables
 
@@ -29,3 +29,10 @@ def test_resume_after_a_stop_equals_one_load(spark, small_dir, out_dir):
     assert sorted(tuple(r) for r in got.collect()) == want
     commits = spark.read.parquet(out_dir + "/chunks/_commits")
     assert commits.count() == commits.select("chunk").distinct().count()
+
+
+def test_a_large_feed_takes_few_chunks(spark):
+    """Each chunk is a whole load, so their number must not follow the feed's size."""
+    feed = spark.range(1, 3_000_000).withColumnRenamed("id", "src_ord")
+    size = max(100_000, chunk_size_for(feed, MAX_CHUNKS))
+    assert feed.select(F.floor(F.col("src_ord") / size)).distinct().count() <= 12
