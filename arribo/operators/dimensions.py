@@ -100,7 +100,7 @@ def plan_members(star: Star, records: DataFrame, issued: dict | None = None) ->
     cond = (F.col("_g") == F.col("s__g"))
     for c in PATH:
         cond = cond & F.col(c).eqNullSafe(F.col(f"s_{c}"))
-    new = firsts.join(known, cond, "left_anti")
+    new = stage(firsts.join(known, cond, "left_anti"), "new_names")
     start = (F.when(F.col("_g") == CONTINENT_LEVEL, F.lit(issued["dim_continente"]))
              .when(F.col("_g") == REGION_LEVEL, F.lit(issued["dim_region"]))
              .otherwise(F.lit(issued["dim_pais"])))

@@ -10,8 +10,8 @@ row-at-a-time load would give, but as a handful of set operations:
    anio)`` and keep the lowest ``src_ord`` (partial aggregation again, so a
    hot key costs one row per map task).
 4. Resolve each key's path to a stored country and probe the stored facts.
-5. Join the keys back to the records: the lowest record of a key that is not
-   stored is accepted, every other is a duplicate.  Only one copy of an
+5. Join the remaining keys back to the records by ``src_ord``: the lowest record of
+   a key that is not stored is accepted, every other is a duplicate.  Only one copy of an
    accepted record is accepted.
 
 The judged records are staged once (written and read back), then feed the new members, the
@@ -79,24 +79,23 @@ def judge_records(star: Star, feed: DataFrame) -> DataFrame:
 
     One row per distinct ``src_ord``: the feed values, ``copies``,
     ``rule_outcome``, ``warned``, ``outcome`` (of the first copy) and
-    ``idpais_stored`` (the id of the record's path when it is stored).
+    ``idpais_stored`` (of an accepted record, the id of its path when it is stored).
     Only keys of stored countries are looked up among the facts.
     """
     recs = with_checks(collapse_copies(feed))
-    paths = stored_path_ids(star).withColumnRenamed("idpais", "idpais_stored")
-    keys = (recs.filter(F.col("rule_outcome").isNull())
-            .groupBy(*FEED_KEY).agg(F.min("src_ord").alias("first_ord"))
-            .join(paths, PATH, "left"))
-    sent = passing_records(feed).select(*PATH, "anio").join(stored_path_ids(star), PATH)
-    facts = colliding_facts(star, sent).select(F.col("idpais").alias("idpais_stored"), "anio", F.lit(True).alias("stored"))
-    known = keys.where(F.col("idpais_stored").isNotNull()).join(facts, ["idpais_stored", "anio"], "left")
-    keys = known.unionByName(keys.where(F.col("idpais_stored").isNull()), allowMissingColumns=True)
-    judged = recs.join(keys, FEED_KEY, "left")
+    # Names are compared once per key; from then on a key is its first record's src_ord, and a country its id.
+    firsts = stage(passing_records(feed).groupBy(*FEED_KEY).agg(F.min("src_ord").alias("src_ord"))
+                   .join(stored_path_ids(star), PATH, "left")
+                   .select("src_ord", F.col("idpais").alias("idpais_stored"), "anio"), "first_records")
+    known = firsts.where(F.col("idpais_stored").isNotNull())
+    facts = colliding_facts(star, known.select(F.col("idpais_stored").alias("idpais"), "anio")).select(
+        F.col("idpais").alias("idpais_stored"), "anio")
+    winners = (known.join(facts, ["idpais_stored", "anio"], "left_anti")
+               .unionByName(firsts.where(F.col("idpais_stored").isNull()))
+               .select("src_ord", "idpais_stored", F.lit(True).alias("wins")))
     outcome = (F.when(F.col("rule_outcome").isNotNull(), F.col("rule_outcome"))
-               .when(F.coalesce(F.col("stored"), F.lit(False)), F.lit(DUPLICATE_KEY))
-               .when(F.col("src_ord") == F.col("first_ord"), F.lit(ACCEPTED))
-               .otherwise(F.lit(DUPLICATE_KEY)))
-    return judged.withColumn("outcome", outcome).drop("stored", "first_ord")
+               .when(F.col("wins"), F.lit(ACCEPTED)).otherwise(F.lit(DUPLICATE_KEY)))
+    return recs.join(winners, "src_ord", "left").withColumn("outcome", outcome).drop("wins")
 
 
 # Copies expanded by one task at most; larger groups are split first.
