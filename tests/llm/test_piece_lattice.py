@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pytest
 
 from arribo.llm import piece_lattice
@@ -81,6 +82,18 @@ def test_learned_scores_cut_words_as_the_model_does(spark, model, data_dir):
     assert row.b.ids == own.encode(text) and len(row.b.others) == 4
 
 
+def test_scores_count_every_text(spark, model):
+    """Also when there are many, and however often a word comes; the texts are made up for the test."""
+    from sentencepiece import SentencePieceProcessor
+    texts = [f"number {k}  of {k % 7} ▁ towns " for k in range(6000)]
+    scores = piece_lattice.learn_scores(spark.createDataFrame([(t,) for t in texts], "text string"), model)
+    own = SentencePieceProcessor(model_file=model)
+    counts = np.full(own.get_piece_size(), piece_lattice.UNSEEN)
+    ids, times = np.unique(np.concatenate(own.encode(texts)), return_counts=True)
+    counts[ids] = times
+    assert np.allclose(scores, np.log(counts / counts.sum()))
+
+
 def test_scores_without_texts(spark, model):
     scores = piece_lattice.learn_scores(spark.createDataFrame([(None,)], "text string"), model)
     assert len(set(scores.tolist())) == 1
