@@ -189,44 +189,27 @@ def suspicious_feed_rows(star: Star, feed: DataFrame, factor: float = 10.0,
         F.when(med != 0, arr / med).alias("ratio"))
 
 
-
-def _variant_edges(nodes: DataFrame) -> DataFrame:
-    """Undirected links ``a, b`` between nodes whose canonical country names
-    are equal or one edit apart, within one canonical (continent, region).
-
-    No pairs are enumerated.  Each name emits keys: itself, and for each
-    position the name with that code point removed, tagged with the
-    position (equal tags mean one replacement apart) or untagged (a name
-    equal to another's deletion is one insertion apart).  Every node of a
-    key group links to the group's smallest node, which keeps the same
-    connected components with one edge per member.  Keys are 96-bit
-    fingerprints (xxhash64 and murmur3) of the strings, so a long name's
-    deletions are hashed where they are made and never shuffled.
+def _variant_edges(names: DataFrame) -> DataFrame:
+    """Links ``a, b`` between ``names`` (``id, k_continente, k_region, k_pais``, all different) whose
+    country names are one edit apart, within one continent and region.
+
+    No pairs are enumerated.  Each name emits itself and, for each position,
+    the name with that code point removed.  Equal remainders of one position
+    are one replacement apart; a name equal to another's remainder is one
+    insertion apart.  Every such group links to its smallest id, which keeps
+    the same connected components with at most two links per key.  Keys are
+    96-bit fingerprints, so neither names nor their remainders are shuffled.
     """
-    block = ["k_continente", "k_region"]
-    node = F.col("node")
-    drop_one = F.expr(
-        "transform(sequence(1, greatest(length(k_pais), 1)), i -> named_struct('pos', i, "
-        "'key', named_struct('h1', xxhash64(concat(substring(k_pais, 1, i - 1), substring(k_pais, i + 1))), "
-        "'h2', hash(concat(substring(k_pais, 1, i - 1), substring(k_pais, i + 1))))))")
-    whole = F.struct(F.xxhash64("k_pais").alias("h1"), F.hash("k_pais").alias("h2"))
-    has_chars = F.length("k_pais") > 0
-    base = nodes.select(*block, "node", "k_pais")
-    exact = base.select(*block, "node", F.lit("E").alias("kind"), F.lit(0).alias("pos"),
-                        whole.alias("key"), F.lit(True).alias("is_base"))
-    dels = base.filter(has_chars).select(*block, "node", F.explode(drop_one).alias("d"))
-    replace = dels.select(*block, "node", F.lit("R").alias("kind"), F.col("d.pos").alias("pos"),
-                          F.col("d.key").alias("key"), F.lit(True).alias("is_base"))
-    insert_long = dels.select(*block, "node", F.lit("I").alias("kind"), F.lit(0).alias("pos"),
-                              F.col("d.key").alias("key"), F.lit(False).alias("is_base"))
-    insert_short = base.select(*block, "node", F.lit("I").alias("kind"), F.lit(0).alias("pos"),
-                               whole.alias("key"), F.lit(True).alias("is_base"))
-    keys = exact.unionByName(replace).unionByName(insert_long).unionByName(insert_short)
-    gk = block + ["kind", "pos", "key"]
-    reps = keys.groupBy(*gk).agg(F.min(F.when(F.col("is_base"), node)).alias("rep"))
-    edges = (keys.join(reps, gk).filter(F.col("rep").isNotNull() & (node != F.col("rep")))
-             .select(node.alias("a"), F.col("rep").alias("b")).distinct())
-    return edges
+    rest = F.expr("concat(substring(k_pais, 1, pos - 1), substring(k_pais, pos + 1))")
+    parts = ["k_continente", "k_region", "rest"]
+    # A few small files make many keys.
+    spread = names.repartition(4 * names.sparkSession.sparkContext.defaultParallelism, "id")
+    keys = (spread.withColumn("pos", F.explode(F.expr("sequence(0, length(k_pais))"))).withColumn("rest", rest)
+            .select("id", "pos", F.xxhash64(*parts).alias("h1"), F.hash(*parts).alias("h2")))
+    same_rest = Window.partitionBy("h1", "h2")
+    whole = F.min(F.when(F.col("pos") == 0, F.col("id"))).over(same_rest)
+    found = keys.select("id", F.array(whole, F.min("id").over(Window.partitionBy("h1", "h2", "pos"))).alias("to"))
+    return found.select(F.col("id").alias("a"), F.explode("to").alias("b")).where("a != b").distinct()
 
 
 def name_variant_clusters(star: Star, feed: DataFrame) -> DataFrame:
@@ -236,6 +219,7 @@ def name_variant_clusters(star: Star, feed: DataFrame) -> DataFrame:
 
     ``continente, region, pais, cluster, stored`` for nodes in clusters of
     two or more; ``cluster`` is the component's smallest path joined by '|'.
+    Paths of one canonical form are compared as one, by number.
     """
     stored = country_paths(star).select(*PATH).distinct().withColumn("stored", F.lit(True))
     sent = _named(feed).select(*PATH).distinct().withColumn("stored", F.lit(False))
@@ -246,11 +230,16 @@ def name_variant_clusters(star: Star, feed: DataFrame) -> DataFrame:
     names = stage(names, "canonical_names")
     for c in PATH:
         nodes = nodes.join(names.select(F.col("name").alias(c), F.col("k").alias(f"k_{c}")), c)
-    nodes = stage(nodes.withColumn("node", F.struct(*PATH)), "variant_nodes")
-    out = (connected_components(_variant_edges(nodes)).withColumnRenamed("component", "label")
-           .join(nodes.select("node", *PATH, "stored"), "node"))
-    return out.select(*PATH, F.concat_ws("|", "label.continente", "label.region", "label.pais")
-                      .alias("cluster"), "stored")
+    keys = [f"k_{c}" for c in PATH]
+    nodes = stage(nodes, "variant_nodes")
+    canonical = stage(nodes.select(*keys).distinct().withColumn("id", F.monotonically_increasing_id()), "canonical_paths")
+    linked = connected_components(_variant_edges(canonical)).withColumnRenamed("node", "id")
+    paths = stage(nodes.join(canonical.join(linked, "id", "left"), keys)
+                  .select(*PATH, "stored", F.coalesce("component", "id").alias("label")), "labelled_paths")
+    clusters = (paths.groupBy("label").agg(F.min(F.struct(*PATH)).alias("first"), F.count("*").alias("paths"))
+                .where("paths > 1"))
+    return paths.join(clusters, "label").select(
+        *PATH, F.concat_ws("|", *[f"first.{c}" for c in PATH]).alias("cluster"), "stored")
 
 
 # --- reference SQL (DuckDB) over the tables as views ------------------------

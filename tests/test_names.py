@@ -1,6 +1,6 @@
 """Name variants: canonical forms and transitive near-match clusters."""
 
-from arribo.operators.feed_audit import name_variant_audit, name_variant_clusters
+from arribo.operators.feed_audit import _variant_edges, name_variant_audit, name_variant_clusters
 from arribo.schema import ARRIVAL_FEED
 from arribo.sources.warehouse import Star, empty_star
 from tests.fixtures import SENT
@@ -41,3 +41,13 @@ def test_clusters_link_one_edit_transitively(spark):
     assert got == {("ITALIA", italia, False), ("Italia", italia, True), ("Italya", italia, False),
                    ("Itlya", italia, False), ("Malta", "Europa|Sur|Malta", True),
                    ("Maltas", "Europa|Sur|Malta", False)}
+
+
+def test_paths_are_linked_by_number(spark):
+    """An insertion, a replacement, and a name two edits away; only numbers go from step to step."""
+    names = ["italia", "itala", "malta", "molta", "mulda"]
+    edges = _variant_edges(spark.createDataFrame(
+        [(i, "europa", "sur", name) for i, name in enumerate(names)] + [(9, "europa", "norte", "malta")],
+        "id long, k_continente string, k_region string, k_pais string"))
+    assert edges.dtypes == [("a", "bigint"), ("b", "bigint")]
+    assert {frozenset(r) for r in edges.collect()} == {frozenset((0, 1)), frozenset((2, 3))}
