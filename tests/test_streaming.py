@@ -1,6 +1,7 @@
 """Streaming jobs over a folder that receives feed files one by one."""
 
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -127,3 +128,11 @@ def test_a_large_feed_is_streamed_in_few_steps(spark, small_dir, out_dir, monkey
     steps = spark.read.parquet(out_dir + "/snapshots").select("epoch").distinct().count()
     assert files > 2 * streams.STEPS
     assert 1 < steps <= streams.STEPS
+
+
+@pytest.mark.parametrize("job", [feed_stream.dedup_stream, feed_stream.outcome_counts_hourly, feed_stream.late_row_quarantine])
+def test_copies_are_recognised_without_streaming_state(spark, source, out_dir, job):
+    """Each micro-batch looks up its own range of earlier records, so no state of all records is carried along."""
+    job(spark, source, out_dir, files_per_trigger=1)
+    checkpoint = Path(out_dir.removeprefix("file:")) / "_checkpoint"
+    assert (checkpoint / "commits").is_dir() and not (checkpoint / "state").exists()
