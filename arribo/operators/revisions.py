@@ -30,9 +30,9 @@ def revise_facts(star: Star, feed: DataFrame, out_dir: str) -> tuple[Star, DataF
     spark = star.facts.sparkSession
     out_dir = out_dir.rstrip("/")
     with staging_scope(spark):
-        sent = passing_records(feed).join(stored_path_ids(star), PATH)
-        latest = stage(sent.groupBy("idpais", "anio").agg(F.max(F.struct("sent_at", "src_ord", *MEASURES)).alias("new")),
-                       "latest_figures")
+        # One record per key is left before names are compared, however often a country was sent.
+        sent = passing_records(feed).groupBy(*FEED_KEY).agg(F.max(F.struct("sent_at", "src_ord", *MEASURES)).alias("new"))
+        latest = stage(sent.join(stored_path_ids(star), PATH).select("idpais", "anio", "new"), "latest_figures")
         changes = colliding_facts(star, latest, *MEASURES).join(latest, ["idpais", "anio"]).where("aerea != new.aerea OR maritima != new.maritima").select(
             "idpais", "anio", *[F.col(m).alias(f"old_{m}") for m in MEASURES],
             *[F.col(f"new.{m}").alias(f"new_{m}") for m in MEASURES], "new.src_ord")
