@@ -82,19 +82,20 @@ def stored_member_names(star: Star) -> DataFrame:
     return c.unionByName(r).unionByName(p)
 
 
-def plan_members(star: Star, records: DataFrame, issued: dict | None = None) -> NewMembers:
+def plan_members(star: Star, records: DataFrame, issued: dict | None = None,
+                 unknown: DataFrame | None = None) -> NewMembers:
     """New continents, regions, countries and years named by ``records``.
 
-    ``records`` are rows that pass the record checks.  Members already
-    stored are matched by exact name within their parent.  The first
+    ``records`` are rows that pass the record checks; ``unknown``, when given,
+    are those of countries that aren't stored.  Members already stored are matched by exact name within their parent.  The first
     ``src_ord`` of every continent, (continent, region) and full path comes
     from one ``rollup`` aggregation; new members of all three levels are
     numbered together and staged as one table, from which the level tables
     are derived with joins to the small parent tables.
     """
     issued = issued or star.issued_ids()
-    valid = records.select(*PATH, "anio", "src_ord")
-    firsts = (valid.rollup(*PATH).agg(F.min("src_ord").alias("first_ord"), F.grouping_id().alias("_g"))
+    naming = records if unknown is None else unknown
+    firsts = (naming.select(*PATH, "src_ord").rollup(*PATH).agg(F.min("src_ord").alias("first_ord"), F.grouping_id().alias("_g"))
               .filter(F.col("_g") != 7))
     known = stored_member_names(star).select(*[F.col(c).alias(f"s_{c}") for c in ["_g"] + PATH])
     cond = (F.col("_g") == F.col("s__g"))
@@ -120,7 +121,7 @@ def plan_members(star: Star, records: DataFrame, issued: dict | None = None) ->
     countries = (members.filter(F.col("_g") == COUNTRY_LEVEL).join(reg_all, ["continente", "region"])
                  .select("id", "idregion", F.col("pais").alias("nombre"), "continente", "region",
                          "pais", "first_ord"))
-    years = (valid.select("anio").distinct()
+    years = (records.select("anio").distinct()
              .join(star.anio.select("anio"), "anio", "left_anti")
              .select("anio", leap_year("anio").alias("esbisiesto")))
     return NewMembers(continents, regions, countries, years, members)

@@ -4,7 +4,7 @@ A flat load judges every record in ``src_ord`` order, with the outcome a
 row-at-a-time load would give, but as a handful of set operations:
 
 1. Collapse redelivered copies: one record per ``src_ord`` with its number
-   of copies (partial aggregation absorbs a hot ``src_ord``).
+   of copies, where step 5 needs it.
 2. Run the record checks, a narrow projection.
 3. Group the passing records by natural key ``(continente, region, pais,
    anio)`` and keep the lowest ``src_ord`` (partial aggregation again, so a
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from arribo.functions import int_div, int_sum_or_null, leap_year
 from arribo.operators.dimensions import (
-    add_members, issued_after, plan_members, stored_path_ids,
+    NewMembers, add_members, issued_after, plan_members, stored_path_ids,
 )
 from arribo.operators.quality import (
     ACCEPTED, DUPLICATE_KEY, MISSING_PARENT, NEGATIVE_COUNT, NONPOSITIVE_YEAR, NULL_VALUE,
@@ -82,7 +82,8 @@ def judge_records(star: Star, feed: DataFrame) -> DataFrame:
     ``idpais_stored`` (of an accepted record, the id of its path when it is stored).
     Only keys of stored countries are looked up among the facts.
     """
-    recs = with_checks(collapse_copies(feed))
+    # Copies and, below, the join share one shuffle of the whole records.
+    recs = with_checks(collapse_copies(feed.repartition("src_ord")))
     # Names are compared once per key; from then on a key is its first record's src_ord, and a country its id.
     firsts = stage(passing_records(feed).groupBy(*FEED_KEY).agg(F.min("src_ord").alias("src_ord"))
                    .join(stored_path_ids(star), PATH, "left")
@@ -122,22 +123,43 @@ def expand_copies(df: DataFrame, first: int = 1, per_task: int = COPIES_PER_TASK
     return small.unionByName(big)
 
 
+def with_new_ids(judged: DataFrame, new_countries: DataFrame) -> DataFrame:
+    """``judged`` records with the ids of countries that weren't stored before, less the names.
+
+    Names are compared once; the ids are staged for all steps that need them.
+    """
+    kept = ["src_ord", "anio", "aerea", "maritima", "warned", "copies"]
+    # Only accepted records of countries not stored before need an id.
+    new = (F.col("outcome") == ACCEPTED) & F.col("idpais_stored").isNull()
+    named = stage(judged.where(new).select(*kept, *PATH)
+                  .join(new_countries.select(*PATH, F.col("id").alias("idpais_stored")), PATH, "left")
+                  .select(*kept, "idpais_stored"), "named_records")
+    return judged.where(~new).select(*kept, "outcome", "idpais_stored").unionByName(
+        named.withColumn("outcome", F.lit(ACCEPTED)))
+
+
+def without_settled_values(judged: DataFrame) -> DataFrame:
+    """``judged`` less the values that no later step of a load reads, which are most of what it would write.
+
+    Only records that are set aside go on whole.  Of an accepted one, the names
+    matter while its country has no id, and the supplied total if it is wrong.
+    """
+    settled = (F.col("outcome") == ACCEPTED) & (F.col("copies") == 1)
+    unread = {c: settled & F.col("idpais_stored").isNotNull() for c in PATH}
+    unread |= {"sent_at": settled, "total": settled & ~F.col("warned")}
+    return judged.withColumns({c: F.when(~done, F.col(c)) for c, done in unread.items()})
+
+
 def row_outcomes(judged: DataFrame, new_countries: DataFrame | None) -> DataFrame:
     """Per-feed-row outcomes ``src_ord, outcome, warned, idpais, total``.
 
     Copies are expanded back; only the first copy of an accepted record is
     accepted, the others are duplicates.
     """
-    j = judged
     if new_countries is not None:
-        # Only accepted records of countries not stored before need an id.
-        new = (F.col("outcome") == ACCEPTED) & F.col("idpais_stored").isNull()
-        j = j.where(~new).unionByName(
-            j.where(new).join(new_countries.select(*PATH, F.col("id").alias("idpais_new")), PATH, "left")
-            .withColumn("idpais_stored", F.col("idpais_new")).drop("idpais_new"))
-    idp = F.col("idpais_stored")
-    rows = expand_copies(j.select("src_ord", "outcome", "warned", idp.alias("_idpais"), "aerea",
-                                  "maritima", "copies")).drop("copies")
+        judged = with_new_ids(judged, new_countries)
+    rows = expand_copies(judged.select("src_ord", "outcome", "warned", F.col("idpais_stored").alias("_idpais"), "aerea",
+                                       "maritima", "copies")).drop("copies")
     out = F.when((F.col("outcome") == ACCEPTED) & (F.col("_copy") > 1), F.lit(DUPLICATE_KEY)) \
         .otherwise(F.col("outcome"))
     rows = rows.withColumn("outcome", out)
@@ -151,11 +173,17 @@ def row_outcomes(judged: DataFrame, new_countries: DataFrame | None) -> DataFram
 def preview_load(star: Star, feed: DataFrame) -> DataFrame:
     """What a flat load of ``feed`` would do, without writing a version: ``src_ord, outcome,
     idpais`` for each feed row, with the ids that new countries would get."""
-    judged = stage(judge_records(star, feed), "judged_records")
-    new = plan_members(star, judged.filter(F.col("outcome") == ACCEPTED))
+    judged = stage(without_settled_values(judge_records(star, feed)), "judged_records")
+    new = _new_members(star, judged, star.issued_ids())
     return row_outcomes(judged, new.countries).select("src_ord", "outcome", "idpais")
 
 
+def _new_members(star: Star, judged: DataFrame, issued: dict) -> NewMembers:
+    """The members that a load adds; only records of countries not stored before can name any."""
+    accepted = judged.filter(F.col("outcome") == ACCEPTED)
+    return plan_members(star, accepted, issued, accepted.filter(F.col("idpais_stored").isNull()))
+
+
 def first_failure(judged: DataFrame) -> DataFrame:
     """The lowest failing feed row as ``src_ord, outcome`` (empty when none).
 
@@ -178,17 +206,14 @@ class LoadResult:
 def plan_load(star: Star, feed: DataFrame, judged: DataFrame | None = None):
     """Lazy plan of a flat load: (new star, outcomes, quarantine, warnings)."""
     if judged is None:
-        judged = stage(judge_records(star, feed), "judged_records")
+        judged = stage(without_settled_values(judge_records(star, feed)), "judged_records")
     issued = star.issued_ids()
     accepted = judged.filter(F.col("outcome") == ACCEPTED)
-    new = plan_members(star, accepted, issued)
-    acc_new = accepted.filter(F.col("idpais_stored").isNull()) \
-        .join(new.countries.select(*PATH, F.col("id").alias("idpais")), PATH)
-    acc_old = accepted.filter(F.col("idpais_stored").isNotNull()) \
-        .withColumn("idpais", F.col("idpais_stored"))
-    new_facts = acc_old.unionByName(acc_new, allowMissingColumns=True) \
-        .select("idpais", "anio", "aerea", "maritima")
-    outcomes = row_outcomes(judged, new.countries)
+    new = _new_members(star, judged, issued)
+    known = with_new_ids(judged, new.countries)
+    new_facts = known.filter(F.col("outcome") == ACCEPTED).select(
+        F.col("idpais_stored").alias("idpais"), "anio", "aerea", "maritima")
+    outcomes = row_outcomes(known, None)
     quarantine = (expand_copies(judged.filter(F.col("outcome") != ACCEPTED).select(
         "src_ord", *FEED_VALUES, "outcome", "copies"))
         .unionByName(expand_copies(accepted.filter(F.col("copies") > 1).select(
@@ -220,7 +245,7 @@ def load_flat(star: Star, feed: DataFrame, out_dir: str, on_error: str = "quaran
 def _load_flat(star: Star, feed: DataFrame, out_dir: str, on_error: str) -> LoadResult:
     spark = feed.sparkSession
     with timed("judge"):
-        judged = stage(judge_records(star, feed), "judged_records")
+        judged = stage(without_settled_values(judge_records(star, feed)), "judged_records")
     if on_error == "fail":
         bad = first_failure(judged).collect()
         if bad:

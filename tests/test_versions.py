@@ -69,6 +69,13 @@ def test_small_loads_read_few_stored_facts(spark, star, feed):
     assert any("2001" in s.split("PartitionFilters")[1] and f"GreaterThanOrEqual(idpais,{country})" in s for s in scans)
 
 
+def test_loads_shuffle_whole_records_once(spark, star, feed):
+    query = load.judge_records(star, feed)._jdf.queryExecution()
+    plan = spark._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(query, "formatted")
+    shuffles = [step for step in plan.split("\n\n") if ") Exchange" in step.lstrip().split("\n")[0]]
+    assert sum("sent_at" in step.split("Arguments")[0] for step in shuffles) == 1
+
+
 def test_difference_equals_that_of_whole_tables(star, loaded, out_dir):
     for before, after in ((star, star), (loaded, maintain.delete_and_write(loaded, "anio", F.col("anio") < 1950, f"{out_dir}/d")[0]),
                           (star, loaded)):
