@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from arribo.operators.dimensions import stored_path_ids
 from arribo.operators.load import FEED_VALUES, LoadResult, load_flat
 from arribo.operators.maintain import facts_of_years
-from arribo.operators.quality import ACCEPTED, NULL_VALUE, passing_records
+from arribo.operators.quality import ACCEPTED, DUPLICATE_KEY, NULL_VALUE, passing_records
 from arribo.schema import ARRIVAL_FEED, FEED_KEY, INT_MAX, PATH
 from arribo.session import stage, staging_scope
 from arribo.sources.warehouse import Star, write_star
@@ -35,12 +35,12 @@ def retract_records(before: Star, loaded: LoadResult, feed: DataFrame, void: Col
     after, issued = loaded.star, before.issued_ids()
     void = F.coalesce(void, F.lit(False))
     with staging_scope(spark):
-        # The accepted record of a key is its first, so a void one is the first of the void ones.
-        firsts = passing_records(feed).groupBy(*FEED_KEY).agg(
-            F.min(F.when(void, F.col("src_ord"))).alias("src_ord"),
-            F.min(F.when(~void, F.struct("src_ord", *MEASURES))).alias("new"))
+        # The other records of an accepted one's key were all held back as duplicates.
         accepted = loaded.outcomes.where(F.col("outcome") == ACCEPTED).select("src_ord", "idpais")
-        firsts.where("src_ord IS NOT NULL").join(accepted, "src_ord").select(
+        taken_back = passing_records(feed).where(void).select("src_ord", *FEED_KEY).distinct().join(accepted, "src_ord")
+        others = loaded.quarantine.where((F.col("outcome") == DUPLICATE_KEY) & ~void).groupBy(*FEED_KEY).agg(
+            F.min(F.struct("src_ord", *MEASURES)).alias("new"))
+        taken_back.join(others, FEED_KEY, "left").select(
             "src_ord", "idpais", "anio", F.col("new.src_ord").alias("new_src_ord"),
             *[F.col(f"new.{m}").alias(f"new_{m}") for m in MEASURES]).write.parquet(f"{out_dir}/retracted")
         changes = spark.read.parquet(f"{out_dir}/retracted")
