@@ -67,3 +67,10 @@ def test_a_bounded_sample_is_enough(spark):
     model = language_id.fit(docs, max_rows=100)
     found = predicted(spark, model, [sentence("aa", 5000), sentence("bb", 5000)])
     assert [lang for lang, _ in found] == ["aa", "bb"]
+
+
+def test_every_labelled_text_teaches(spark):
+    """Languages with a single text each, among very many texts of another one."""
+    rare = "CASE WHEN id < 40 THEN concat('rare', id) ELSE 'common' END AS lang"
+    model = language_id.fit(spark.range(300_000).selectExpr("concat('word ', id) AS text", rare))
+    assert len(model.languages) == 41
