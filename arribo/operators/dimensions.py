@@ -121,10 +121,14 @@ def plan_members(star: Star, records: DataFrame, issued: dict | None = None,
     countries = (members.filter(F.col("_g") == COUNTRY_LEVEL).join(reg_all, ["continente", "region"])
                  .select("id", "idregion", F.col("pais").alias("nombre"), "continente", "region",
                          "pais", "first_ord"))
-    years = (records.select("anio").distinct()
-             .join(star.anio.select("anio"), "anio", "left_anti")
-             .select("anio", leap_year("anio").alias("esbisiesto")))
-    return NewMembers(continents, regions, countries, years, members)
+    return NewMembers(continents, regions, countries, new_years(star, records), members)
+
+
+def new_years(star: Star, records: DataFrame) -> DataFrame:
+    """Years of ``records`` that aren't registered, with their leap-year flag."""
+    return (records.select("anio").distinct()
+            .join(star.anio.select("anio"), "anio", "left_anti")
+            .select("anio", leap_year("anio").alias("esbisiesto")))
 
 
 def add_members(star: Star, new: NewMembers, issued: dict) -> Star:

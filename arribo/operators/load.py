@@ -3,31 +3,31 @@
 A flat load judges every record in ``src_ord`` order, with the outcome a
 row-at-a-time load would give, but as a handful of set operations:
 
-1. Collapse redelivered copies: one record per ``src_ord`` with its number
-   of copies, where step 5 needs it.
-2. Run the record checks, a narrow projection.
-3. Group the passing records by natural key ``(continente, region, pais,
-   anio)`` and keep the lowest ``src_ord`` (partial aggregation again, so a
-   hot key costs one row per map task).
-4. Resolve each key's path to a stored country and probe the stored facts.
-5. Join the remaining keys back to the records by ``src_ord``: the lowest record of
-   a key that is not stored is accepted, every other is a duplicate.  Only one copy of an
-   accepted record is accepted.
-
-The judged records are staged once (written and read back), then feed the new members, the
+1. Run the record checks, a narrow projection.  Records that fail go no further.
+2. Group the passing records by country path (partial aggregation, so a hot
+   country costs one row per map task) and compare these names with the stored
+   ones.  New members get their ids here.
+3. Bring the records of each country together with its id and the years that
+   have stored facts: the one shuffle of whole records.  A country with very
+   many records is dealt out by year.
+4. There, collapse redelivered copies, one record per ``src_ord`` with its number
+   of copies.  The lowest record of a key that is not stored is accepted, every other is
+   a duplicate.  Only one copy of an accepted record is accepted.
+
+The judged records are staged once (written and read back), then feed the new
 facts, the quarantine and the per-row outcomes.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arribo.functions import int_div, int_sum_or_null, leap_year
 from arribo.operators.dimensions import (
-    NewMembers, add_members, issued_after, plan_members, stored_path_ids,
+    COUNTRY_LEVEL, NewMembers, add_members, issued_after, new_years, plan_members, stored_path_ids,
 )
 from arribo.operators.quality import (
     ACCEPTED, DUPLICATE_KEY, MISSING_PARENT, NEGATIVE_COUNT, NONPOSITIVE_YEAR, NULL_VALUE,
@@ -74,29 +74,70 @@ def colliding_facts(star: Star, keys: DataFrame, *columns: str) -> DataFrame:
     return facts.where(F.col("anio").isin(*sorted(found.years)) & F.col("idpais").between(found.lo, found.hi))
 
 
-def judge_records(star: Star, feed: DataFrame) -> DataFrame:
+def sent_countries(star: Star, feed: DataFrame) -> DataFrame:
+    """Every country path that passing records name, compared with the stored names once.
+
+    ``continente, region, pais``, the first ``src_ord`` and the range of years sent for it, its
+    number of ``records``, and ``idpais`` if it is stored.
+    """
+    return stage(passing_records(feed).groupBy(*PATH).agg(
+        F.min("src_ord").alias("src_ord"), F.min("anio").alias("first_year"), F.max("anio").alias("last_year"),
+        F.count(F.lit(1)).alias("records")).join(stored_path_ids(star), PATH, "left"), "sent_countries")
+
+
+def stored_years(star: Star, countries: DataFrame) -> DataFrame:
+    """``idpais`` and the ``years`` that have a stored fact, for ``countries`` as a load names them.
+
+    The range of ids and years becomes a filter of the scan, so a small batch doesn't read
+    the keys of all stored facts.
+    """
+    ends = countries.where(F.col("idpais").isNotNull()).agg(
+        F.min("idpais").alias("lo"), F.max("idpais").alias("hi"), F.min("first_year").alias("first"),
+        F.max("last_year").alias("last")).first()
+    met = F.col("idpais").between(ends.lo, ends.hi) & F.col("anio").between(ends["first"], ends["last"])
+    return (star.facts.where(met if ends.lo is not None else F.lit(False))
+            .groupBy("idpais").agg(F.collect_set("anio").alias("years")))
+
+
+# Countries with more records are dealt out by year, into this many slices at most.
+LARGE_COUNTRY = 100_000
+SLICES = 64
+
+
+def judge_records(star: Star, feed: DataFrame, countries: DataFrame | None = None,
+                  large: int = LARGE_COUNTRY) -> DataFrame:
     """Record-level outcomes of a flat load of ``feed`` into ``star``.
 
-    One row per distinct ``src_ord``: the feed values, ``copies``,
-    ``rule_outcome``, ``warned``, ``outcome`` (of the first copy) and
-    ``idpais_stored`` (of an accepted record, the id of its path when it is stored).
-    Only keys of stored countries are looked up among the facts.
+    One row per record: the feed values, ``copies``, ``rule_outcome``, ``warned``,
+    ``outcome`` (of the first copy) and ``idpais`` (of an accepted record, the id that
+    ``countries`` has for its path; by default that of a stored one).  Copies of a record that
+    fails the record checks stay rows of their own.
     """
-    # Copies and, below, the join share one shuffle of the whole records.
-    recs = with_checks(collapse_copies(feed.repartition("src_ord")))
-    # Names are compared once per key; from then on a key is its first record's src_ord, and a country its id.
-    firsts = stage(passing_records(feed).groupBy(*FEED_KEY).agg(F.min("src_ord").alias("src_ord"))
-                   .join(stored_path_ids(star), PATH, "left")
-                   .select("src_ord", F.col("idpais").alias("idpais_stored"), "anio"), "first_records")
-    known = firsts.where(F.col("idpais_stored").isNotNull())
-    facts = colliding_facts(star, known.select(F.col("idpais_stored").alias("idpais"), "anio")).select(
-        F.col("idpais").alias("idpais_stored"), "anio")
-    winners = (known.join(facts, ["idpais_stored", "anio"], "left_anti")
-               .unionByName(firsts.where(F.col("idpais_stored").isNull()))
-               .select("src_ord", "idpais_stored", F.lit(True).alias("wins")))
-    outcome = (F.when(F.col("rule_outcome").isNotNull(), F.col("rule_outcome"))
-               .when(F.col("wins"), F.lit(ACCEPTED)).otherwise(F.lit(DUPLICATE_KEY)))
-    return recs.join(winners, "src_ord", "left").withColumn("outcome", outcome).drop("wins")
+    if countries is None:
+        countries = sent_countries(star, feed)
+    checked = with_checks(feed)
+    failed = checked.where(F.col("rule_outcome").isNotNull()).select(
+        "*", F.lit(1).cast("long").alias("copies"), F.col("rule_outcome").alias("outcome"), F.lit(None).cast("long").alias("idpais"))
+
+    # All records of a country meet in one shuffle: its id and stored years, copies and repeated keys.
+    is_large = F.col("records") > large
+    hot = countries.where(is_large).select(*PATH, F.lit(True).alias("hot"))
+    passing = (checked.where(F.col("rule_outcome").isNull()).join(F.broadcast(hot), PATH, "left")
+               .withColumn("slice", F.when(F.col("hot"), F.pmod("anio", F.lit(SLICES)).cast("int")).otherwise(0)).drop("hot"))
+    slices = F.when(is_large, F.sequence(F.lit(0), F.lit(SLICES - 1))).otherwise(F.array(F.lit(0)))
+    known = countries.join(stored_years(star, countries), "idpais", "left").select(
+        *PATH, F.explode(slices).alias("slice"), "idpais", "years")
+    values = ["src_ord", *FEED_VALUES, "rule_outcome", "warned"]
+    stored = F.coalesce(F.array_contains("years", F.col("anio")), F.lit(False))
+    records = passing.join(known.hint("shuffle_hash"), [*PATH, "slice"]).select(*values, "slice", "idpais", stored.alias("stored"))
+    # One sort serves both windows: copies lie next to each other, and a key's lowest record comes first.
+    same_record = Window.partitionBy(*FEED_KEY, "slice", "src_ord").orderBy("src_ord")
+    all_copies = same_record.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    records = records.select("*", F.count(F.lit(1)).over(all_copies).alias("copies"),
+                             F.row_number().over(same_record).alias("_copy")).where("_copy = 1").drop("_copy")
+    first = F.row_number().over(Window.partitionBy(*FEED_KEY, "slice").orderBy("src_ord")) == 1
+    judged = records.withColumn("outcome", F.when(first & ~F.col("stored"), F.lit(ACCEPTED)).otherwise(F.lit(DUPLICATE_KEY)))
+    return failed.unionByName(judged.withColumn("idpais", F.when(F.col("outcome") == ACCEPTED, F.col("idpais"))).drop("slice", "stored"))
 
 
 # Copies expanded by one task at most; larger groups are split first.
@@ -123,65 +164,55 @@ def expand_copies(df: DataFrame, first: int = 1, per_task: int = COPIES_PER_TASK
     return small.unionByName(big)
 
 
-def with_new_ids(judged: DataFrame, new_countries: DataFrame) -> DataFrame:
-    """``judged`` records with the ids of countries that weren't stored before, less the names.
-
-    Names are compared once; the ids are staged for all steps that need them.
-    """
-    kept = ["src_ord", "anio", "aerea", "maritima", "warned", "copies"]
-    # Only accepted records of countries not stored before need an id.
-    new = (F.col("outcome") == ACCEPTED) & F.col("idpais_stored").isNull()
-    named = stage(judged.where(new).select(*kept, *PATH)
-                  .join(new_countries.select(*PATH, F.col("id").alias("idpais_stored")), PATH, "left")
-                  .select(*kept, "idpais_stored"), "named_records")
-    return judged.where(~new).select(*kept, "outcome", "idpais_stored").unionByName(
-        named.withColumn("outcome", F.lit(ACCEPTED)))
-
-
 def without_settled_values(judged: DataFrame) -> DataFrame:
     """``judged`` less the values that no later step of a load reads, which are most of what it would write.
 
-    Only records that are set aside go on whole.  Of an accepted one, the names
-    matter while its country has no id, and the supplied total if it is wrong.
+    Only records that are set aside go on whole.  Of an accepted one, the country's id
+    stands for the names, and the supplied total matters if it is wrong.
     """
     settled = (F.col("outcome") == ACCEPTED) & (F.col("copies") == 1)
-    unread = {c: settled & F.col("idpais_stored").isNotNull() for c in PATH}
+    unread = {c: settled for c in PATH}
     unread |= {"sent_at": settled, "total": settled & ~F.col("warned")}
     return judged.withColumns({c: F.when(~done, F.col(c)) for c, done in unread.items()})
 
 
-def row_outcomes(judged: DataFrame, new_countries: DataFrame | None) -> DataFrame:
-    """Per-feed-row outcomes ``src_ord, outcome, warned, idpais, total``.
+def row_outcomes(judged: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Per-feed-row outcomes ``src_ord, outcome, warned, idpais, total``, or only ``columns`` of them.
 
     Copies are expanded back; only the first copy of an accepted record is
     accepted, the others are duplicates.
     """
-    if new_countries is not None:
-        judged = with_new_ids(judged, new_countries)
-    rows = expand_copies(judged.select("src_ord", "outcome", "warned", F.col("idpais_stored").alias("_idpais"), "aerea",
-                                       "maritima", "copies")).drop("copies")
+    rows = expand_copies(judged.select("src_ord", "outcome", "warned", "idpais", "aerea", "maritima", "copies")).drop("copies")
     out = F.when((F.col("outcome") == ACCEPTED) & (F.col("_copy") > 1), F.lit(DUPLICATE_KEY)) \
         .otherwise(F.col("outcome"))
     rows = rows.withColumn("outcome", out)
     acc = F.col("outcome") == ACCEPTED
-    return rows.select(
+    outcomes = rows.select(
         "src_ord", "outcome", F.col("warned").cast("boolean").alias("warned"),
-        F.when(acc, F.col("_idpais")).cast("long").alias("idpais"),
+        F.when(acc, F.col("idpais")).cast("long").alias("idpais"),
         F.when(acc, int_sum_or_null("aerea", "maritima")).alias("total"))
+    return outcomes.select(*columns) if columns else outcomes
 
 
 def preview_load(star: Star, feed: DataFrame) -> DataFrame:
     """What a flat load of ``feed`` would do, without writing a version: ``src_ord, outcome,
     idpais`` for each feed row, with the ids that new countries would get."""
-    judged = stage(without_settled_values(judge_records(star, feed)), "judged_records")
-    new = _new_members(star, judged, star.issued_ids())
-    return row_outcomes(judged, new.countries).select("src_ord", "outcome", "idpais")
+    return row_outcomes(judge_load(star, feed, star.issued_ids())[0], ["src_ord", "outcome", "idpais"])
 
 
-def _new_members(star: Star, judged: DataFrame, issued: dict) -> NewMembers:
-    """The members that a load adds; only records of countries not stored before can name any."""
-    accepted = judged.filter(F.col("outcome") == ACCEPTED)
-    return plan_members(star, accepted, issued, accepted.filter(F.col("idpais_stored").isNull()))
+def judge_load(star: Star, feed: DataFrame, issued: dict) -> tuple[DataFrame, NewMembers]:
+    """The judged records of a load, staged with the ids of all their countries, and the members that it adds.
+
+    The first passing record of a country that isn't stored is always accepted, so its
+    id is known before any record is judged.
+    """
+    sent = sent_countries(star, feed)
+    unknown = sent.where(F.col("idpais").isNull())
+    new = plan_members(star, passing_records(feed), issued, unknown)
+    ids = new.staged.where(F.col("_g") == COUNTRY_LEVEL).select(*PATH, F.col("id").alias("idpais"))
+    countries = sent.where(F.col("idpais").isNotNull()).unionByName(unknown.drop("idpais").join(ids, PATH))
+    judged = stage(without_settled_values(judge_records(star, feed, countries)), "judged_records")
+    return judged, replace(new, years=new_years(star, judged.where(F.col("outcome") == ACCEPTED)))
 
 
 def first_failure(judged: DataFrame) -> DataFrame:
@@ -203,28 +234,6 @@ class LoadResult:
     warnings: DataFrame     # src_ord, supplied, corrected
 
 
-def plan_load(star: Star, feed: DataFrame, judged: DataFrame | None = None):
-    """Lazy plan of a flat load: (new star, outcomes, quarantine, warnings)."""
-    if judged is None:
-        judged = stage(without_settled_values(judge_records(star, feed)), "judged_records")
-    issued = star.issued_ids()
-    accepted = judged.filter(F.col("outcome") == ACCEPTED)
-    new = _new_members(star, judged, issued)
-    known = with_new_ids(judged, new.countries)
-    new_facts = known.filter(F.col("outcome") == ACCEPTED).select(
-        F.col("idpais_stored").alias("idpais"), "anio", "aerea", "maritima")
-    outcomes = row_outcomes(known, None)
-    quarantine = (expand_copies(judged.filter(F.col("outcome") != ACCEPTED).select(
-        "src_ord", *FEED_VALUES, "outcome", "copies"))
-        .unionByName(expand_copies(accepted.filter(F.col("copies") > 1).select(
-            "src_ord", *FEED_VALUES, F.lit(DUPLICATE_KEY).alias("outcome"), "copies"), first=2))
-        .drop("_copy", "copies"))
-    warnings = judged.filter(F.col("warned")).select(
-        "src_ord", F.col("total").alias("supplied"),
-        int_sum_or_null("aerea", "maritima").alias("corrected"))
-    return new, new_facts, outcomes, quarantine, warnings, issued
-
-
 def load_flat(star: Star, feed: DataFrame, out_dir: str, on_error: str = "quarantine") -> LoadResult:
     """Load ``feed`` into ``star`` and write the result under ``out_dir``.
 
@@ -244,15 +253,25 @@ def load_flat(star: Star, feed: DataFrame, out_dir: str, on_error: str = "quaran
 
 def _load_flat(star: Star, feed: DataFrame, out_dir: str, on_error: str) -> LoadResult:
     spark = feed.sparkSession
+    issued = star.issued_ids()
     with timed("judge"):
-        judged = stage(without_settled_values(judge_records(star, feed)), "judged_records")
+        judged, new = judge_load(star, feed, issued)
     if on_error == "fail":
         bad = first_failure(judged).collect()
         if bad:
             raise LoadRejected(int(bad[0]["src_ord"]), bad[0]["outcome"])
-    with timed("members"):
-        new, new_facts, outcomes, quarantine, warnings, issued = plan_load(star, feed, judged)
-        issued2 = issued_after(new, issued)
+    accepted = judged.where(F.col("outcome") == ACCEPTED)
+    new_facts = accepted.select("idpais", "anio", "aerea", "maritima")
+    outcomes = row_outcomes(judged)
+    quarantine = (expand_copies(judged.filter(F.col("outcome") != ACCEPTED).select(
+        "src_ord", *FEED_VALUES, "outcome", "copies"))
+        .unionByName(expand_copies(accepted.filter(F.col("copies") > 1).select(
+            "src_ord", *FEED_VALUES, F.lit(DUPLICATE_KEY).alias("outcome"), "copies"), first=2))
+        .drop("_copy", "copies"))
+    warnings = judged.filter(F.col("warned")).select(
+        "src_ord", F.col("total").alias("supplied"),
+        int_sum_or_null("aerea", "maritima").alias("corrected"))
+    issued2 = issued_after(new, issued)
     loaded = add_members(star, new, issued2)
     loaded = loaded.with_tables(facts=star.facts.unionByName(new_facts))
     out_dir = out_dir.rstrip("/")
@@ -345,8 +364,8 @@ def channel_conflicts(star: Star, feed: DataFrame, inserts: DataFrame) -> DataFr
     there.  ``agree`` tells whether both bring the same figures.
     """
     measures = ("aerea", "maritima")
-    sent = judge_records(star, feed).filter((F.col("outcome") == ACCEPTED) & F.col("idpais_stored").isNotNull()).select(
-        F.col("idpais_stored").alias("idpais"), "anio", "src_ord", *[F.col(m).alias(f"feed_{m}") for m in measures])
+    sent = judge_records(star, feed).filter((F.col("outcome") == ACCEPTED) & F.col("idpais").isNotNull()).select(
+        "idpais", "anio", "src_ord", *[F.col(m).alias(f"feed_{m}") for m in measures])
     keyed = judge_keyed_facts(star, inserts).filter(F.col("outcome") == ACCEPTED).select(
         "idpais", "anio", "ins_ord", *[F.col(m).alias(f"keyed_{m}") for m in measures])
     return sent.join(keyed, ["idpais", "anio"]).withColumn(

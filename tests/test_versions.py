@@ -76,6 +76,23 @@ def test_loads_shuffle_whole_records_once(spark, star, feed):
     assert sum("sent_at" in step.split("Arguments")[0] for step in shuffles) == 1
 
 
+def test_loads_deal_out_records_once(spark, star, feed):
+    broadcasts = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        query = load.judge_records(star, feed)._jdf.queryExecution()
+        plan = spark._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(query, "formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcasts)
+    shuffles = [step for step in plan.split("\n\n") if ") Exchange" in step.lstrip().split("\n")[0]]
+    assert sum("src_ord" in step.split("Arguments")[0] for step in shuffles) == 1
+
+
+def test_large_countries_are_judged_like_others(star, feed):
+    columns = ["src_ord", "outcome", "idpais", "copies"]
+    assert rows(load.judge_records(star, feed, large=1), *columns) == rows(load.judge_records(star, feed), *columns)
+
+
 def test_difference_equals_that_of_whole_tables(star, loaded, out_dir):
     for before, after in ((star, star), (loaded, maintain.delete_and_write(loaded, "anio", F.col("anio") < 1950, f"{out_dir}/d")[0]),
                           (star, loaded)):
