@@ -45,13 +45,11 @@ def merge_variants(star: Star, out_dir: str) -> tuple[Star, DataFrame]:
         countries = _merged(_under(star.pais, "idregion", regions), "pais")
 
         away = countries.where("id != kept_id").select(F.col("id").alias("idpais"), "kept_id")
-        there = star.facts.join(away.select(F.col("kept_id").alias("idpais")).distinct(), "idpais", "left_semi").select(
-            F.col("idpais").alias("kept_id"), "anio", F.lit(True).alias("taken"))
-        same_year = Window.partitionBy("kept_id", "anio")
-        moving = star.facts.join(away, "idpais").withColumn("first", F.min("idpais").over(same_year))
-        moving = stage(moving.join(there, ["kept_id", "anio"], "left").select(
-            "idpais", "kept_id", "anio", "aerea", "maritima",
-            (F.col("taken").isNull() & (F.col("idpais") == F.col("first"))).alias("moves")), "moving_facts")
+        # Of the facts of alike countries for one year, the lowest old id's stays, which is the kept country's own if it has one.
+        alike = away.unionByName(away.select(F.col("kept_id").alias("idpais"), "kept_id").distinct())
+        first = F.min("idpais").over(Window.partitionBy("kept_id", "anio"))
+        moving = stage(star.facts.join(alike, "idpais").withColumn("moves", F.col("idpais") == first).where("idpais != kept_id").select(
+            "idpais", "kept_id", "anio", "aerea", "maritima", "moves"), "moving_facts")
         moving.where("NOT moves").drop("moves").write.parquet(f"{out_dir}/quarantine")
 
         years = [r["anio"] for r in moving.select("anio").distinct().collect()]

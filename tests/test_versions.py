@@ -149,6 +149,14 @@ def test_merged_members_equal_a_plain_merge(loaded, out_dir):
     assert merge.merge_variants(merged, f"{out_dir}/b")[1].count() == 0
 
 
+def test_merging_reads_each_stored_fact_twice_at_most(spark, star, out_dir, monkeypatch):
+    """Once to find the facts of alike countries, and once to write the changed years."""
+    plans, stage = [], merge.stage
+    monkeypatch.setattr(merge, "stage", lambda df, name: plans.append(df._jdf.queryExecution().executedPlan().toString()) or stage(df, name))
+    merge.merge_variants(star, f"{out_dir}/merged")
+    assert sum(line.count("FileScan parquet") for line in plans[-1].splitlines() if "maritima" in line or "load=" in line) == 1
+
+
 def test_rebuilt_warehouse_has_the_same_flat_rows(star, out_dir):
     rebuilt, ids = versions.rebuild(star, out_dir)
     fails = (F.col("anio") < 1903) & (F.col("aerea") != 0)
