@@ -68,9 +68,9 @@ def continent_ids(star: Star, new: DataFrame | None = None) -> DataFrame:
 COUNTRY_LEVEL, REGION_LEVEL, CONTINENT_LEVEL = 0, 1, 3
 
 
-def stored_member_names(star: Star) -> DataFrame:
-    """Name paths of stored members: ``_g, continente, region, pais`` with
-    the names below the member's level null."""
+def stored_member_names(star: Star, countries: bool = True) -> DataFrame:
+    """Name paths of stored members, with or without ``countries``: ``_g,
+    continente, region, pais`` with the names below the member's level null."""
     c = star.continente.select(F.lit(CONTINENT_LEVEL).alias("_g"), F.col("nombre").alias("continente"),
                                F.lit(None).cast("string").alias("region"),
                                F.lit(None).cast("string").alias("pais"))
@@ -78,6 +78,8 @@ def stored_member_names(star: Star) -> DataFrame:
                                                  F.col("nombre").alias("continente")), "idcontinente")
          .select(F.lit(REGION_LEVEL).alias("_g"), "continente", F.col("nombre").alias("region"),
                  F.lit(None).cast("string").alias("pais")))
+    if not countries:
+        return c.unionByName(r)
     p = country_paths(star).select(F.lit(COUNTRY_LEVEL).alias("_g"), *PATH)
     return c.unionByName(r).unionByName(p)
 
@@ -97,7 +99,8 @@ def plan_members(star: Star, records: DataFrame, issued: dict | None = None,
     naming = records if unknown is None else unknown
     firsts = (naming.select(*PATH, "src_ord").rollup(*PATH).agg(F.min("src_ord").alias("first_ord"), F.grouping_id().alias("_g"))
               .filter(F.col("_g") != 7))
-    known = stored_member_names(star).select(*[F.col(c).alias(f"s_{c}") for c in ["_g"] + PATH])
+    # The countries of unknown records are new by definition, so only their parents are looked up.
+    known = stored_member_names(star, countries=unknown is None).select(*[F.col(c).alias(f"s_{c}") for c in ["_g"] + PATH])
     cond = (F.col("_g") == F.col("s__g"))
     for c in PATH:
         cond = cond & F.col(c).eqNullSafe(F.col(f"s_{c}"))
