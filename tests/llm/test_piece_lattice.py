@@ -40,7 +40,7 @@ def test_n_best_are_the_best_of_all_paths(pieces, text):
         assert all(pieces.decode(ids) == text for _, ids in found)
 
 
-@pytest.mark.parametrize("text", ["ab cd ef", "the  end a", "xy xy"])
+@pytest.mark.parametrize("text", ["ab cd ef", "the  end a", "xy xy", "a.b\nto", "ab,ab 12"])
 def test_whole_texts_combine_their_words(pieces, text):
     body = SPACE + text.replace(" ", SPACE)
     want = sorted((s for s, _ in all_paths(pieces, body)), reverse=True)[:4]
@@ -68,6 +68,32 @@ def test_words_searched_together_equal_words_searched_alone(pieces, n):
     assert at == len(ids)
 
 
+def test_words_are_cut_between_characters_that_no_piece_joins(pieces):
+    texts = ["towns.\nThe  end", "", "日本é", "x" * 50, "(a1) b"]
+    cut, begins, words = pieces.cut(texts)
+    parts = cut.to_pylist()
+    joined = {p[k:k + 2] for p in pieces.ends for k in range(len(p) - 1)}
+    for text, start, end in zip(texts, begins, [*begins[1:], len(parts)]):
+        own = parts[start:end]
+        assert "".join(own) == SPACE + text.replace(" ", SPACE)
+        assert not any(a[-1] + b[0] in joined for a, b in zip(own, own[1:]))
+        assert all(p[k:k + 2] in joined for p in own for k in range(len(p) - 1))
+    starts = [*words, len(parts)]
+    assert ["".join(parts[a:b]) for a, b in zip(starts, starts[1:])] == [
+        f"{SPACE}towns.\nThe", f"{SPACE}{SPACE}end", SPACE, f"{SPACE}日本é", SPACE + "x" * 50, f"{SPACE}(a1)", f"{SPACE}b"]
+
+
+def test_a_word_is_searched_once_whatever_follows_it(pieces, monkeypatch):
+    searched = []
+    search = Pieces.n_best_of
+    monkeypatch.setattr(Pieces, "n_best_of", lambda self, words, n: searched.extend((w, n) for w in words) or search(self, words, n))
+    text = "international international. international, (international) international\n"
+    (_, _, others), = Segmenter(pieces, 5).segment([text])
+    assert len(others) == 4
+    assert searched.count((SPACE + "international", 2)) == 1 and len(searched) == len({*searched})
+    assert not any("l." in w or "l," in w or "(i" in w for w, _ in searched)
+
+
 def test_learned_scores_cut_words_as_the_model_does(spark, model, data_dir):
     from sentencepiece import SentencePieceProcessor
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
